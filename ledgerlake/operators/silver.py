@@ -105,10 +105,15 @@ FINANCIAL_RULES: list[tuple[str, Callable[[Column], Column]]] = [
 RULE_NAMES = [n for n, _ in FINANCIAL_RULES]
 
 
+def rule_check(name: str, value: Column) -> Column:
+    """True when ``value`` meets the rule named ``name`` (NULL fails)."""
+    check = dict(FINANCIAL_RULES)[name]
+    return F.coalesce(check(value), F.lit(False))
+
+
 def rule_passes(name: str) -> Column:
     """True when the cleaned column ``name`` meets its rule (NULL fails)."""
-    check = dict(FINANCIAL_RULES)[name]
-    return F.coalesce(check(F.col(name)), F.lit(False))
+    return rule_check(name, F.col(name))
 
 
 def all_rules_pass() -> Column:

@@ -152,3 +152,12 @@ def financials_clean_unfiltered(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     raw = raw_sources(spark, raw_dir, ["features_financials"])["features_financials"]
     return sv.financials_with_verdict(select_snapshots(raw, DEFAULT_WINDOW))
+
+
+def row_audit(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Backfill the feature and label stores, then report rows per table, layer and month."""
+    raw = raw_sources(spark, raw_dir)
+    store = new_store(spark, "datamart")
+    sj.backfill_features(spark, raw, store, window)
+    sj.backfill_labels(spark, raw, store, window)
+    return sj.store_audit(spark, store)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,7 +92,6 @@ def write_bronze(spark: SparkSession, raw: DataFrame, store: Store, table: str,
     counts = _write(bronze, store.path("bronze", table), months, store.bronze_format)
     report.raw_rows[RAW_OF[table]] = int(obs.get.get("rows", 0))
     report.counts[(table, "bronze")] = counts
-    append_manifest(spark, store.root, table, "bronze", counts, report.run_id)
 
 
 def read_bronze(spark: SparkSession, store: Store, table: str, raw_schema: T.StructType,
@@ -110,7 +110,6 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
     silver = transform(read_bronze(spark, store, table, raw_schema, months))
     counts = write_snapshots(silver, store.path("silver", table), months)
     report.counts[(table, "silver")] = counts
-    append_manifest(spark, store.root, table, "silver", counts, report.run_id)
 
 
 def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None) -> DataFrame:
@@ -131,7 +130,6 @@ def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date]
     )
     counts = write_snapshots(gold, store.path("gold", "feature_store"), months)
     report.counts[("feature_store", "gold")] = counts
-    append_manifest(spark, store.root, "feature_store", "gold", counts, report.run_id)
 
 
 def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date], report: RunReport,
@@ -142,7 +140,6 @@ def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date],
     labels = label_store(read_silver(spark, store, "loan_daily", months), mob, dpd)
     counts = write_snapshots(labels, store.path("gold", "label_store"), months)
     report.counts[("label_store", "gold")] = counts
-    append_manifest(spark, store.root, "label_store", "gold", counts, report.run_id)
 
 
 def _write(df: DataFrame, path: str, months: list[dt.date], fmt: str) -> dict[dt.date, int]:
@@ -173,21 +170,43 @@ def run_layers(spark: SparkSession, raw: dict[str, DataFrame], store: Store, win
     """Replace the given months of each (layer, table); the core of every job.
 
     ``raw`` maps raw table names to DataFrames. Layers run in order (all
-    bronze, then all silver, then gold) so a stop leaves complete months
-    behind in the earlier layers.
+    bronze, then all silver, then gold). The tables of one layer are
+    independent, so they run as concurrent Spark jobs that share the
+    cluster. Once a layer has committed, its months are recorded in the
+    manifest; a stop therefore leaves only complete months recorded.
     """
     report = RunReport(run_id or uuid.uuid4().hex[:12])
-    for table, months in bronze_months.items():
-        write_bronze(spark, raw[RAW_OF[table]], store, table, window, sorted(months), report)
-    for table, months in silver_months.items():
-        write_silver(spark, store, table, raw[RAW_OF[table]].schema, sorted(months), report)
+    bronze = [lambda t=t, m=m: write_bronze(spark, raw[RAW_OF[t]], store, t, window, sorted(m), report)
+              for t, m in bronze_months.items()]
+    _run_layer(spark, store, report, "bronze", bronze)
+    silver = [lambda t=t, m=m: write_silver(spark, store, t, raw[RAW_OF[t]].schema, sorted(m), report)
+              for t, m in silver_months.items()]
+    _run_layer(spark, store, report, "silver", silver)
+    gold = []
     if "feature_store" in gold_months:
-        write_gold_features(spark, store, sorted(gold_months["feature_store"]), report, **skew)
+        gold.append(lambda: write_gold_features(spark, store, sorted(gold_months["feature_store"]), report, **skew))
     if "label_store" in gold_months:
-        write_gold_labels(spark, store, sorted(gold_months["label_store"]), report, mob, dpd)
+        gold.append(lambda: write_gold_labels(spark, store, sorted(gold_months["label_store"]), report, mob, dpd))
+    _run_layer(spark, store, report, "gold", gold)
     return report
 
 
+def _run_layer(spark: SparkSession, store: Store, report: RunReport, layer: str, steps: list) -> None:
+    if not steps:
+        return
+    if len(steps) == 1:
+        steps[0]()
+    else:
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for f in [pool.submit(step) for step in steps]:
+                f.result()
+    done = [(table, counts) for (table, lay), counts in report.counts.items() if lay == layer]
+    if layer == "bronze":
+        # Raw rows read are kept with the bronze records (no month).
+        done += [(table, {None: n}) for table, n in report.raw_rows.items()]
+    append_manifest(spark, store.root, layer, done, report.run_id)
+
+
 def backfill_features(spark: SparkSession, raw: dict[str, DataFrame], store: Store,
                       window: Window = DEFAULT_WINDOW, run_id: str | None = None, **skew) -> RunReport:
     """Backfill bronze, silver and gold feature layers for every month of ``window``."""
@@ -285,5 +304,19 @@ def read_gold_month(spark: SparkSession, store: Store, month: dt.date | str,
     return read_snapshot(spark, store.path("gold", name), month, GOLD[name])
 
 
+def store_audit(spark: SparkSession, store: Store) -> DataFrame:
+    """Rows per (table, layer, month) from the manifest, latest record winning.
+
+    Bronze and silver tables are named by their raw source, gold tables by
+    store name; layer ``raw`` (no month) holds the rows read from each source.
+    Window months that ended empty appear with 0.
+    """
+    names = F.create_map(*[x for short, raw in RAW_OF.items() for x in (F.lit(short), F.lit(raw))])
+    m = read_manifest(spark, store.root)
+    table = F.coalesce(F.element_at(names, F.col("table")), F.col("table"))
+    latest = m.groupBy("table", "layer", "snapshot_date").agg(F.max_by("rows", "written_at").alias("rows"))
+    return latest.select(table.alias("table"), "layer", "snapshot_date", F.col("rows").cast("long"))
+
+
 def read_bronze_table(spark: SparkSession, store: Store, table: str, raw_schema: T.StructType) -> DataFrame:
     return _read(spark, store.path("bronze", table), bronze_schema(raw_schema), store.bronze_format)
