@@ -52,12 +52,24 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
     columns, then each side's other columns.
 
     Skew: a key holding a large share of the base (an anonymous customer
-    bucket, say) would otherwise land in one join task. The heaviest keys are
-    found first; their base rows are spread over several salt buckets and
-    the matching side rows are copied to every bucket of their key. The
-    output is identical to the plain chain of left joins.
+    bucket, say) would otherwise land in one join task, and adaptive skew
+    handling cannot split it inside a chain of joins. The heaviest keys are
+    counted first (at most ``max_hot_keys`` of them, so the list brought to
+    the driver is bounded). Without hot keys the plain chain of joins runs
+    and Spark picks broadcast or sort-merge joins from measured sizes. With
+    hot keys, their base rows are spread over several salt buckets and the
+    matching side rows are copied to every bucket of their key; the output
+    is identical to the plain chain.
     """
-    hot = F.broadcast(hot_keys(base, keys, hot_rows, rows_per_bucket, max_hot_keys))
+    hot_rows_list = hot_keys(base, keys, hot_rows, rows_per_bucket, max_hot_keys).collect()
+    if not hot_rows_list:
+        out = base
+        for side in sides:
+            out = out.join(side, keys, "left")
+        return out
+    spark = base.sparkSession
+    schema = T.StructType([base.schema[k] for k in keys] + [T.StructField(_BUCKETS, T.IntegerType())])
+    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_rows_list], schema))
     base_cols = [c for c in base.columns if c not in keys]
     salted = base.join(hot, keys, "left").select(
         *keys, *base_cols,

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-# Partitions used to spread distinct values for the prefix sum.
-RANK_PARTITIONS = 64
 
 
 def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = None,
@@ -32,7 +30,7 @@ def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = Non
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
-                    partitions: int = RANK_PARTITIONS) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For ``n`` non-null values the ``q`` quantile sits at 0-based position
@@ -42,7 +40,11 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
     ``quantiles``; groups without values are absent.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
-    ranged = vals.repartitionByRange(partitions, *groups, value).withColumn("__pid", F.spark_partition_id())
+    # Contiguous value ranges; adaptive execution may merge neighbouring ranges,
+    # which keeps each partition a contiguous range.
+    ranged = (vals.repartitionByRange(partitions, *groups, value) if partitions
+              else vals.repartitionByRange(*groups, value))
+    ranged = ranged.withColumn("__pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
 
     # Rows per (partition, group): small, bounded by partitions x groups.

@@ -41,12 +41,32 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw source from a landing folder (Parquet or CSV)."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cores).
+
+    A landing made of a few large unsplittable files (one Parquet row group,
+    a compressed CSV) scans in a handful of tasks, and every per-row step up
+    to the first shuffle would run there. Only such scans are redistributed,
+    by row position; a scan that already has enough splits is left as it is.
+    Row positions of a file scan are stable, so a retried task sends every
+    row to the same place, and exact repeats of a row are still spread.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.withColumn("__pos", F.monotonically_increasing_id()).repartition(want, "__pos").drop("__pos")
+
+
+def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet",
+             parallel: bool = True) -> DataFrame:
+    """Read one raw source from a landing folder (Parquet or CSV).
+
+    With ``parallel`` (the default) a scan with fewer splits than cores is
+    spread across the cores, see :func:`spread`.
+    """
     path = raw_path(raw_dir, table, fmt)
-    if fmt == "csv":
-        return read_csv_text(spark, path)
-    return spark.read.parquet(path)
+    df = read_csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
+    return spread(df) if parallel else df
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None,

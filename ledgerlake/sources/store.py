@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -101,11 +102,16 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     if empty:
         schema = T.StructType([f for f in df.schema.fields if f.name != PARTITION])
         blank = spark.createDataFrame([], schema)
-        for m in empty:
+
+        def clear(m: dt.date) -> None:
             w = blank.coalesce(1).write.mode("overwrite").format(fmt)
             if fmt == "csv":
                 w = w.option("header", True)
             w.save(month_dir(root, m))
+
+        # Each empty month is its own tiny job; run them side by side.
+        with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
+            list(pool.map(clear, empty))
     return counts
 
 
