@@ -39,7 +39,14 @@ from ledgerlake.operators.silver import (
     silver_financials,
     silver_loan_daily,
 )
-from ledgerlake.sources.store import append_manifest, read_manifest, read_snapshot, read_store, write_snapshots
+from ledgerlake.sources.store import (
+    append_manifest,
+    observed_metrics,
+    read_manifest,
+    read_snapshot,
+    read_store,
+    write_snapshots,
+)
 
 # Short table name -> raw source table.
 RAW_OF = {**FEATURE_SOURCES, "loan_daily": LOAN_SOURCE}
@@ -90,7 +97,7 @@ def write_bronze(spark: SparkSession, raw: DataFrame, store: Store, table: str,
     subset = None if set(months) == set(window.months) else months
     bronze = select_snapshots(counted, window, subset)
     counts = _write(bronze, store.path("bronze", table), months, store.bronze_format)
-    report.raw_rows[RAW_OF[table]] = int(obs.get.get("rows", 0))
+    report.raw_rows[RAW_OF[table]] = int(observed_metrics(obs).get("rows", 0) or 0)
     report.counts[(table, "bronze")] = counts
 
 

@@ -22,6 +22,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     if rebalance:
         observed = observed.hint("rebalance", PARTITION)
     _writer(observed, fmt).partitionBy(PARTITION).save(root)
-    got = obs.get
+    got = observed_metrics(obs)
     counts = {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
     empty = [m for m, n in counts.items() if n == 0]
     if empty:
@@ -115,6 +116,14 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     return counts
 
 
+def observed_metrics(obs: Observation) -> dict:
+    """Metrics of an observation; a write that ran no task (no input rows) has none."""
+    try:
+        return obs.get or {}
+    except Py4JJavaError:
+        return {}
+
+
 def read_store(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read every month of a table as one DataFrame, columns in ``schema`` order.
 
