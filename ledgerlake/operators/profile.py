@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.cleaning import is_number, is_ssn, number_before_underscore, parse_number, strip_underscores
 from ledgerlake.functions.dates import parse_date
-from ledgerlake.operators.stats import exact_quantiles, unpivot_values
+from ledgerlake.operators.stats import exact_quantiles, ranged_counts, unpivot_values, weighted_moments
 
 # Text tokens that spreadsheet and dataframe tools read as a missing value.
 MISSING_TOKENS = [
@@ -23,7 +23,7 @@ MISSING_TOKENS = [
 
 QUARTILES = [0.25, 0.5, 0.75]
 # Rank accuracy of the approximate quartiles: relative rank error 1 / accuracy.
-APPROX_ACCURACY = 10_000
+APPROX_ACCURACY = 1_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -73,26 +73,34 @@ def describe_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: boo
                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of numeric text columns.
 
-    Quartiles are exact with linear interpolation by default (computed with a
-    distributed rank selection); ``approx=True`` uses bounded-memory sketches
-    whose quartiles are values of the column within ``1/accuracy`` of the rank.
+    Quartiles are exact with linear interpolation by default: the raw values
+    are reduced once to distinct (column, value, count) rows, which feed both
+    the moments and a distributed rank selection. ``approx=True`` instead
+    uses bounded-memory sketches whose quartiles are values of the column
+    within ``1/accuracy`` of the rank. Every listed column gets a row; its
+    statistics are NULL when it has no number.
     """
+    spark = next(iter(tables.values()))[0].sparkSession
+    listed = spark.createDataFrame([(t, c) for t, (_, cols) in tables.items() for c in cols],
+                                   "table string, column string")
     long = numeric_long(tables)
-    stats = [
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    ]
+    cols = ["table", "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     if approx:
         qs = F.percentile_approx("value", QUARTILES, accuracy)
-        base = long.groupBy("table", "column").agg(*stats, qs.alias("qs"))
-        return base.select(
-            "table", "column", "count", "mean", "std", "min",
-            F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"), "max")
-    base = long.groupBy("table", "column").agg(*stats)
-    quart = exact_quantiles(long, ["table", "column"], "value", QUARTILES)
-    return base.join(quart, ["table", "column"], "left").select(
-        "table", "column", "count", "mean", "std", "min",
-        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
+        stats = long.groupBy("table", "column").agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"), F.max("value").alias("max"), qs.alias("qs"))
+        stats = stats.select("table", "column", "count", "mean", "std", "min", "max",
+                             F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"))
+    else:
+        ranged = ranged_counts(long, ["table", "column"], "value")
+        moments = weighted_moments(ranged, ["table", "column"], "value")
+        quart = exact_quantiles(long, ["table", "column"], "value", QUARTILES, ranged=ranged).select(
+            "table", "column", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+        stats = moments.join(quart, ["table", "column"], "left")
+    out = listed.join(stats, ["table", "column"], "left")
+    return out.select(*[F.coalesce("count", F.lit(0)).cast("long").alias("count") if c == "count" else c
+                        for c in cols])
 
 
 def describe_categorical(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -111,9 +119,10 @@ def describe_categorical(tables: dict[str, tuple[DataFrame, list[str]]]) -> Data
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
         F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("top"),
         F.max("n").alias("freq"))
-    # Columns holding only nulls still get a row.
-    cols = long.select("table", "column").distinct()
-    return cols.join(out, ["table", "column"], "left").select(
+    # Columns holding only nulls still get a row; the list comes from the schema.
+    spark = long.sparkSession
+    cols = spark.createDataFrame([(t, c) for t, (_, cs) in tables.items() for c in cs], "table string, column string")
+    return cols.join(F.broadcast(out), ["table", "column"], "left").select(
         "table", "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         F.coalesce("unique", F.lit(0)).cast("long").alias("unique"), "top", F.col("freq").cast("long").alias("freq"))
 

@@ -16,7 +16,7 @@ from ledgerlake.operators.silver import AGE_MAX, AGE_MIN, RULE_NAMES, financials
 from ledgerlake.operators.stats import unpivot_values
 
 # Rank accuracy of approximate quantiles (relative rank error 1 / accuracy).
-LAG_ACCURACY = 10_000
+LAG_ACCURACY = 1_000
 # Relative standard deviation allowed to the distinct-customer sketches.
 DISTINCT_RSD = 0.01
 

@@ -29,23 +29,35 @@ def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = Non
         *keep, F.col(f"__kv.{name}").alias(name), F.col(f"__kv.{value_name}").alias(value_name))
 
 
+def ranged_counts(df: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Distinct (group, value) pairs with their row counts ``__n``, range-partitioned.
+
+    Partitions hold contiguous ranges of (group, value) and are numbered in
+    range order (``__pid``). The table is checkpointed to the session's
+    checkpoint folder so every reader sees the same partition numbers and the
+    raw input is read only once.
+    """
+    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    # Adaptive execution may merge neighbouring ranges; a merged partition is
+    # still a contiguous range.
+    ranged = (vals.repartitionByRange(partitions, *groups, value) if partitions
+              else vals.repartitionByRange(*groups, value))
+    return ranged.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, ranged: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For ``n`` non-null values the ``q`` quantile sits at 0-based position
     ``h = (n - 1) * q``; it is ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] -
     x[floor(h)])`` over the sorted values (1, 2, 3, 10 give 1.75, 2.5, 4.75).
     Returns one row per group with columns ``q0``, ``q1``, ... in the order of
-    ``quantiles``; groups without values are absent.
+    ``quantiles``; groups without values are absent. ``ranged`` reuses the
+    output of :func:`ranged_counts` for the same groups and value.
     """
-    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
-    # Contiguous value ranges; adaptive execution may merge neighbouring ranges,
-    # which keeps each partition a contiguous range.
-    ranged = (vals.repartitionByRange(partitions, *groups, value) if partitions
-              else vals.repartitionByRange(*groups, value))
-    ranged = ranged.withColumn("__pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    if ranged is None:
+        ranged = ranged_counts(df, groups, value, partitions)
 
     # Rows per (partition, group): small, bounded by partitions x groups.
     totals = ranged.groupBy("__pid", *groups).agg(F.sum("__n").alias("__part"))
@@ -67,11 +79,30 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
         targets.append(F.struct(F.lit(i).alias("qi"), h.alias("h"), F.ceil(h).cast("long").alias("pos")))
     wanted = sizes.select(*groups, F.explode(F.array(*targets)).alias("t")).select(
         *groups, "t.qi", "t.h", "t.pos").distinct()
-    # A value covers 0-based positions [__lo, __hi).
-    picked = cum.join(wanted, groups).where((F.col("pos") >= F.col("__lo")) & (F.col("pos") < F.col("__hi")))
+    # A value covers 0-based positions [__lo, __hi); the wanted positions are
+    # few per group, so they are broadcast to the ranked values.
+    picked = cum.join(F.broadcast(wanted), groups).where(
+        (F.col("pos") >= F.col("__lo")) & (F.col("pos") < F.col("__hi")))
     per_q = picked.groupBy(*groups, "qi", "h").agg(
         F.min_by(value, "pos").alias("__a"), F.max_by(value, "pos").alias("__b"))
     interp = F.col("__a") + (F.col("h") - F.floor("h")) * (F.col("__b") - F.col("__a"))
     per_q = per_q.select(*groups, "qi", interp.alias("__q"))
     out = per_q.groupBy(*groups).pivot("qi", list(range(len(quantiles)))).agg(F.first("__q"))
     return out.select(*groups, *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])
+
+
+def weighted_moments(ranged: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max from (group, value, ``__n``) rows.
+
+    The deviation takes a second pass over the distinct values around the
+    group means (broadcast, one row per group), which stays accurate when
+    values are large and their spread small. NULL deviation below two values.
+    """
+    first = ranged.groupBy(*groups).agg(
+        F.sum("__n").alias("count"), (F.sum(F.col(value) * F.col("__n")) / F.sum("__n")).alias("mean"),
+        F.min(value).alias("min"), F.max(value).alias("max"))
+    dev = ranged.join(F.broadcast(first.select(*groups, "mean", "count")), groups).groupBy(*groups).agg(
+        F.sum(F.col("__n") * (F.col(value) - F.col("mean")) ** 2).alias("__ss"), F.first("count").alias("__c"))
+    std = F.when(F.col("__c") > 1, F.sqrt(F.col("__ss") / (F.col("__c") - 1)))
+    return first.join(dev.select(*groups, std.alias("std")), groups).select(
+        *groups, F.col("count").cast("long").alias("count"), "mean", "std", "min", "max")

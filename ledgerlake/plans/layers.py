@@ -25,7 +25,12 @@ def new_store(spark: SparkSession, name: str, bronze_format: str = "parquet") ->
 
 
 def raw_sources(spark: SparkSession, raw_dir: str, tables=None) -> dict[str, DataFrame]:
-    return read_raw_tables(spark, raw_dir, tables or RAW_TABLES)
+    """Raw sources for layer jobs.
+
+    The bronze cut is a cheap filter and its write rebalances rows by month
+    across the cluster, so the scan is not spread first.
+    """
+    return read_raw_tables(spark, raw_dir, tables or RAW_TABLES, parallel=False)
 
 
 def _bronze_job(spark: SparkSession, raw_dir: str, table: str, window: Window = DEFAULT_WINDOW) -> DataFrame:

@@ -70,6 +70,6 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
+                    fmt: str = "parquet", parallel: bool = True) -> dict[str, DataFrame]:
     """Read several raw sources, keyed by table name."""
-    return {t: read_raw(spark, raw_dir, t, fmt) for t in (tables or RAW_TABLES)}
+    return {t: read_raw(spark, raw_dir, t, fmt, parallel) for t in (tables or RAW_TABLES)}
