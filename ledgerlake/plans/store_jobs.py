@@ -115,7 +115,9 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
         return
     transform, _ = SILVER[table]
     silver = transform(read_bronze(spark, store, table, raw_schema, months))
-    counts = write_snapshots(silver, store.path("silver", table), months)
+    # Bronze is read month folder by month folder, so tasks are already grouped
+    # by month and no second shuffle is needed before the write.
+    counts = write_snapshots(silver, store.path("silver", table), months, rebalance=False)
     report.counts[(table, "silver")] = counts
 
 
@@ -135,7 +137,8 @@ def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date]
         read_silver(spark, store, "attributes", months),
         **skew,
     )
-    counts = write_snapshots(gold, store.path("gold", "feature_store"), months)
+    # The join's tasks are already large; each writes its rows month by month.
+    counts = write_snapshots(gold, store.path("gold", "feature_store"), months, rebalance=False)
     report.counts[("feature_store", "gold")] = counts
 
 
@@ -145,7 +148,7 @@ def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date],
     if not months:
         return
     labels = label_store(read_silver(spark, store, "loan_daily", months), mob, dpd)
-    counts = write_snapshots(labels, store.path("gold", "label_store"), months)
+    counts = write_snapshots(labels, store.path("gold", "label_store"), months, rebalance=False)
     report.counts[("label_store", "gold")] = counts
 
 
