@@ -180,3 +180,18 @@ def distinct_customers(bronze: dict[str, DataFrame], rsd: float = DISTINCT_RSD)
         .select(F.lit(name).alias("source"), "snapshot_date", F.col("customers").cast("long"))
         for name, df in bronze.items()
     ])
+
+
+def label_coverage(labels: DataFrame, gold: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Per label month: labels, and labels whose customer has a gold feature row that month.
+
+    Gold keys are reduced to distinct pairs first (combined map-side), so a
+    customer with very many feature rows weighs one row in the semi join.
+    """
+    have = gold.select(*keys).where(F.col(keys[0]).isNotNull()).distinct()
+    matched = labels.join(have, keys, "left_semi").groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("with_features"))
+    total = labels.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("labels"))
+    return total.join(matched, "snapshot_date", "left").select(
+        "snapshot_date", "labels", F.coalesce("with_features", F.lit(0)).cast("long").alias("with_features"),
+        (F.coalesce("with_features", F.lit(0)) / F.col("labels")).alias("coverage"))

@@ -166,3 +166,16 @@ def row_audit(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW
     sj.backfill_features(spark, raw, store, window)
     sj.backfill_labels(spark, raw, store, window)
     return sj.store_audit(spark, store)
+
+
+def silver_drop_rate_by_month(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Backfill every layer, then report bronze rows in and silver rows out per table and month.
+
+    The counts come from the store's manifest, recorded while the layers were
+    written, so the report reads no table a second time.
+    """
+    raw = raw_sources(spark, raw_dir)
+    store = new_store(spark, "datamart")
+    sj.backfill_features(spark, raw, store, window)
+    sj.backfill_labels(spark, raw, store, window)
+    return sj.drop_rates(sj.store_audit(spark, store))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.config import DEFAULT_WINDOW, LABEL_DPD, LABEL_MOB, RAW_TABLES, Window
 from ledgerlake.operators import credit as cr
 from ledgerlake.operators import quality as q
-from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.gold import gold_feature_store, label_store
 from ledgerlake.plans import store_jobs as sj
@@ -147,3 +146,11 @@ def label_definition_sweep(spark: SparkSession, raw_dir: str) -> DataFrame:
 def label_rate_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Labels, positives and prevalence per month of the label store."""
     return cr.label_rates(label_store(_loans(spark, raw_dir), LABEL_MOB, LABEL_DPD))
+
+
+def label_feature_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month: label-store rows, and how many have a gold feature row for that customer."""
+    labels = label_store(_loans(spark, raw_dir), LABEL_MOB, LABEL_DPD)
+    # Gold keeps every clickstream row and takes its keys from it, so the
+    # clickstream's keys are the gold keys; the join itself is not needed.
+    return q.label_coverage(labels, _silver(spark, raw_dir, "clickstream"))

@@ -328,5 +328,17 @@ def store_audit(spark: SparkSession, store: Store) -> DataFrame:
     return latest.select(table.alias("table"), "layer", "snapshot_date", F.col("rows").cast("long"))
 
 
+def drop_rates(audit: DataFrame) -> DataFrame:
+    """Per table and month: bronze rows in, silver rows out, rows dropped and the drop rate."""
+    per = audit.where(F.col("layer").isin("bronze", "silver")).groupBy("table", "snapshot_date").agg(
+        F.sum(F.when(F.col("layer") == "bronze", F.col("rows"))).alias("bronze_rows"),
+        F.sum(F.when(F.col("layer") == "silver", F.col("rows"))).alias("silver_rows"))
+    return per.select(
+        "table", "snapshot_date", F.col("bronze_rows").cast("long"), F.col("silver_rows").cast("long"),
+        (F.col("bronze_rows") - F.col("silver_rows")).cast("long").alias("dropped"),
+        F.when(F.col("bronze_rows") > 0, (F.col("bronze_rows") - F.col("silver_rows")) / F.col("bronze_rows"))
+        .alias("drop_rate"))
+
+
 def read_bronze_table(spark: SparkSession, store: Store, table: str, raw_schema: T.StructType) -> DataFrame:
     return _read(spark, store.path("bronze", table), bronze_schema(raw_schema), store.bronze_format)

@@ -45,3 +45,11 @@ def test_bad_rate_curve_in_order(spark, sf01):
 
 def test_row_audit(spark, sf001):
     assert_same(layers.row_audit(spark, sf001), sf001, reference_sql("row_audit"))
+
+
+def test_label_feature_coverage(spark, sf01):
+    assert_same(reports.label_feature_coverage(spark, sf01), sf01, reference_sql("label_feature_coverage"))
+
+
+def test_silver_drop_rate_by_month(spark, sf001):
+    assert_same(layers.silver_drop_rate_by_month(spark, sf001), sf001, reference_sql("silver_drop_rate_by_month"))
