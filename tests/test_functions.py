@@ -84,6 +84,7 @@ def test_profiling_age_parse(session):
 
 
 def test_is_between_and_ssn(session):
+    # The SSN-shaped values are made up for the test.
     assert apply(session, [17.0, 18.0, 99.0, 99.5, None], lambda v: c.is_between(v, 18, 99), "double") == \
         [False, True, True, False, False]
     assert apply(session, ["000-00-1234", "000001234", "١٢٣-45-6789", "123-45-6789\n", None], c.is_ssn) == \

@@ -54,6 +54,7 @@ def test_empty_store_reads_as_no_rows(spark):
 def test_csv_text_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     path = os.path.join(folder, "raw.csv")
+    # Made-up rows for the test.
     with open(path, "w") as f:
         f.write('Customer_ID,Type_of_Loan,Age\n')
         f.write('CUS_0x1,"Auto Loan, and ""Home"" Loan", 34_\n')
