@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from ledgerlake.sources.store import shared_root
+
 
 
 def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = None,
@@ -42,6 +44,7 @@ def ranged_counts(df: DataFrame, groups: list[str], value: str, partitions: int
     # still a contiguous range.
     ranged = (vals.repartitionByRange(partitions, *groups, value) if partitions
               else vals.repartitionByRange(*groups, value))
+    shared_root(df.sparkSession)
     return ranged.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
 
 

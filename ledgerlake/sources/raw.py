@@ -51,8 +51,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Row positions of a file scan are stable, so a retried task sends every
     row to the same place, and exact repeats of a row are still spread.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (Spark Connect)
+        # keep the scan as it is.
+        return df
+    if have >= want:
         return df
     return df.withColumn("__pos", F.monotonically_increasing_id()).repartition(want, "__pos").drop("__pos")
 

@@ -45,10 +45,13 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
     On a cluster it must be set to a folder every executor can reach. Only a
-    local session without the setting gets a fresh temporary folder.
+    local session without the setting gets a fresh temporary folder, which
+    also becomes its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
