@@ -118,3 +118,26 @@ CATEGORICAL_COLUMNS = {
 
 # Personal data carried by the attributes source; it must stop at bronze.
 PERSONAL_COLUMNS = ["Name", "SSN"]
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of raw data.
+
+    Shuffles start with enough partitions for ``partition_bytes`` each (and
+    at least two waves of the cluster's cores); adaptive execution then
+    merges small ones, splits skewed ones and switches joins to broadcast
+    when a side measures under the broadcast threshold. Scans split files at
+    the same size. Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }

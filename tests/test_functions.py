@@ -105,3 +105,11 @@ def test_financial_rules(session):
                     sv.rule_check("Changed_Credit_Limit", c.clean_decimal("Changed_Credit_Limit")).alias("ccl"))
     assert [tuple(r) for r in out.collect()] == [
         (False, True), (True, True), (True, True), (False, True), (True, False), (True, False)]
+
+
+def test_cluster_conf_scales_partitions():
+    from ledgerlake.config import cluster_conf
+
+    conf = cluster_conf(100 * 2**40, executor_cores=4000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert cluster_conf(1, executor_cores=8)["spark.sql.shuffle.partitions"] == "16"
