@@ -202,19 +202,33 @@ def run_layers(spark: SparkSession, raw: dict[str, DataFrame], store: Store, win
 
 
 def _run_layer(spark: SparkSession, store: Store, report: RunReport, layer: str, steps: list) -> None:
+    """Run one layer's table jobs side by side and record the ones that committed.
+
+    A failing table does not stop the others; every table that committed is
+    recorded before the first error is raised, so a resume redoes only what
+    is missing.
+    """
     if not steps:
         return
+    errors = []
     if len(steps) == 1:
-        steps[0]()
+        try:
+            steps[0]()
+        except Exception as err:
+            errors.append(err)
     else:
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for f in [pool.submit(step) for step in steps]:
-                f.result()
+                err = f.exception()
+                if err is not None:
+                    errors.append(err)
     done = [(table, counts) for (table, lay), counts in report.counts.items() if lay == layer]
     if layer == "bronze":
         # Raw rows read are kept with the bronze records (no month).
         done += [(table, {None: n}) for table, n in report.raw_rows.items()]
     append_manifest(spark, store.root, layer, done, report.run_id)
+    if errors:
+        raise errors[0]
 
 
 def backfill_features(spark: SparkSession, raw: dict[str, DataFrame], store: Store,

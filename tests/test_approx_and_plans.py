@@ -96,3 +96,35 @@ def test_month_read_lists_one_folder(spark, sf001):
     assert files and all("snapshot_date=2024-03-01" in f for f in files)
     with pytest.raises(FileNotFoundError):
         layers.read_snapshot_month(spark, sf001, "2025-01-01")
+
+
+def test_gold_join_shuffles_each_input_once(spark, sf001):
+    from ledgerlake.config import DEFAULT_WINDOW as W
+    from ledgerlake.operators.gold import gold_feature_store
+    from ledgerlake.plans import layers
+    from ledgerlake.plans import store_jobs as sj
+
+    raw = layers.raw_sources(spark, sf001, layers.FEATURE_RAW)
+    store = layers.new_store(spark, "plan")
+    per = {t: W.months for t in sj.FEATURE_TABLES}
+    sj.run_layers(spark, raw, store, W, per, per, {})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        months = W.months[:6]
+        gold = gold_feature_store(*(sj.read_silver(spark, store, t, months)
+                                    for t in ("clickstream", "financials", "attributes")))
+        plan = _plan(gold)
+        assert plan.count("Exchange hashpartitioning") == 3
+        assert plan.count("SortMergeJoin") == 2
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert len(scans) == 3
+        # Each silver read is pruned to the requested month folders.
+        assert all("PartitionFilters: [" in line and "snapshot_date" in line.split("PartitionFilters")[1]
+                   for line in scans)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -63,3 +63,27 @@ def test_csv_landing_and_csv_bronze_give_the_same_store(spark, sf001):
                                      layers.raw_sources(spark, sf001, ["features_attributes"])[
                                          "features_attributes"].schema)
     assert _rows(bronze_csv) == _rows(bronze_pq)
+
+
+def test_failed_table_leaves_the_others_recorded(spark, sf001):
+    raw = layers.raw_sources(spark, sf001, FEATURES)
+    # A made-up broken landing: the attributes source lacks its snapshot column.
+    broken = dict(raw, features_attributes=raw["features_attributes"].drop("snapshot_date"))
+    store = sj.Store(new_run_folder(spark, "broken"))
+    per = {t: WINDOW.months for t in sj.FEATURE_TABLES}
+    try:
+        sj.run_layers(spark, broken, store, WINDOW, per, per, {"feature_store": WINDOW.months}, "run-1")
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the broken source should fail its bronze job")
+    done = sj.completed_months(spark, store, "run-1")
+    assert done.get(("financials", "bronze")) == set(WINDOW.months)
+    assert done.get(("clickstream", "bronze")) == set(WINDOW.months)
+    assert ("attributes", "bronze") not in done and ("feature_store", "gold") not in done
+    report = sj.resume(spark, raw, store, WINDOW, "run-1")
+    assert set(report.counts) == {("attributes", "bronze"), ("attributes", "silver"), ("financials", "silver"),
+                                  ("clickstream", "silver"), ("feature_store", "gold")}
+    full = sj.Store(new_run_folder(spark, "full"))
+    sj.backfill_features(spark, raw, full, WINDOW)
+    assert _rows(sj.read_gold(spark, store)) == _rows(sj.read_gold(spark, full))
