@@ -84,9 +84,10 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
                     rebalance: bool = True) -> dict[dt.date, int]:
     """Replace the given months of a month-partitioned table with ``df``.
 
-    ``df`` must carry a ``snapshot_date`` date column; rows of months outside
-    ``months`` must already be filtered out. Returns rows written per month
-    (zero months included), counted during the write itself.
+    ``df`` must carry a ``snapshot_date`` date column. Rows of other months
+    are never written, so months outside ``months`` stay untouched. Returns
+    rows written per month (zero months included), counted during the write
+    itself.
 
     ``rebalance`` asks adaptive execution to hash rows by month and then split
     oversized months and merge small ones, so each month lands in a few
@@ -96,7 +97,7 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     metrics = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(m.isoformat()) for m in months]
     metrics.append(F.count(F.lit(1)).alias("__total__"))
-    observed = df.observe(obs, *metrics)
+    observed = df.where(F.col(PARTITION).isin(list(months))).observe(obs, *metrics)
     if rebalance:
         observed = observed.hint("rebalance", PARTITION)
     _writer(observed, fmt).partitionBy(PARTITION).save(root)

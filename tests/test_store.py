@@ -67,3 +67,11 @@ def test_csv_text_round_trip(spark):
     with open(header_only, "w") as f:
         f.write("Customer_ID,Age\n")
     assert read_csv_text(spark, header_only).count() == 0
+
+
+def test_rows_of_other_months_are_not_written(spark):
+    root = _root()
+    write_snapshots(spark.createDataFrame([("a", JAN), ("b", FEB)], SCHEMA), root, [JAN, FEB])
+    counts = write_snapshots(spark.createDataFrame([("x", FEB), ("y", MAR)], SCHEMA), root, [FEB])
+    assert counts == {FEB: 1}
+    assert _rows(read_store(spark, root, SCHEMA)) == [("a", JAN), ("x", FEB)]
