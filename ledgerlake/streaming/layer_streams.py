@@ -49,34 +49,42 @@ def _append(df: DataFrame, out: str, checkpoint: str, name: str, available_now:
     return w.start(out)
 
 
-def _silver_stream(transform: Callable[[DataFrame], DataFrame], spark: SparkSession, landing: str,
+def _layer_stream(transform: Callable[[DataFrame], DataFrame], spark: SparkSession, landing: str,
                    schema: T.StructType, out: str, checkpoint: str, name: str, window: Window,
                    files_per_batch: int | None, available_now: bool) -> StreamingQuery:
     raw = read_landing(spark, landing, schema, files_per_batch)
     return _append(transform(select_snapshots(raw, window)), out, checkpoint, name, available_now)
 
 
-def clickstream_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
+def bronze_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
+                  window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
+                  available_now: bool = True, name: str = "bronze") -> StreamingQuery:
+    """Raw rows of one source to its monthly bronze table, values as delivered."""
+    return _layer_stream(lambda b: b, spark, landing, schema, out, checkpoint, name, window,
+                          files_per_batch, available_now)
+
+
+def clickstream_layer_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                               window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Raw clickstream rows to monthly silver clickstream."""
-    return _silver_stream(sv.silver_clickstream, spark, landing, schema, out, checkpoint,
+    return _layer_stream(sv.silver_clickstream, spark, landing, schema, out, checkpoint,
                           "clickstream_silver", window, files_per_batch, available_now)
 
 
-def attributes_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
+def attributes_layer_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                              window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Raw customer attributes to monthly silver attributes, without personal data."""
-    return _silver_stream(sv.silver_attributes, spark, landing, schema, out, checkpoint,
+    return _layer_stream(sv.silver_attributes, spark, landing, schema, out, checkpoint,
                           "attributes_silver", window, files_per_batch, available_now)
 
 
-def financials_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
+def financials_layer_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                              window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Raw financials to monthly silver financials (rows passing every rule)."""
-    return _silver_stream(sv.silver_financials, spark, landing, schema, out, checkpoint,
+    return _layer_stream(sv.silver_financials, spark, landing, schema, out, checkpoint,
                           "financials_silver", window, files_per_batch, available_now)
 
 
@@ -84,7 +92,7 @@ def financials_quarantine_stream(spark: SparkSession, landing: str, schema: T.St
                                  checkpoint: str, window: Window = DEFAULT_WINDOW,
                                  files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Raw financials that break a rule, as delivered, to a monthly quarantine."""
-    return _silver_stream(q.financials_quarantine, spark, landing, schema, out, checkpoint,
+    return _layer_stream(q.financials_quarantine, spark, landing, schema, out, checkpoint,
                           "financials_quarantine", window, files_per_batch, available_now)
 
 
@@ -96,7 +104,7 @@ def loan_label_stream(spark: SparkSession, landing: str, schema: T.StructType, o
     A restated row arrives as a new row and adds a label row; nothing is
     replaced, so the result never depends on arrival order.
     """
-    return _silver_stream(lambda b: label_store(sv.silver_loan_daily(b), mob, dpd), spark, landing, schema,
+    return _layer_stream(lambda b: label_store(sv.silver_loan_daily(b), mob, dpd), spark, landing, schema,
                           out, checkpoint, "loan_labels", window, files_per_batch, available_now)
 
 
