@@ -1,10 +1,10 @@
 """Distributed statistics: long-format unpivots and exact quantiles.
 
 Exact quantiles are computed without holding any group's values in one
-task: values are first reduced to (group, value, count), range-partitioned
-across the cluster in value order, and each partition's running counts are
-offset by the totals of the partitions before it (a distributed prefix sum).
-The order statistics a quantile needs are then picked by rank.
+task: values are first reduced to (group, value, count) and range-partitioned
+across the cluster in value order. Per-partition totals give each partition's
+offset within its group (a distributed prefix sum), which tells which few
+partitions hold the ranks a quantile needs; only those are ranked.
 """
 
 from __future__ import annotations
@@ -65,15 +65,10 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
     # Rows per (partition, group): small, bounded by partitions x groups.
     totals = ranged.groupBy("__pid", *groups).agg(F.sum("__n").alias("__part"))
     before = W.partitionBy(*groups).orderBy("__pid").rowsBetween(W.unboundedPreceding, -1)
-    offsets = totals.select("__pid", *groups, F.coalesce(F.sum("__part").over(before), F.lit(0)).alias("__off"))
+    offsets = totals.select("__pid", *groups, "__part",
+                            F.coalesce(F.sum("__part").over(before), F.lit(0)).alias("__off"))
     sizes = totals.groupBy(*groups).agg(F.sum("__part").alias("__count"))
 
-    within = W.partitionBy("__pid", *groups).orderBy(value).rowsBetween(W.unboundedPreceding, 0)
-    cum = ranged.select("__pid", *groups, value, "__n", F.sum("__n").over(within).alias("__local"))
-    cum = cum.join(F.broadcast(offsets), ["__pid", *groups]).select(
-        *groups, value, (F.col("__off") + F.col("__local")).alias("__hi"),
-        (F.col("__off") + F.col("__local") - F.col("__n")).alias("__lo"))
-
     # Positions each quantile needs (0-based): floor(h) and ceil(h).
     targets = []
     for i, q in enumerate(quantiles):
@@ -82,10 +77,19 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
         targets.append(F.struct(F.lit(i).alias("qi"), h.alias("h"), F.ceil(h).cast("long").alias("pos")))
     wanted = sizes.select(*groups, F.explode(F.array(*targets)).alias("t")).select(
         *groups, "t.qi", "t.h", "t.pos").distinct()
-    # A value covers 0-based positions [__lo, __hi); the wanted positions are
-    # few per group, so they are broadcast to the ranked values.
-    picked = cum.join(F.broadcast(wanted), groups).where(
-        (F.col("pos") >= F.col("__lo")) & (F.col("pos") < F.col("__hi")))
+    # The range partition holding each wanted position: at most two rows per
+    # quantile and group, so the list is small enough to broadcast.
+    located = offsets.join(wanted, groups).where(
+        (F.col("pos") >= F.col("__off")) & (F.col("pos") < F.col("__off") + F.col("__part"))
+    ).select("__pid", *groups, "qi", "h", "pos", "__off")
+    # Only those partitions are ranked; every other value is never moved again.
+    needed = ranged.join(F.broadcast(located.select("__pid", *groups).distinct()), ["__pid", *groups], "left_semi")
+    within = W.partitionBy("__pid", *groups).orderBy(value).rowsBetween(W.unboundedPreceding, 0)
+    cum = needed.select("__pid", *groups, value, "__n", F.sum("__n").over(within).alias("__local"))
+    # A value covers 0-based positions [__lo, __hi) of its group.
+    picked = cum.join(F.broadcast(located), ["__pid", *groups]).where(
+        (F.col("pos") >= F.col("__off") + F.col("__local") - F.col("__n"))
+        & (F.col("pos") < F.col("__off") + F.col("__local")))
     per_q = picked.groupBy(*groups, "qi", "h").agg(
         F.min_by(value, "pos").alias("__a"), F.max_by(value, "pos").alias("__b"))
     interp = F.col("__a") + (F.col("h") - F.floor("h")) * (F.col("__b") - F.col("__a"))
