@@ -167,7 +167,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     ])
     df = read_store(spark, path, text, fmt)
     if "received_at" in df.columns:
-        df = df.withColumn("received_at", F.to_timestamp("received_at", CSV_TIMESTAMP))
+        df = df.withColumn("received_at", F.try_to_timestamp("received_at", F.lit(CSV_TIMESTAMP)))
     return df
 
 
