@@ -9,22 +9,23 @@ from ledgerlake.config import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, RAW_TABLES
 from ledgerlake.operators import profile as pf
 from ledgerlake.sources.raw import read_raw, read_raw_tables
 
-# Profiles list columns in this fixed total order when previewing rows.
+# Rows shown by the preview report.
 PREVIEW_ROWS = 20
 
 
-def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return read_raw_tables(spark, raw_dir, RAW_TABLES)
+def _raw(spark: SparkSession, raw_dir: str, parallel: bool = True) -> dict[str, DataFrame]:
+    """The raw sources; ``parallel`` spreads single-split scans before heavy per-row work."""
+    return read_raw_tables(spark, raw_dir, RAW_TABLES, parallel=parallel)
 
 
 def table_shape(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Row count, column count and column names and types of each raw source."""
-    return pf.table_shape(_raw(spark, raw_dir))
+    return pf.table_shape(_raw(spark, raw_dir, parallel=False))
 
 
 def null_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Null cells per column of each raw source."""
-    return pf.null_counts(_raw(spark, raw_dir))
+    return pf.null_counts(_raw(spark, raw_dir, parallel=False))
 
 
 def raw_source_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -46,13 +47,13 @@ def describe_numeric_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count, distinct values, top value and its frequency per text column."""
-    raw = _raw(spark, raw_dir)
+    raw = _raw(spark, raw_dir, parallel=False)
     return pf.describe_categorical({t: (raw[t], cols) for t, cols in CATEGORICAL_COLUMNS.items()})
 
 
 def snapshot_date_range(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Earliest and latest parsed snapshot date of each raw source."""
-    return pf.date_range(_raw(spark, raw_dir))
+    return pf.date_range(_raw(spark, raw_dir, parallel=False))
 
 
 def missing_tokens_by_column(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def unparseable_numbers_by_column(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def _flags(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return pf.attribute_flags(read_raw(spark, raw_dir, "features_attributes"))
+    return pf.attribute_flags(read_raw(spark, raw_dir, "features_attributes", parallel=False))
 
 
 def attribute_validity_flags(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -27,13 +27,20 @@ SWEEP_MOBS = [3, 6, 9]
 SWEEP_DPDS = [30, 60, 90]
 
 
-def _bronze(spark: SparkSession, raw_dir: str, table: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
-    return select_snapshots(read_raw(spark, raw_dir, table), window)
+def _bronze(spark: SparkSession, raw_dir: str, table: str, parallel: bool = True,
+            window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Bronze rows computed from the raw source.
 
+    ``parallel`` spreads a scan with fewer splits than cores before the
+    per-row work; reports whose per-row work is light (a count, a hash) skip
+    it, since the spreading shuffle would cost more than it saves.
+    """
+    return select_snapshots(read_raw(spark, raw_dir, table, parallel=parallel), window)
 
-def _silver(spark: SparkSession, raw_dir: str, short: str) -> DataFrame:
+
+def _silver(spark: SparkSession, raw_dir: str, short: str, parallel: bool = True) -> DataFrame:
     transform, _ = sj.SILVER[short]
-    return transform(_bronze(spark, raw_dir, sj.RAW_OF[short]))
+    return transform(_bronze(spark, raw_dir, sj.RAW_OF[short], parallel))
 
 
 def _gold(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -45,12 +52,12 @@ def _gold(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def financial_rule_rejections(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Bronze financial rows each validity rule rejects, per month."""
-    return q.rule_rejections(_bronze(spark, raw_dir, "features_financials"))
+    return q.rule_rejections(_bronze(spark, raw_dir, "features_financials", parallel=False))
 
 
 def financials_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write and read back the quarantine of financial rows that silver drops."""
-    rejected = q.financials_quarantine(_bronze(spark, raw_dir, "features_financials"))
+    rejected = q.financials_quarantine(_bronze(spark, raw_dir, "features_financials", parallel=False))
     store = new_store(spark, "financials_quarantine")
     path = store.path("quarantine", "financials")
     write_snapshots(rejected, path, DEFAULT_WINDOW.months)
@@ -59,7 +66,7 @@ def financials_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def attributes_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write and read back the quarantine of attribute rows dropped for age."""
-    rejected = q.attributes_quarantine(_bronze(spark, raw_dir, "features_attributes"))
+    rejected = q.attributes_quarantine(_bronze(spark, raw_dir, "features_attributes", parallel=False))
     store = new_store(spark, "attributes_quarantine")
     path = store.path("quarantine", "attributes")
     write_snapshots(rejected, path, DEFAULT_WINDOW.months)
@@ -77,7 +84,7 @@ def category_counts_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def join_key_prefix_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Bronze rows per source and month whose key only joins once prefixed."""
-    return q.prefix_repairs({t: _bronze(spark, raw_dir, t) for t in RAW_TABLES})
+    return q.prefix_repairs({t: _bronze(spark, raw_dir, t, parallel=False) for t in RAW_TABLES})
 
 
 def duplicate_entity_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -104,23 +111,23 @@ def monthly_feature_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def months_to_rerun(spark: SparkSession, raw_dir: str, received_after: dt.datetime = LATE_AFTER) -> DataFrame:
     """Window months per source that received raw rows after the cutoff."""
-    return q.late_months(read_raw_tables(spark, raw_dir, RAW_TABLES), DEFAULT_WINDOW, received_after)
+    return q.late_months(read_raw_tables(spark, raw_dir, RAW_TABLES, parallel=False), DEFAULT_WINDOW, received_after)
 
 
 def arrival_lag_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many days after its month starts each raw row lands, per source."""
-    return q.arrival_lags({t: _bronze(spark, raw_dir, t) for t in RAW_TABLES})
+    return q.arrival_lags({t: _bronze(spark, raw_dir, t, parallel=False) for t in RAW_TABLES})
 
 
 def distinct_customers_by_month_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate distinct customers per source and month."""
-    return q.distinct_customers({t: _bronze(spark, raw_dir, t) for t in RAW_TABLES})
+    return q.distinct_customers({t: _bronze(spark, raw_dir, t, parallel=False) for t in RAW_TABLES})
 
 
 # ------------------------------------------------------------ credit reports
 
 def _loans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _silver(spark, raw_dir, "loan_daily")
+    return _silver(spark, raw_dir, "loan_daily", parallel=False)
 
 
 def bad_rate_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
