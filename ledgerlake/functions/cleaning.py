@@ -114,7 +114,8 @@ def parse_number(c: ColumnOrName) -> Column:
     NaN, infinity, words and underscores give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_TEXT), F.regexp_replace(c, r"^\s+|\s+\z", "").try_cast("double"))
+    # The cast itself trims the surrounding white space the pattern allows.
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def is_number(c: ColumnOrName) -> Column:
