@@ -83,7 +83,7 @@ def financials_spec() -> list[tuple[str, Column]]:
         ("Monthly_Balance", clean_decimal("Monthly_Balance")),
         ("snapshot_date", F.col("snapshot_date")),
         ("Is_Min_Payment_Only", flag_equals("Payment_of_Min_Amount", "Yes")),
-        # Late payments in more than half a year, judged on the value before truncation.
+        # Late payments in more than half a year, decided on the value before truncation.
         ("Frequent_Late_Payer", flag_above(ndp_value, 6)),
     ]
 
@@ -135,7 +135,7 @@ def clean_financials(bronze: DataFrame) -> DataFrame:
     return bronze.select(*[e.alias(n) for n, e in financials_spec()])
 
 
-def financials_with_verdict(bronze: DataFrame) -> DataFrame:
+def financials_with_rule_check(bronze: DataFrame) -> DataFrame:
     """Cleaned financial rows plus ``passes_rules``."""
     return clean_financials(bronze).withColumn("passes_rules", all_rules_pass())
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB query that states what the job ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return resources.files(__package__).joinpath(f"{name}.sql").is_file()

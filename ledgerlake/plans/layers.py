@@ -156,7 +156,7 @@ def financials_clean_unfiltered(spark: SparkSession, raw_dir: str) -> DataFrame:
     from ledgerlake.operators.bronze import select_snapshots
 
     raw = raw_sources(spark, raw_dir, ["features_financials"])["features_financials"]
-    return sv.financials_with_verdict(select_snapshots(raw, DEFAULT_WINDOW))
+    return sv.financials_with_rule_check(select_snapshots(raw, DEFAULT_WINDOW))
 
 
 def row_audit(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:

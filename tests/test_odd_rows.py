@@ -3,7 +3,7 @@ holds nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from ledgerlake.plans import layers, profiling, reference_sql, reports
+from ledgerlake.plans import layers, profiling, expected_sql, reports
 from tests.oracle import assert_same
 
 JOBS = [
@@ -24,8 +24,8 @@ JOBS = [
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_job_matches_sql_on_odd_rows(spark, odd, module, name):
-    assert_same(getattr(module, name)(spark, odd), odd, reference_sql(name))
+    assert_same(getattr(module, name)(spark, odd), odd, expected_sql(name))
 
 
 def test_preview_rows_on_odd_rows(spark, odd):
-    assert_same(profiling.preview_rows(spark, odd), odd, reference_sql("preview_rows"), ordered=True)
+    assert_same(profiling.preview_rows(spark, odd), odd, expected_sql("preview_rows"), ordered=True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import layers, profiling, reference_sql, reports
+from ledgerlake.plans import layers, profiling, expected_sql, reports
 from tests.oracle import assert_same
 
 PROFILES = [
@@ -20,36 +20,36 @@ REPORTS = [
 
 @pytest.mark.parametrize("name", PROFILES)
 def test_profile_matches_sql(spark, sf01, name):
-    assert_same(getattr(profiling, name)(spark, sf01), sf01, reference_sql(name))
+    assert_same(getattr(profiling, name)(spark, sf01), sf01, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, sf01, name):
-    assert_same(getattr(reports, name)(spark, sf01), sf01, reference_sql(name))
+    assert_same(getattr(reports, name)(spark, sf01), sf01, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["describe_numeric", "describe_categorical", "duplicate_entity_keys",
                                   "financials_quarantine", "null_counts"])
 def test_on_odd_rows(spark, odd, name):
     module = profiling if hasattr(profiling, name) else reports
-    assert_same(getattr(module, name)(spark, odd), odd, reference_sql(name))
+    assert_same(getattr(module, name)(spark, odd), odd, expected_sql(name))
 
 
 def test_preview_rows_in_order(spark, sf01):
-    assert_same(profiling.preview_rows(spark, sf01), sf01, reference_sql("preview_rows"), ordered=True)
+    assert_same(profiling.preview_rows(spark, sf01), sf01, expected_sql("preview_rows"), ordered=True)
 
 
 def test_bad_rate_curve_in_order(spark, sf01):
-    assert_same(reports.bad_rate_curve(spark, sf01), sf01, reference_sql("bad_rate_curve"), ordered=True)
+    assert_same(reports.bad_rate_curve(spark, sf01), sf01, expected_sql("bad_rate_curve"), ordered=True)
 
 
 def test_row_audit(spark, sf001):
-    assert_same(layers.row_audit(spark, sf001), sf001, reference_sql("row_audit"))
+    assert_same(layers.row_audit(spark, sf001), sf001, expected_sql("row_audit"))
 
 
 def test_label_feature_coverage(spark, sf01):
-    assert_same(reports.label_feature_coverage(spark, sf01), sf01, reference_sql("label_feature_coverage"))
+    assert_same(reports.label_feature_coverage(spark, sf01), sf01, expected_sql("label_feature_coverage"))
 
 
 def test_silver_drop_rate_by_month(spark, sf001):
-    assert_same(layers.silver_drop_rate_by_month(spark, sf001), sf001, reference_sql("silver_drop_rate_by_month"))
+    assert_same(layers.silver_drop_rate_by_month(spark, sf001), sf001, expected_sql("silver_drop_rate_by_month"))
