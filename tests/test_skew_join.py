@@ -32,3 +32,28 @@ def test_hot_keys_are_bounded(spark):
     rows = hot.collect()
     assert len(rows) == 7
     assert all(r["__buckets"] == 5 for r in rows)
+
+
+def test_salted_gold_store_matches_sql(spark, sf01):
+    from ledgerlake.plans import expected_sql, layers
+    from ledgerlake.plans import store_jobs as sj
+    from tests.oracle import assert_same
+
+    raw = layers.raw_sources(spark, sf01, layers.FEATURE_RAW)
+    store = layers.new_store(spark, "salted")
+    # A low threshold makes the anonymous customer bucket hot in every month.
+    sj.backfill_features(spark, raw, store, hot_rows=20, rows_per_bucket=7)
+    salted = hot_keys(sj.read_silver(spark, store, "clickstream"), ["Customer_ID", "snapshot_date"], 20, 7)
+    assert {r["Customer_ID"] for r in salted.collect()} >= {"CUS_0x0"}
+    assert_same(sj.read_gold(spark, store), sf01, expected_sql("gold_feature_store"))
+
+
+def test_spread_keeps_every_row(spark):
+    from ledgerlake.sources.raw import spread
+
+    # Made-up rows: one partition holding many exact repeats.
+    df = spark.createDataFrame([("a", 1)] * 50 + [("b", 2)] * 3, "k string, v int").coalesce(1)
+    out = spread(df, 4)
+    assert out.rdd.getNumPartitions() == 4
+    assert _rows(out) == _rows(df)
+    assert spread(out, 4) is out
