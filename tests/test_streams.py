@@ -75,3 +75,24 @@ def test_bronze_audit_stream_counts_every_row_once(spark, sf001):
     expected = b.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"),
                                               F.max("received_at").alias("last_received_at"))
     assert _rows(got.select("snapshot_date", "rows", "last_received_at")) == _rows(expected)
+
+
+def test_attributes_stream_keeps_personal_data_out_of_output_and_checkpoint(spark, sf001):
+    import re
+
+    raw = read_raw(spark, sf001, "features_attributes", parallel=False)
+    run = new_run_folder(spark, "stream-test")
+    landing, out, cp = (os.path.join(run, x) for x in ("landing", "out", "_cp"))
+    for _ in _land_in_order(raw, landing, 2):
+        ls.attributes_silver_stream(spark, os.path.join(landing, "*"), raw.schema, out, cp).awaitTermination()
+    got = ls.read_stream_table(spark, out, sv.ATTRIBUTES_SCHEMA)
+    assert _rows(got) == _rows(sv.silver_attributes(select_snapshots(raw, DEFAULT_WINDOW)))
+    names = {r["Name"] for r in raw.select("Name").where("Name is not null").limit(50).collect()}
+    ssn = re.compile(rb"[0-9]{3}-[0-9]{2}-[0-9]{4}")
+    for folder in (out, cp):
+        for root, _, files in os.walk(folder):
+            for f in files:
+                with open(os.path.join(root, f), "rb") as fh:
+                    blob = fh.read()
+                assert not ssn.search(blob), os.path.join(root, f)
+                assert not any(n.encode() in blob for n in names if len(n) > 6), os.path.join(root, f)
