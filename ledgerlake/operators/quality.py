@@ -195,3 +195,15 @@ def label_coverage(labels: DataFrame, gold: DataFrame, keys: list[str] = KEYS) -
     return total.join(matched, "snapshot_date", "left").select(
         "snapshot_date", "labels", F.coalesce("with_features", F.lit(0)).cast("long").alias("with_features"),
         (F.coalesce("with_features", F.lit(0)) / F.col("labels")).alias("coverage"))
+
+
+def quarantine_summary(financials: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Quarantined rows per table, month and reason (a broken rule or an age reason).
+
+    A financial row breaking several rules counts under each of them.
+    """
+    fin = financials.select("snapshot_date", F.explode("failed_rules").alias("reason")).select(
+        F.lit("features_financials").alias("table"), "snapshot_date", "reason")
+    attr = attributes.select(F.lit("features_attributes").alias("table"), "snapshot_date", "reason")
+    return fin.unionByName(attr).groupBy("table", "snapshot_date", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))

@@ -179,3 +179,14 @@ def silver_drop_rate_by_month(spark: SparkSession, raw_dir: str, window: Window
     sj.backfill_features(spark, raw, store, window)
     sj.backfill_labels(spark, raw, store, window)
     return sj.drop_rates(sj.store_audit(spark, store))
+
+
+def quarantine_summary_by_month(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Backfill with quarantines kept, then count quarantined rows per table, month and reason."""
+    from ledgerlake.operators.quality import quarantine_summary
+
+    raw = raw_sources(spark, raw_dir, FEATURE_RAW)
+    store = sj.Store(new_run_folder(spark, "datamart"), quarantine=True)
+    sj.backfill_features(spark, raw, store, window)
+    return quarantine_summary(sj.read_quarantine(spark, store, "financials"),
+                              sj.read_quarantine(spark, store, "attributes"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.config import DEFAULT_WINDOW, FEATURE_SOURCES, LABEL_DPD, LABEL_MOB, LOAN_SOURCE, Window
+from ledgerlake.operators import quality as q
 from ledgerlake.operators.bronze import bronze_schema, select_snapshots
 from ledgerlake.operators.gold import GOLD_SCHEMA, LABEL_SCHEMA, gold_feature_store, label_store
 from ledgerlake.operators.silver import (
@@ -60,6 +61,8 @@ SILVER = {
     "loan_daily": (silver_loan_daily, LOANS_SCHEMA),
 }
 GOLD = {"feature_store": GOLD_SCHEMA, "label_store": LABEL_SCHEMA}
+# Rows a silver job drops, kept for inspection when a store asks for it.
+QUARANTINE = {"financials": q.financials_quarantine, "attributes": q.attributes_quarantine}
 
 # Raw timestamps keep microseconds when bronze is stored as CSV.
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -67,10 +70,17 @@ CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass
 class Store:
-    """Location and bronze format of a layered store."""
+    """Location and options of a layered store.
+
+    ``bronze_format`` is ``"parquet"`` or ``"csv"``. With ``quarantine`` the
+    silver jobs also write the rows they drop (financial rows breaking a
+    validity rule, attribute rows with an implausible age) to
+    ``<store>/quarantine/<table>``, as delivered and without personal data.
+    """
 
     root: str
     bronze_format: str = "parquet"
+    quarantine: bool = False
 
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
@@ -114,11 +124,15 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
     if not months:
         return
     transform, _ = SILVER[table]
-    silver = transform(read_bronze(spark, store, table, raw_schema, months))
+    bronze = read_bronze(spark, store, table, raw_schema, months)
     # Bronze is read month folder by month folder, so tasks are already grouped
     # by month and no second shuffle is needed before the write.
-    counts = write_snapshots(silver, store.path("silver", table), months, rebalance=False)
+    counts = write_snapshots(transform(bronze), store.path("silver", table), months, rebalance=False)
     report.counts[(table, "silver")] = counts
+    if store.quarantine and table in QUARANTINE:
+        rejected = QUARANTINE[table](bronze)
+        report.counts[(table, "quarantine")] = write_snapshots(
+            rejected, store.path("quarantine", table), months, rebalance=False)
 
 
 def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None) -> DataFrame:
@@ -222,11 +236,12 @@ def _run_layer(spark: SparkSession, store: Store, report: RunReport, layer: str,
                 err = f.exception()
                 if err is not None:
                     errors.append(err)
-    done = [(table, counts) for (table, lay), counts in report.counts.items() if lay == layer]
+    layers = (layer, "quarantine") if layer == "silver" else (layer,)
+    done = [(table, lay, counts) for (table, lay), counts in report.counts.items() if lay in layers]
     if layer == "bronze":
-        # Raw rows read are kept with the bronze records (no month).
-        done += [(table, {None: n}) for table, n in report.raw_rows.items()]
-    append_manifest(spark, store.root, layer, done, report.run_id)
+        # Raw rows read are kept with the bronze records (layer raw, no month).
+        done += [(table, "raw", {None: n}) for table, n in report.raw_rows.items()]
+    append_manifest(spark, store.root, done, report.run_id)
     if errors:
         raise errors[0]
 
@@ -302,10 +317,8 @@ def refresh_late(spark: SparkSession, raw: dict[str, DataFrame], store: Store, w
     gold for every month any of its tables gained. All rows now present are
     used, so the store ends as a fresh backfill would.
     """
-    from ledgerlake.operators.quality import late_months
-
     tables = FEATURE_TABLES if gold == "feature_store" else LOAN_TABLES
-    late = late_months({RAW_OF[t]: raw[RAW_OF[t]] for t in tables}, window, received_after)
+    late = q.late_months({RAW_OF[t]: raw[RAW_OF[t]] for t in tables}, window, received_after)
     rows = late.select("source", "snapshot_date").collect()
     per_table: dict[str, set[dt.date]] = {t: set() for t in tables}
     table_of = {RAW_OF[t]: t for t in tables}
@@ -354,5 +367,13 @@ def drop_rates(audit: DataFrame) -> DataFrame:
         .alias("drop_rate"))
 
 
+def read_quarantine(spark: SparkSession, store: Store, table: str) -> DataFrame:
+    """Every month of a quarantine table, the month column back before ``received_at``."""
+    df = spark.read.parquet(store.path("quarantine", table))
+    cols = [c for c in df.columns if c != "snapshot_date"]
+    at = cols.index("received_at")
+    return df.select(*cols[:at], "snapshot_date", *cols[at:])
+
+
 def read_bronze_table(spark: SparkSession, store: Store, table: str, raw_schema: T.StructType) -> DataFrame:
     return _read(spark, store.path("bronze", table), bronze_schema(raw_schema), store.bronze_format)

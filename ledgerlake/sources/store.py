@@ -167,16 +167,16 @@ def read_snapshot(spark: SparkSession, root: str, month: dt.date | str, schema:
     return df.select(*[f.name for f in schema.fields])
 
 
-def append_manifest(spark: SparkSession, store: str, layer: str,
-                    done: list[tuple[str, dict[dt.date | None, int]]], run_id: str) -> None:
-    """Record the (table, month) pairs a layer completed, with their row counts.
+def append_manifest(spark: SparkSession, store: str,
+                    done: list[tuple[str, str, dict[dt.date | None, int]]], run_id: str) -> None:
+    """Record the (table, layer, month) triples a job completed, with row counts.
 
-    A ``None`` month records rows read from a raw source (layer ``raw``).
+    A ``None`` month records a count without a month (rows read from a source).
     """
     now = dt.datetime.now(dt.timezone.utc)
     rows = [
-        (table, "raw" if m is None else layer, m, int(n), run_id, now)
-        for table, counts in done
+        (table, layer, m, int(n), run_id, now)
+        for table, layer, counts in done
         for m, n in sorted(counts.items(), key=lambda kv: (kv[0] is not None, kv[0] or dt.date.min))
     ]
     if not rows:

@@ -53,3 +53,25 @@ def test_label_feature_coverage(spark, sf01):
 
 def test_silver_drop_rate_by_month(spark, sf001):
     assert_same(layers.silver_drop_rate_by_month(spark, sf001), sf001, expected_sql("silver_drop_rate_by_month"))
+
+
+def test_quarantine_summary_by_month(spark, sf01):
+    assert_same(layers.quarantine_summary_by_month(spark, sf01), sf01, expected_sql("quarantine_summary_by_month"))
+
+
+def test_backfill_quarantines_match_quarantine_reports(spark, sf001):
+    from collections import Counter
+
+    from ledgerlake.plans import store_jobs as sj
+
+    raw = layers.raw_sources(spark, sf001, layers.FEATURE_RAW)
+    store = sj.Store(layers.new_run_folder(spark, "q"), quarantine=True)
+    sj.backfill_features(spark, raw, store)
+
+    def rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert rows(sj.read_quarantine(spark, store, "financials")) == rows(reports.financials_quarantine(spark, sf001))
+    assert rows(sj.read_quarantine(spark, store, "attributes")) == rows(reports.attributes_quarantine(spark, sf001))
+    audit = {(r["table"], r["layer"]) for r in sj.store_audit(spark, store).collect()}
+    assert ("features_financials", "quarantine") in audit
