@@ -132,6 +132,35 @@ def coverage_by_month(gold: DataFrame, window: Window) -> DataFrame:
                            for c in ("gold_rows", "with_financials", "with_attributes")])
 
 
+def coverage_from_keys(clickstream: DataFrame, financials: DataFrame, attributes: DataFrame,
+                       window: Window, keys: list[str] = KEYS) -> DataFrame:
+    """The gold coverage report computed from per-key row counts, without the wide join.
+
+    For a customer-month key with ``c`` clickstream, ``f`` financial and ``a``
+    attribute rows, the gold store holds ``c * max(1, f) * max(1, a)`` rows,
+    ``c * f * max(1, a)`` of them with financials and ``c * max(1, f) * a``
+    with attributes. Each table is first reduced to one count per key
+    (combined map-side), so only keys are shuffled and joined.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    c = counted(clickstream, "__c")
+    f = counted(financials.where(F.col(keys[0]).isNotNull()), "__f")
+    a = counted(attributes.where(F.col(keys[0]).isNotNull()), "__a")
+    joined = c.join(f, keys, "left").join(a, keys, "left").select(
+        "snapshot_date", "__c", F.coalesce("__f", F.lit(0)).alias("__f"), F.coalesce("__a", F.lit(0)).alias("__a"))
+    one_f = F.greatest(F.col("__f"), F.lit(1))
+    one_a = F.greatest(F.col("__a"), F.lit(1))
+    agg = joined.groupBy("snapshot_date").agg(
+        F.sum(F.col("__c") * one_f * one_a).alias("gold_rows"),
+        F.sum(F.col("__c") * F.col("__f") * one_a).alias("with_financials"),
+        F.sum(F.col("__c") * one_f * F.col("__a")).alias("with_attributes"))
+    return month_spine(clickstream.sparkSession, window).join(agg, "snapshot_date", "left").select(
+        "snapshot_date", *[F.coalesce(x, F.lit(0)).cast("long").alias(x)
+                           for x in ("gold_rows", "with_financials", "with_attributes")])
+
+
 def feature_profile_by_month(clickstream: DataFrame) -> DataFrame:
     """Per month and feature: count, mean, sample deviation, minimum and maximum."""
     feats = [c for c in FEATURE_COLUMNS if c in clickstream.columns]

@@ -100,8 +100,13 @@ def personal_data_leak_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def gold_coverage_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Gold rows per month, and how many found financials and attributes."""
-    return q.coverage_by_month(_gold(spark, raw_dir), DEFAULT_WINDOW)
+    """Gold rows per month, and how many found financials and attributes.
+
+    Counted from per-key row counts of the three silver tables, which gives
+    the same numbers as counting the gold store without building it.
+    """
+    return q.coverage_from_keys(_silver(spark, raw_dir, "clickstream"), _silver(spark, raw_dir, "financials"),
+                                _silver(spark, raw_dir, "attributes"), DEFAULT_WINDOW)
 
 
 def monthly_feature_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -75,3 +75,15 @@ def test_backfill_quarantines_match_quarantine_reports(spark, sf001):
     assert rows(sj.read_quarantine(spark, store, "attributes")) == rows(reports.attributes_quarantine(spark, sf001))
     audit = {(r["table"], r["layer"]) for r in sj.store_audit(spark, store).collect()}
     assert ("features_financials", "quarantine") in audit
+
+
+def test_coverage_from_keys_equals_counting_the_gold_store(spark, sf001):
+    from collections import Counter
+
+    from ledgerlake.config import DEFAULT_WINDOW
+    from ledgerlake.operators import quality as q
+
+    gold = reports._gold(spark, sf001)
+    by_gold = Counter(tuple(r) for r in q.coverage_by_month(gold, DEFAULT_WINDOW).collect())
+    by_keys = Counter(tuple(r) for r in reports.gold_coverage_by_month(spark, sf001).collect())
+    assert by_gold == by_keys
