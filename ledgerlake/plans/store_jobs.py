@@ -375,5 +375,26 @@ def read_quarantine(spark: SparkSession, store: Store, table: str) -> DataFrame:
     return df.select(*cols[:at], "snapshot_date", *cols[at:])
 
 
+def register_views(spark: SparkSession, store: Store) -> list[str]:
+    """Register the store's silver and gold tables as temporary views for ``spark.sql``.
+
+    Views are named ``<layer>_<table>`` (``silver_financials``,
+    ``gold_feature_store``); tables never written are skipped. Returns the
+    registered names.
+    """
+    names = []
+    written = {(r["table"], r["layer"]) for r in
+               read_manifest(spark, store.root).select("table", "layer").distinct().collect()}
+    for table, (_, schema) in SILVER.items():
+        if (table, "silver") in written:
+            read_store(spark, store.path("silver", table), schema).createOrReplaceTempView(f"silver_{table}")
+            names.append(f"silver_{table}")
+    for name, schema in GOLD.items():
+        if (name, "gold") in written:
+            read_store(spark, store.path("gold", name), schema).createOrReplaceTempView(f"gold_{name}")
+            names.append(f"gold_{name}")
+    return names
+
+
 def read_bronze_table(spark: SparkSession, store: Store, table: str, raw_schema: T.StructType) -> DataFrame:
     return _read(spark, store.path("bronze", table), bronze_schema(raw_schema), store.bronze_format)

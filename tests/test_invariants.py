@@ -87,3 +87,13 @@ def test_failed_table_leaves_the_others_recorded(spark, sf001):
     full = sj.Store(new_run_folder(spark, "full"))
     sj.backfill_features(spark, raw, full, WINDOW)
     assert _rows(sj.read_gold(spark, store)) == _rows(sj.read_gold(spark, full))
+
+
+def test_register_views_exposes_written_tables(spark, sf001):
+    raw = layers.raw_sources(spark, sf001, FEATURES)
+    store = sj.Store(new_run_folder(spark, "views"))
+    sj.backfill_features(spark, raw, store, WINDOW)
+    names = sj.register_views(spark, store)
+    assert set(names) == {"silver_attributes", "silver_financials", "silver_clickstream", "gold_feature_store"}
+    n = spark.sql("SELECT count(*) AS n FROM gold_feature_store").first()["n"]
+    assert n == sj.read_gold(spark, store).count()
