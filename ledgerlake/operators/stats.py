@@ -16,7 +16,6 @@ from pyspark.sql.window import Window as W
 from ledgerlake.sources.store import shared_root
 
 
-
 def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = None,
                    name: str = "column", value_name: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Long format: one row per input row and listed column.
