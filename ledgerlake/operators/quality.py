@@ -204,21 +204,16 @@ def coverage_from_keys(clickstream: DataFrame, financials: DataFrame, attributes
 def feature_profile_by_month(clickstream: DataFrame) -> DataFrame:
     """Per month and feature: count, mean, sample deviation, minimum and maximum.
 
-    One wide aggregation reads each row once (five statistics per feature);
-    only its small result, one row per month, is turned into one row per
-    feature.
+    Features are unpivoted to (month, feature, value) and aggregated with
+    five statistics per group; partial aggregation combines them map-side.
+    (A single wide aggregation of all features measured slower: its 160
+    buffer fields do not get generated code.)
     """
     feats = [c for c in FEATURE_COLUMNS if c in clickstream.columns]
-    aggs = []
-    for i, c in enumerate(feats):
-        v = F.col(c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    wide = clickstream.groupBy("snapshot_date").agg(*aggs)
-    per = [F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-           for i, c in enumerate(feats)]
-    return wide.select("snapshot_date", F.explode(F.array(*per)).alias("kv")).select("snapshot_date", "kv.*")
+    long = unpivot_values(clickstream, feats, name="feature", keep=["snapshot_date"])
+    return long.groupBy("snapshot_date", "feature").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
 
 
 def late_months(raw: dict[str, DataFrame], window: Window, received_after: dt.datetime) -> DataFrame:
