@@ -97,3 +97,29 @@ def test_register_views_exposes_written_tables(spark, sf001):
     assert set(names) == {"silver_attributes", "silver_financials", "silver_clickstream", "gold_feature_store"}
     n = spark.sql("SELECT count(*) AS n FROM gold_feature_store").first()["n"]
     assert n == sj.read_gold(spark, store).count()
+
+
+def test_late_refresh_reruns_exactly_the_late_months(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.config import DEFAULT_WINDOW
+    from ledgerlake.operators.quality import late_months
+
+    cutoff = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
+    raw = layers.raw_sources(spark, sf001, FEATURES)
+    early = {t: df.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp")) for t, df in raw.items()}
+    store = sj.Store(new_run_folder(spark, "late"))
+    sj.backfill_features(spark, early, store, DEFAULT_WINDOW)
+    report = sj.refresh_late(spark, raw, store, DEFAULT_WINDOW, cutoff)
+    late = {}
+    for r in late_months(raw, DEFAULT_WINDOW, cutoff).collect():
+        late.setdefault(r["source"], set()).add(r["snapshot_date"])
+    for short, table in [("attributes", "features_attributes"), ("financials", "features_financials"),
+                         ("clickstream", "feature_clickstream")]:
+        assert set(report.counts.get((short, "bronze"), {})) == late.get(table, set())
+    assert set(report.counts[("feature_store", "gold")]) == set().union(*late.values())
+    full = sj.Store(new_run_folder(spark, "full"))
+    sj.backfill_features(spark, raw, full, DEFAULT_WINDOW)
+    assert _rows(sj.read_gold(spark, store)) == _rows(sj.read_gold(spark, full))
