@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -56,8 +57,6 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    import tempfile
-
     root = tempfile.mkdtemp(prefix="ledgerlake-")
     spark.sparkContext.setCheckpointDir(root)
     return root
