@@ -71,7 +71,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> sj
         for r in sj.store_audit(spark, store).orderBy("table", "layer", "snapshot_date").collect():
             print(r["table"], r["layer"], r["snapshot_date"], r["rows"])
         return None
-    raw = read_raw_tables(spark, args.raw, fmt=args.raw_format)
+    # The bronze write regroups rows by month, so scans are not spread first.
+    raw = read_raw_tables(spark, args.raw, fmt=args.raw_format, parallel=False)
     gold = "label_store" if args.labels else "feature_store"
     kw = {"mob": args.mob, "dpd": args.dpd} if args.labels else {}
     if args.command == "backfill":
