@@ -6,6 +6,22 @@ gold label store, and profiled for data quality. Every step is a DataFrame
 job; all months of a range run in one job per table and layer.
 """
 
-from ledgerlake.config import Window, DEFAULT_WINDOW
+from ledgerlake.config import DEFAULT_WINDOW, Window, cluster_conf
+from ledgerlake.plans.store_jobs import (
+    Store,
+    backfill_features,
+    backfill_labels,
+    read_gold,
+    read_gold_month,
+    refresh_late,
+    register_views,
+    rerun_month,
+    resume,
+    store_audit,
+)
+from ledgerlake.sources.raw import read_raw_tables
 
-__all__ = ["Window", "DEFAULT_WINDOW"]
+__all__ = [
+    "DEFAULT_WINDOW", "Window", "cluster_conf", "Store", "backfill_features", "backfill_labels", "read_gold",
+    "read_gold_month", "refresh_late", "register_views", "rerun_month", "resume", "store_audit", "read_raw_tables",
+]
