@@ -10,7 +10,7 @@ still be similar enough are compared on their full sets.
 Large groups of copies don't multiply. Equal sets are one node. In each bucket of
 a band, every node is first compared with one hub only. After that, only nodes of
 different components can add a link that matters, and these are compared in
-blocks of bounded size.
+blocks of bounded size, which return only the links that join components.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.frames import hash_share, saved
+from ledgerlake.llm.frames import saved
 
 REGISTERS = 128
 BASE = 1.001  #: ratio of neighbouring steps of a register's scale
@@ -88,8 +88,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(least) / math.log(BASE)), 0, TOP).astype("<u2")
 
 
-def may_reach(similarity: float, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
-    """Which of ``others`` could be as similar to ``one`` as ``similarity``.
+def may_reach(similarity: float, one: np.ndarray, others: np.ndarray, size, sizes: np.ndarray) -> np.ndarray:
+    """Which of ``others`` could be as similar to ``one`` (one sketch, or one for each) as ``similarity``.
 
     The joint likelihood of two sketches, given both sets' sizes, has one peak
     over the similarity. A pair stays if that peak lies above a limit 4.5
@@ -130,64 +130,119 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_print binary, registers binary")
 
 
-def _full_sets(docs: DataFrame, size: int) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the documents named in ``nodes``, worked out from their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(size)
         for batch in batches:
-            found = [shingles.of(text) for text in batch.column("text").to_pylist()]
-            yield pa.record_batch({"node": batch.column("doc_id"),
-                                   "registers": pa.array([registers(s).tobytes() for s in found], pa.binary()),
-                                   "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
-    return docs.mapInArrow(run, "node long, registers binary, shingles binary")
+            found = [shingles.of(text).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array(found, pa.binary())})
+    texts = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+    return saved(texts.mapInArrow(run, "node long, shingles binary"), "sets")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose full sets share at least ``percent`` of their union."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("registers").alias(f"registers_{name}"),
-                           F.col("shingles").alias(f"shingles_{name}"))
+def _both_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` whose registers and sizes leave it open that they are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()), "<u2")
+                          .reshape(-1, REGISTERS) for s in "ab")
+            sizes = [batch.column(f"n_shingles_{s}").to_numpy() for s in "ab"]
+            keep = pa.array(may_reach(percent / 100, one, other, *sizes), pa.bool_())
+            yield pa.record_batch({c: batch.column(c).filter(keep) for c in ("a", "b")})
+    return _both_sides(pairs, nodes, ["n_shingles", "registers"]).mapInArrow(run, "a long, b long")
+
 
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` whose full sets share at least ``percent`` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for first, second, one, other in zip(*(batch.column(c).to_pylist() for c in (
-                    "registers_a", "registers_b", "shingles_a", "shingles_b"))):
+            for one, other in zip(*(batch.column(f"shingles_{s}").to_pylist() for s in "ab")):
                 one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                first, second = np.frombuffer(first, "<u2"), np.frombuffer(second, "<u2")
-                shared = 0
-                if may_reach(percent / 100, first, second[None], len(one), np.array([len(other)]))[0]:
-                    shared = len(np.intersect1d(one, other, assume_unique=True))
+                shared = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared))
             yield pa.record_batch({c: batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")})
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    pairs = saved(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    return saved(_both_sides(pairs, _full_sets(docs, ends, size), ["shingles"]).mapInArrow(run, "a long, b long"), "links")
 
 
-def _across(members: DataFrame, percent: int, partners: int | None) -> DataFrame:
-    """Candidate pairs between different components of a bucket.
+def _rivals(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row of a block, the rows of other components that could be similar enough.
 
-    ``members`` has a bucket, two block numbers, and each document's component,
-    set size and registers. With ``partners``, each document names only its
-    likeliest ones, which joins most components at little cost.
+    Each comes with its number of equal registers. A pair that shares several
+    buckets is met in the first of these alone.
     """
+    nodes, parts, names, sizes = (table.column(c).to_numpy() for c in ("node", "part", "component", "n_shingles"))
+    sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(len(nodes), REGISTERS)
+    one_block = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+    band, width = table.column("band")[0].as_py(), band_rows(percent / 100)
+    for i in range(len(nodes)):
+        rest = np.flatnonzero((names != names[i]) & (nodes > nodes[i] if one_block else parts > parts[i]))
+        rest = rest[may_reach(percent / 100, sketches[i], sketches[rest], sizes[i], sizes[rest])]
+        if len(rest):
+            equal = sketches[rest] == sketches[i]
+            first = ~equal[:, :band * width].reshape(len(rest), band, width).all(2).any(1)
+            yield i, rest[first], equal[first].sum(1)
+
+
+def _likeliest(members: DataFrame, percent: int) -> DataFrame:
+    """For each document of a bucket, the two likeliest ones of other components."""
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        found: set[tuple[int, int]] = set()
-        if len(nodes):
-            parts, names, sizes = (table.column(c).to_numpy() for c in ("part", "component", "n_shingles"))
-            sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(len(nodes), -1)
-            one_block = table.column("low")[0].as_py() == table.column("high")[0].as_py()
-            for i in range(len(nodes)):
-                rest = np.flatnonzero((names != names[i]) & (nodes > nodes[i] if one_block else parts > parts[i]))
-                rest = rest[may_reach(percent / 100, sketches[i], sketches[rest], sizes[i], sizes[rest])]
-                if partners and len(rest) > partners:
-                    equal = (sketches[rest] == sketches[i]).sum(1)
-                    rest = rest[np.argsort(-equal, kind="stable")[:partners]]
-                found.update((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in rest)
+        found = {tuple(sorted((int(nodes[i]), int(nodes[j])))) for i, rest, equal in _rivals(table, percent)
+                 for j in rest[np.argsort(-equal, kind="stable")[:2]]}
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return members.groupBy("bucket", "low", "high").applyInArrow(run, "a long, b long").distinct()
 
 
+def _remaining(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Every link between different components that a block still holds, as ``a, b``.
+
+    Documents with an open pair get their full sets, and each block compares these in
+    place. Only links that join components leave it, so there are fewer than documents.
+    """
+    def involved(table: pa.Table) -> pa.Table:
+        some = sorted({n for i, rest, _ in _rivals(table, percent) if len(rest) for n in (i, *rest.tolist())})
+        return table.take(pa.array(some, pa.int64()))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        numbers = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
+        sizes, nodes = np.array([len(s) for s in sets]), table.column("node").to_numpy()
+        names = table.column("component").to_numpy().copy()
+        held, links = np.zeros(len(known), bool), []
+        for i, rest, _ in _rivals(table, percent):
+            rest = rest[names[rest] != names[i]]
+            if not len(rest):
+                continue
+            held[numbers[i]] = True
+            starts = np.cumsum([0, *sizes[rest][:-1]])
+            shared = np.add.reduceat(held[np.concatenate([numbers[j] for j in rest])].astype(np.int64), starts)
+            held[numbers[i]] = False
+            for j in rest[100 * shared >= percent * (sizes[i] + sizes[rest] - shared)]:
+                if names[i] != names[j]:
+                    links.append((int(nodes[i]), int(nodes[j])))
+                    names[names == names[j]] = names[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    block = ["bucket", "low", "high"]
+    schema = members.schema
+    still = saved(members.groupBy(*block).applyInArrow(involved, schema), "open")
+    return saved(still.join(_full_sets(docs, still, size), "node").groupBy(*block)
+                 .applyInArrow(compare, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of ``words``-word shingles share ``percent`` of their union.
 
@@ -202,44 +257,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     sketches = saved(_sketches(docs, words), "sketches")
-    nodes = saved(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_print").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies")), "nodes")
+    first = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_print").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    one_each = sketches.select(F.col("doc_id").alias("node"), "set_print", "n_shingles", "registers")
+    nodes = saved(first.join(one_each, ["node", "set_print"]).dropDuplicates(["node", "set_print"]), "nodes")
 
     rows = band_rows(percent / 100)
-    width = 2 * rows
-    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width))
+    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + 2 * k * rows, 2 * rows))
                       for k in range(REGISTERS // rows)))
-    one_each = sketches.select(F.col("doc_id").alias("node"), "set_print", "n_shingles", "registers")
-    banded = (nodes.join(one_each, ["node", "set_print"])
-              .select("node", "copies", "n_shingles", F.explode(bands).alias("bucket")))
+    banded = nodes.select("node", "copies", F.posexplode(bands).alias("band", "bucket"))
     hubs = banded.groupBy("bucket").agg(
         F.max(F.struct("copies", (-F.col("node")).alias("node"))).alias("hub"), F.count("*").alias("size"))
     hubs = hubs.where("size > 1").select("bucket", (-F.col("hub.node")).alias("hub"), "size")
-    buckets = saved(banded.join(hubs, "bucket").select("bucket", "node", "n_shingles", "hub", "size"), "buckets")
-
-    wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
-    sets = saved(_full_sets(docs.join(wanted, "doc_id"), words), "sets")
+    buckets = saved(banded.join(hubs, "bucket").select("band", "bucket", "node", "hub", "size"), "buckets")
     pairs = buckets.where("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = saved(_confirmed(pairs, sets, percent), "links")
+    links = _confirmed(_likely(pairs, nodes, percent), docs, words, percent)
     names = components(links)
 
-    for partners in (2, None):
+    for thorough in (False, True):
         named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
         blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-        part = F.pmod(F.xxhash64("node"), blocks).cast("int")
         members = (named.join(mixed.where("least < most").select("bucket"), "bucket")
-                   .withColumn("part", part)
+                   .withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                   .select("bucket", "node", "component", "n_shingles", "part",
+                   .select("band", "bucket", "node", "component", "part",
                            F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-        members = members.join(sets.select("node", "registers"), "node")
-        more = saved(_confirmed(saved(_across(members, percent, partners), "pairs"), sets, percent), "links")
-        if more.isEmpty():
-            continue
-        links = links.unionAll(more)
-        names = components(links)
+        members = members.join(nodes.select("node", "n_shingles", "registers"), "node")
+        more = (_remaining(members, docs, words, percent) if thorough
+                else _confirmed(_likeliest(members, percent), docs, words, percent))
+        if not more.isEmpty():
+            links = links.unionAll(more)
+            names = components(links)
 
     named = nodes.join(names, "node", "left").select("set_print", F.coalesce("component", "node").alias("component"))
     return (sketches.join(named, "set_print", "left")
