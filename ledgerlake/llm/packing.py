@@ -13,16 +13,16 @@ from __future__ import annotations
 import math
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ledgerlake.llm.chunk_cache import ChunkCache
+from ledgerlake.llm.byte_pairs import SPLIT, byte_pairs, read_ranks
 
 SLICE_BYTES = 4_000_000  #: text of all sources together that one packing task gets
 SMALLEST_PIECE = 512  #: a source saves up for this many tokens before it is served
@@ -32,11 +32,17 @@ PIECES = ("doc_id long, source string, start long, length long, doc_tokens long,
 
 
 @lru_cache(maxsize=2)
-def chunk_tokenizer(path: str) -> ChunkCache:
-    """A byte-level BPE tokenizer file, for whole texts; names of special tokens are plain text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return ChunkCache(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+def tokenizer(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of whole texts by a file of byte-level BPE ranks; names of special tokens are plain text."""
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text)
+        except ValueError:  # its pattern gives up on very long runs of white space
+            return byte_pairs(path).encode(text)
+
+    return ids
 
 
 def round_robin(queues: dict[str, deque], shares: dict[str, float], debts: dict[str, float],
@@ -105,11 +111,11 @@ def _sliced(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
     return docs.join(placed, ["source", "row"])
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048,
+def pack(docs: DataFrame, ranks: str | None = None, length: int = 2048,
          shares: dict[str, float] | None = None) -> DataFrame:
     """Pieces of documents, placed in sequences of ``length`` tokens.
 
-    Reads ``doc_id, text, source``. Each document is its tokens and an end token;
+    Reads ``doc_id, text, source``; ``ranks`` is a tokenizer's rank file. Each document is its tokens and an end token;
     a null text is empty and has the end token alone, and a null source is a source
     of its own. Each token lies in one piece; ``token_bytes`` holds a piece's ids
     as little-endian 32-bit integers. Only the last sequence of a slice can be
@@ -118,16 +124,16 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048,
     the mixture of the whole input. A source that runs out leaves its part to the
     rest. Repeated rows are packed as often as they occur.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("source", F.lit("")).alias("source"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = chunk_tokenizer(path)
+        encode = tokenizer(path)
         for batch in batches:
             coded, wide = [], []
             for text in batch.column("text").to_pylist():
-                ids = np.append(encode.ids(text), np.uint32(END))
+                ids = np.append(encode(text), np.uint32(END))
                 wide.append(bool(ids.max() >= 2**16))
                 coded.append(ids.astype("<u4" if wide[-1] else "<u2").tobytes())
             yield pa.record_batch({**{c: batch.column(c) for c in ("slice", "source", "doc_id", "ahead")},
