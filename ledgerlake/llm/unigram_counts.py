@@ -38,7 +38,7 @@ class WordTrie:
 
     UNKNOWN = -30.0
 
-    def __init__(self, scores: dict[bytes, float], limit: int = 400_000):
+    def __init__(self, scores: dict[bytes, float], limit: int = 600_000):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.limit = limit
@@ -52,15 +52,16 @@ class WordTrie:
 
     def _forward(self, prefix: bytes, states: list[tuple[float, int]]) -> tuple[float, int]:
         """Best (score, -tokens) of a prefix, given those of all shorter prefixes."""
-        size = len(prefix)
+        size, pieces = len(prefix), self.scores.get
         score, tokens = states[-1]
-        best = (score + self.UNKNOWN, tokens - 1)
+        score, tokens = score + self.UNKNOWN, tokens - 1
         for start in range(max(0, size - self.longest), size):
-            piece = self.scores.get(prefix[start:])
+            piece = pieces(prefix[start:])
             if piece is not None:
-                score, tokens = states[start]
-                best = max(best, (score + piece, tokens - 1))
-        return best
+                before, count = states[start]
+                if before + piece > score or before + piece == score and count > tokens + 1:
+                    score, tokens = before + piece, count - 1
+        return score, tokens
 
     def count(self, word: str) -> int:
         known = self.counts.get(word)
