@@ -24,14 +24,14 @@ from ledgerlake.llm.frames import labelled_texts
 MAX_LABELLED = 2_000  #: most labelled documents that a model is fitted on
 BUCKETS = 2**14
 WIDTH = 8
-NGRAMS = (2, 3, 4)
+NGRAM = 3
 AGAIN = "<again>"  #: stands for a word that repeats the one before it
 
 
 def features(word: str) -> list[int]:
     """Vector numbers of a word and of its character n-grams."""
     marked = f"<{word}>"
-    grams = [marked, *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))]
+    grams = [marked, *(marked[i:i + NGRAM] for i in range(len(marked) - NGRAM + 1))]
     return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
 
 
@@ -53,11 +53,12 @@ class WordWeights(dict):
     def __init__(self, model: QualityModel, limit: int = 300_000):
         super().__init__()
         self.model = model
+        self.weights = model.weights.tolist()
         self.limit = limit
 
     def __missing__(self, word: str) -> complex:
         found = features(word)
-        value = complex(float(self.model.weights[found].sum()), len(found))
+        value = complex(sum(map(self.weights.__getitem__, found)), len(found))
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -130,8 +131,9 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     A null, empty or blank text gets the score of a text without any evidence.
     """
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordWeights(model)
-        return pa.array([known.probability(t or "") for t in texts.to_pylist()], pa.float64())
+        for texts in batches:
+            yield pa.array([known.probability(t or "") for t in texts.to_pylist()], pa.float64())
 
     return score(text)
