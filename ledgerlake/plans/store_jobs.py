@@ -131,8 +131,7 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
     report.counts[(table, "silver")] = counts
     if store.quarantine and table in QUARANTINE:
         rejected = QUARANTINE[table](bronze)
-        report.counts[(table, "quarantine")] = write_snapshots(
-            rejected, store.path("quarantine", table), months, rebalance=False)
+        report.counts[(table, "quarantine")] = write_snapshots(rejected, store.path("quarantine", table), months)
 
 
 def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None) -> DataFrame:
@@ -151,8 +150,7 @@ def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date]
         read_silver(spark, store, "attributes", months),
         **skew,
     )
-    # The join's tasks are already large; each writes its rows month by month.
-    counts = write_snapshots(gold, store.path("gold", "feature_store"), months, rebalance=False)
+    counts = write_snapshots(gold, store.path("gold", "feature_store"), months)
     report.counts[("feature_store", "gold")] = counts
 
 
@@ -162,7 +160,7 @@ def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date],
     if not months:
         return
     labels = label_store(read_silver(spark, store, "loan_daily", months), mob, dpd)
-    counts = write_snapshots(labels, store.path("gold", "label_store"), months, rebalance=False)
+    counts = write_snapshots(labels, store.path("gold", "label_store"), months)
     report.counts[("label_store", "gold")] = counts
 
 

@@ -96,11 +96,15 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     metrics = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(m.isoformat()) for m in months]
     metrics.append(F.count(F.lit(1)).alias("__total__"))
-    observed = df.where(F.col(PARTITION).isin(list(months))).observe(obs, *metrics)
+    wanted = df.where(F.col(PARTITION).isin(list(months)))
     if rebalance:
-        observed = observed.hint("rebalance", PARTITION)
-    _writer(observed, fmt).partitionBy(PARTITION).save(root)
+        wanted = wanted.hint("rebalance", PARTITION)
+    # Counted after the shuffle, in the tasks that write, so a map task that runs again adds nothing.
+    _writer(wanted.observe(obs, *metrics), fmt).partitionBy(PARTITION).save(root)
     got = observed_metrics(obs)
+    if got.get("__total__") is None:
+        # Without metrics nothing is known about any month, and only a real count can tell which are empty.
+        got = {r[PARTITION].isoformat(): r["count"] for r in wanted.groupBy(PARTITION).count().collect()}
     counts = {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
     empty = [m for m, n in counts.items() if n == 0]
     if empty:
@@ -134,7 +138,7 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     try:
         df = reader.load(root)
     except AnalysisException as err:
@@ -156,7 +160,7 @@ def read_snapshot(spark: SparkSession, root: str, month: dt.date | str, schema:
     path = month_dir(root, month)
     reader = spark.read.schema(schema).option("basePath", root).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     try:
         df = reader.load(path)
     except AnalysisException as err:
