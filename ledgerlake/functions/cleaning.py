@@ -49,10 +49,11 @@ def parse_int(c: ColumnOrName) -> Column:
 
     Surrounding spaces are trimmed; then an optional sign, digits and an
     optional fraction are accepted (``' 12'`` -> 12, ``'41.7'`` -> 41,
-    ``'-0.5'`` -> 0). Anything else, or an int overflow, gives NULL.
+    ``'-0.5'`` and ``'.5'`` -> 0). Anything else, or an int overflow, gives NULL.
     """
-    digits = F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1)
-    return digits.try_cast("int")
+    text = F.trim(_col(c))
+    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
+    return F.coalesce(digits.try_cast("int"), F.when(text.rlike(r"^[+-]?[.][0-9]+$"), F.lit(0)))
 
 
 def parse_decimal(c: ColumnOrName, to: str = "float") -> Column:

@@ -141,8 +141,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         meta = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+        # Timestamps are compared as instants: local text repeats an hour when clocks go back.
         pairs = [F.struct(F.lit(p).alias("position"), F.lit(c).alias("column"), F.lit(t).alias("type"),
-                          F.col(c).cast("string").alias("value")) for p, c, t in meta]
+                          (F.unix_micros(c) if t == "timestamp" else F.col(c)).cast("string").alias("value"))
+                 for p, c, t in meta]
         frames.append(df.select(F.lit(name).alias("table"), F.explode(F.array(*pairs)).alias("kv"))
                       .select("table", "kv.*"))
     long = _union(frames)

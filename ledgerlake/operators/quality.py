@@ -12,7 +12,7 @@ from ledgerlake.config import CUSTOMER_PREFIX, FEATURE_COLUMNS, KEYS, PERSONAL_C
 from ledgerlake.functions.cleaning import SSN_ANYWHERE, clean_int, ensure_prefix
 from ledgerlake.functions.dates import month_spine, utc_midnight_micros
 from ledgerlake.operators.bronze import select_snapshots
-from ledgerlake.operators.silver import AGE_MAX, AGE_MIN, RULE_NAMES, financials_spec, rule_check
+from ledgerlake.operators.silver import AGE_MAX, AGE_MIN, RULE_NAMES, breaks_rule
 from ledgerlake.operators.stats import unpivot_values
 
 # Rank accuracy of approximate quantiles (relative rank error 1 / accuracy).
@@ -28,15 +28,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cleaned_struct() -> F.Column:
-    return F.struct(*[e.alias(n) for n, e in financials_spec()])
-
-
 def rule_rejections(bronze_financials: DataFrame) -> DataFrame:
     """Per month with bronze rows and per rule: rows the rule rejects (zeros kept)."""
-    c = bronze_financials.select("snapshot_date", _cleaned_struct().alias("c"))
-    agg = c.groupBy("snapshot_date").agg(
-        *[F.count_if(~rule_check(n, F.col(f"c.{n}"))).alias(f"r{i}") for i, n in enumerate(RULE_NAMES)])
+    agg = bronze_financials.groupBy("snapshot_date").agg(
+        *[F.count_if(breaks_rule(n)).alias(f"r{i}") for i, n in enumerate(RULE_NAMES)])
     per = [F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").alias("rejected")) for i, n in enumerate(RULE_NAMES)]
     return agg.select("snapshot_date", F.explode(F.array(*per)).alias("kv")).select(
         "snapshot_date", "kv.rule", F.col("kv.rejected").cast("long").alias("rejected"))
@@ -44,12 +39,8 @@ def rule_rejections(bronze_financials: DataFrame) -> DataFrame:
 
 def financials_quarantine(bronze_financials: DataFrame) -> DataFrame:
     """Bronze financial rows that break a rule, as delivered, with the rules broken."""
-    raw_cols = bronze_financials.columns
-    c = bronze_financials.select(*raw_cols, _cleaned_struct().alias("__c"))
-    failed = F.filter(
-        F.array(*[F.when(~rule_check(n, F.col(f"__c.{n}")), F.lit(n)) for n in RULE_NAMES]),
-        lambda x: x.isNotNull())
-    return c.select(*raw_cols, failed.alias("failed_rules")).where(F.size("failed_rules") > 0)
+    failed = F.filter(F.array(*[F.when(breaks_rule(n), F.lit(n)) for n in RULE_NAMES]), lambda x: x.isNotNull())
+    return bronze_financials.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0)
 
 
 def attributes_quarantine(bronze_attributes: DataFrame) -> DataFrame:
@@ -120,46 +111,6 @@ def personal_data_hits(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).where(F.col("hits") > 0)
 
 
-def gold_text_hits(clickstream: DataFrame, financials: DataFrame, attributes: DataFrame,
-                   keys: list[str] = KEYS) -> DataFrame:
-    """SSN-shaped values in the gold store's text columns, counted without building it.
-
-    A gold row is a clickstream row times its matching financial and attribute
-    rows (one NULL row when none match). So a value of a clickstream column
-    appears ``max(1, f) * max(1, a)`` times per key, a financial value
-    ``c * max(1, a)`` times and an attribute value ``c * max(1, f)`` times.
-    Each table is reduced to per-key counts of rows and of matching values
-    before the keys are joined.
-    """
-    def text_cols(df: DataFrame) -> list[str]:
-        return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-    def per_key(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-        return df.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"{prefix}n"),
-            *[F.count_if(F.col(c).rlike(SSN_ANYWHERE)).alias(f"{prefix}{c}") for c in cols])
-
-    click_cols = text_cols(clickstream)
-    fin_cols = [c for c in text_cols(financials) if c not in keys]
-    attr_cols = [c for c in text_cols(attributes) if c not in keys]
-    # Clickstream keys may be NULL; those rows match nothing but stay in gold.
-    c = clickstream.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cn"), *[F.count_if(F.col(x).rlike(SSN_ANYWHERE)).alias(f"c{x}") for x in click_cols])
-    joined = c.join(per_key(financials, "f", fin_cols), keys, "left").join(
-        per_key(attributes, "a", attr_cols), keys, "left")
-    f_n = F.greatest(F.coalesce(F.col("fn"), F.lit(0)), F.lit(1))
-    a_n = F.greatest(F.coalesce(F.col("an"), F.lit(0)), F.lit(1))
-    sums = ([F.sum(F.col(f"c{x}") * f_n * a_n).alias(x) for x in click_cols]
-            + [F.sum(F.coalesce(F.col(f"f{x}"), F.lit(0)) * F.col("cn") * a_n).alias(x) for x in fin_cols]
-            + [F.sum(F.coalesce(F.col(f"a{x}"), F.lit(0)) * F.col("cn") * f_n).alias(x) for x in attr_cols])
-    agg = joined.agg(*sums)
-    cols = click_cols + fin_cols + attr_cols
-    per = [F.struct(F.lit(x).alias("column"), F.coalesce(F.col(f"`{x}`"), F.lit(0)).alias("hits")) for x in cols]
-    return agg.select(F.explode(F.array(*per)).alias("kv")).select(
-        F.lit("gold").alias("table"), "kv.column", F.col("kv.hits").cast("long").alias("hits")
-    ).where(F.col("hits") > 0)
-
-
 def coverage_by_month(gold: DataFrame, window: Window) -> DataFrame:
     """Per window month: gold rows, rows matched to financials and to attributes."""
     spark = gold.sparkSession

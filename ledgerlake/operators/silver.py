@@ -8,6 +8,8 @@ silver job is a single narrow stage with no shuffle and no Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -88,7 +90,8 @@ def financials_spec() -> list[tuple[str, Column]]:
     ]
 
 
-# Validity rules on the cleaned values, in reporting order. A NULL fails.
+# Validity rules on the parsed values, before integer columns truncate them, in
+# reporting order. A NULL fails.
 FINANCIAL_RULES: list[tuple[str, Callable[[Column], Column]]] = [
     ("Monthly_Inhand_Salary", lambda c: c >= 0),
     ("Num_Bank_Accounts", lambda c: c >= 0),
@@ -111,23 +114,22 @@ def rule_check(name: str, value: Column) -> Column:
     return F.coalesce(check(value), F.lit(False))
 
 
-def rule_passes(name: str) -> Column:
-    """True when the cleaned column ``name`` meets its rule (NULL fails)."""
-    return rule_check(name, F.col(name))
+# Columns whose underscores are deleted before a rule reads them.
+_STRIPPED = {"Num_of_Loan", "Num_of_Delayed_Payment", "Changed_Credit_Limit", "Monthly_Balance"}
 
 
-def all_rules_pass() -> Column:
-    out = None
-    for name in RULE_NAMES:
-        p = rule_passes(name)
-        out = p if out is None else out & p
-    return out
+def breaks_rule(name: str) -> Column:
+    """True when a bronze row breaks the rule named ``name``.
+
+    The value keeps its fraction, so ``-0.5`` fails ``>= 0`` though it is stored as 0.
+    """
+    parse = clean_decimal if name in _STRIPPED else parse_decimal
+    return ~rule_check(name, parse(name))
 
 
-def failed_rules() -> Column:
-    """Names of the rules a cleaned row breaks, in reporting order."""
-    names = F.array(*[F.when(~rule_passes(n), F.lit(n)) for n in RULE_NAMES])
-    return F.filter(names, lambda x: x.isNotNull())
+def all_rules_pass() -> Column:
+    """True when a bronze row meets every validity rule."""
+    return ~reduce(or_, map(breaks_rule, RULE_NAMES))
 
 
 def clean_financials(bronze: DataFrame) -> DataFrame:
@@ -137,12 +139,12 @@ def clean_financials(bronze: DataFrame) -> DataFrame:
 
 def financials_with_rule_check(bronze: DataFrame) -> DataFrame:
     """Cleaned financial rows plus ``passes_rules``."""
-    return clean_financials(bronze).withColumn("passes_rules", all_rules_pass())
+    return bronze.select(*[e.alias(n) for n, e in financials_spec()], all_rules_pass().alias("passes_rules"))
 
 
 def silver_financials(bronze: DataFrame) -> DataFrame:
     """Silver financials: cleaned rows that meet all eleven validity rules."""
-    return clean_financials(bronze).where(all_rules_pass())
+    return clean_financials(bronze.where(all_rules_pass()))
 
 
 # ---------------------------------------------------------------- clickstream

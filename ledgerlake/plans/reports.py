@@ -17,7 +17,7 @@ from ledgerlake.operators import quality as q
 from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.gold import gold_feature_store, label_store
 from ledgerlake.plans import store_jobs as sj
-from ledgerlake.plans.layers import new_store
+from ledgerlake.plans.layers import FEATURE_RAW, new_store, raw_sources
 from ledgerlake.sources.raw import read_raw, read_raw_tables
 from ledgerlake.sources.store import write_snapshots
 
@@ -92,16 +92,22 @@ def duplicate_entity_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return q.duplicate_keys({t: _silver(spark, raw_dir, t) for t in ("attributes", "financials", "clickstream")})
 
 
-def personal_data_leak_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Names, SSNs or SSN-shaped text found in silver or gold feature tables.
+def stored_personal_data(spark: SparkSession, store: sj.Store) -> DataFrame:
+    """Names, SSNs or SSN-shaped text in the files of a store's silver and gold feature tables.
 
-    Gold hits are counted from the silver tables and per-key row counts, the
-    same numbers a scan of the gold store would give, without building it.
+    Files are read with the schema they carry, so a column that should not be there is seen.
     """
-    tables = {t: _silver(spark, raw_dir, t) for t in ("attributes", "financials", "clickstream")}
-    gold = q.gold_text_hits(tables["clickstream"], tables["financials"],
-                            tables["attributes"].select("Customer_ID", "snapshot_date", "Age", "Occupation"))
-    return q.personal_data_hits(tables).unionByName(gold)
+    paths = {t: store.path("silver", t) for t in ("attributes", "financials", "clickstream")}
+    paths["gold"] = store.path("gold", "feature_store")
+    return q.personal_data_hits({
+        t: spark.read.option("mergeSchema", True).parquet(path) for t, path in paths.items()})
+
+
+def personal_data_leak_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Backfill the feature store and look for personal data in what was written."""
+    store = new_store(spark, "leak_check")
+    sj.backfill_features(spark, raw_sources(spark, raw_dir, FEATURE_RAW), store)
+    return stored_personal_data(spark, store)
 
 
 def gold_coverage_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
