@@ -14,36 +14,25 @@ from ledgerlake.operators.silver import ATTRIBUTES_SCHEMA, CLICKSTREAM_SCHEMA, F
 HOT_KEY_ROWS = 1_000_000
 # Base rows each salt bucket of a hot key should receive.
 ROWS_PER_BUCKET = 500_000
-# The heaviest keys considered hot; the list is broadcast, so it is bounded.
-MAX_HOT_KEYS = 1_000
-MAX_BUCKETS = 1_024
 
 _SALT = "__salt"
 _BUCKETS = "__buckets"
 
 
 def hot_keys(base: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
-             rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest join keys of ``base`` and how many salt buckets each gets.
+             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Join keys with at least ``hot_rows`` rows of ``base``, and how many salt buckets each gets.
 
     Counting is a map-side-combined aggregation, so a hot key costs one
-    partial count per task. At most ``max_hot_keys`` keys are returned, which
-    bounds what is broadcast; lighter keys take the ordinary join path, so no
-    row is ever dropped.
+    partial count per task. There are at most rows / ``hot_rows`` such keys.
     """
-    not_null = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    counts = base.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    top = counts.where(F.col("__rows") >= hot_rows).orderBy(F.desc("__rows"), *keys).limit(max_hot_keys)
-    buckets = F.least(F.ceil(F.col("__rows") / F.lit(rows_per_bucket)), F.lit(MAX_BUCKETS)).cast("int")
-    return top.select(*keys, F.greatest(buckets, F.lit(2)).alias(_BUCKETS))
+    counts = base.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    buckets = F.greatest(F.ceil(F.col("__rows") / F.lit(rows_per_bucket)).cast("int"), F.lit(2))
+    return counts.where(F.col("__rows") >= hot_rows).select(*keys, buckets.alias(_BUCKETS))
 
 
 def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEYS,
-                  hot_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                  hot_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Chain of left outer equi-joins of ``base`` with each side on ``keys``.
 
     Every base row survives; it gets one output row per matching side row,
@@ -53,38 +42,21 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
 
     Skew: a key holding a large share of the base (an anonymous customer
     bucket, say) would otherwise land in one join task, and adaptive skew
-    handling cannot split it inside a chain of joins. The heaviest keys are
-    counted first (at most ``max_hot_keys`` of them, so the list brought to
-    the driver is bounded). Without hot keys the plain chain of joins runs
-    and Spark picks broadcast or sort-merge joins from measured sizes. With
-    hot keys, their base rows are spread over several salt buckets and the
-    matching side rows are copied to every bucket of their key; the output
-    is identical to the plain chain.
+    handling cannot split it inside a chain of joins. So its base rows are
+    spread over several salt buckets and the matching side rows are copied to
+    every bucket of their key; all other keys have one bucket. The list of hot
+    keys stays on the executors, and Spark decides from its measured size
+    whether to broadcast it.
     """
-    hot_rows_list = hot_keys(base, keys, hot_rows, rows_per_bucket, max_hot_keys).collect()
-    if not hot_rows_list:
-        out = base
-        for side in sides:
-            out = out.join(side, keys, "left")
-        return out
-    spark = base.sparkSession
-    schema = T.StructType([base.schema[k] for k in keys] + [T.StructField(_BUCKETS, T.IntegerType())])
-    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in hot_rows_list], schema))
-    base_cols = [c for c in base.columns if c not in keys]
-    salted = base.join(hot, keys, "left").select(
-        *keys, *base_cols,
-        F.when(F.col(_BUCKETS).isNull(), F.lit(0))
-        .otherwise(F.pmod(F.monotonically_increasing_id(), F.col(_BUCKETS)).cast("int"))
-        .alias(_SALT),
-    )
-    out = salted
-    out_cols = list(keys) + base_cols
+    hot = hot_keys(base, keys, hot_rows, rows_per_bucket)
+    buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
+    out_cols = [*keys, *(c for c in base.columns if c not in keys)]
+    out = base.join(hot, keys, "left").select(
+        *out_cols, F.pmod(F.monotonically_increasing_id(), buckets).cast("int").alias(_SALT))
     for side in sides:
         side_cols = [c for c in side.columns if c not in keys]
-        copies = F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0))).otherwise(
-            F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
-        side_salted = side.join(hot, keys, "left").select(*keys, *side_cols, F.explode(copies).alias(_SALT))
-        out = out.join(side_salted, keys + [_SALT], "left")
+        copies = F.explode(F.sequence(F.lit(0), buckets - 1)).alias(_SALT)
+        out = out.join(side.join(hot, keys, "left").select(*keys, *side_cols, copies), [*keys, _SALT], "left")
         out_cols += side_cols
     return out.select(*out_cols)
 

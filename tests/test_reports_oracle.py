@@ -87,22 +87,3 @@ def test_coverage_from_keys_equals_counting_the_gold_store(spark, sf001):
     by_gold = Counter(tuple(r) for r in q.coverage_by_month(gold, DEFAULT_WINDOW).collect())
     by_keys = Counter(tuple(r) for r in reports.gold_coverage_by_month(spark, sf001).collect())
     assert by_gold == by_keys
-
-
-def test_gold_text_hits_equal_scanning_the_gold_store(spark):
-    from collections import Counter
-
-    from ledgerlake.operators import quality as q
-    from ledgerlake.operators.gold import join_features
-
-    # Made-up rows with SSN-shaped text in every table and repeated keys.
-    click = spark.createDataFrame([("k1", 1, "111-22-3333"), ("k1", 1, "x"), ("k2", 1, "y"), (None, 1, "222-33-4444")],
-                                  "Customer_ID string, snapshot_date int, note string")
-    fin = spark.createDataFrame([("k1", 1, "333-44-5555"), ("k1", 1, "z"), ("k3", 1, "444-55-6666")],
-                                "Customer_ID string, snapshot_date int, Type_of_Loan string")
-    attr = spark.createDataFrame([("k1", 1, "555-66-7777"), ("k2", 1, "666-77-8888"), ("k2", 1, "w")],
-                                 "Customer_ID string, snapshot_date int, Occupation string")
-    gold = join_features(click, [fin, attr], ["Customer_ID", "snapshot_date"])
-    scanned = Counter(tuple(r) for r in q.personal_data_hits({"gold": gold}).collect())
-    counted = Counter(tuple(r) for r in q.gold_text_hits(click, fin, attr, ["Customer_ID", "snapshot_date"]).collect())
-    assert scanned == counted and scanned

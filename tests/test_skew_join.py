@@ -26,12 +26,11 @@ def test_salted_join_matches_plain_join(spark):
     assert salted.count() == 60 * 2 + 2 + 1 + 1
 
 
-def test_hot_keys_are_bounded(spark):
-    base = spark.range(1000).select((F.col("id") % 50).cast("string").alias("k"), F.lit(1).alias("m"))
-    hot = hot_keys(base, ["k", "m"], hot_rows=5, rows_per_bucket=4, max_hot_keys=7)
-    rows = hot.collect()
-    assert len(rows) == 7
-    assert all(r["__buckets"] == 5 for r in rows)
+def test_every_hot_key_is_split(spark):
+    base = spark.range(12_000).select((F.col("id") % 1_200).cast("string").alias("k"), F.lit(1).alias("m"))
+    rows = hot_keys(base, ["k", "m"], hot_rows=10, rows_per_bucket=4).collect()
+    assert len(rows) == 1_200
+    assert all(r["__buckets"] == 3 for r in rows)
 
 
 def test_salted_gold_store_matches_sql(spark, sf01):
