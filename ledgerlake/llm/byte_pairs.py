@@ -193,6 +193,7 @@ def decode(ids: Column | str, ranks: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
         coder = byte_pairs(path)
-        return pa.array([coder.decode(row or []) for row in rows.to_pylist()], pa.binary())
+        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        return pa.array([coder.decode(flat[i:j].tolist()) for i, j in zip(ends, ends[1:])], pa.binary())
 
     return text(ids)
