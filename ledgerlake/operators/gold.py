@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerlake.config import FEATURE_COLUMNS, KEYS, LABEL_DPD, LABEL_MOB
 from ledgerlake.functions.cleaning import flag_at_least
 from ledgerlake.operators.silver import ATTRIBUTES_SCHEMA, CLICKSTREAM_SCHEMA, FINANCIALS_SCHEMA
+from ledgerlake.sources.store import shared_root
 
 # Keys with at least this many base rows are spread over several join tasks.
 HOT_KEY_ROWS = 1_000_000
@@ -44,11 +45,12 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
     bucket, say) would otherwise land in one join task, and adaptive skew
     handling cannot split it inside a chain of joins. So its base rows are
     spread over several salt buckets and the matching side rows are copied to
-    every bucket of their key; all other keys have one bucket. The list of hot
-    keys stays on the executors, and Spark decides from its measured size
-    whether to broadcast it.
+    every bucket of their key; all other keys have one bucket. Hot keys are
+    counted once and broadcast, so each input is shuffled only for its own
+    join. There is at most one hot key per ``hot_rows`` rows of the base.
     """
-    hot = hot_keys(base, keys, hot_rows, rows_per_bucket)
+    shared_root(base.sparkSession)  # where the checkpoint goes
+    hot = F.broadcast(hot_keys(base, keys, hot_rows, rows_per_bucket).checkpoint())
     buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
     out_cols = [*keys, *(c for c in base.columns if c not in keys)]
     out = base.join(hot, keys, "left").select(
