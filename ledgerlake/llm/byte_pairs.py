@@ -39,10 +39,11 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.reach = max(self.sizes.values())
         self.split = regex.compile(split)
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.shorter: dict[int, int | None] = {}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
@@ -112,13 +113,11 @@ class BytePairs:
         whole = self.ranks.get(text)
         if whole is not None:
             return (whole,)
-        longest = [0] * len(text)
-        for last, (rank, size) in self.automaton.iter(text.decode("latin-1")):
-            longest[last + 1 - size] = rank  # matches come by their end, so the longest comes last
+        latin, reach, matches = text.decode("latin-1"), self.reach, self.automaton.iter_long
         sizes, known, shorter = self.sizes, self.neighbours, self.shorter
         usable = bytearray(b"\1") * (len(text) + 1)
         found: list[int] = []
-        at, token = 0, longest[0]
+        at, token = 0, next(matches(latin[:reach]))[1]
         while at < len(text):
             while token is not None:
                 end = at + sizes[token]
@@ -134,7 +133,7 @@ class BytePairs:
             else:
                 found.append(token)
                 at = end
-                token = longest[at] if at < len(text) else None
+                token = next(matches(latin[at:at + reach]))[1] if at < len(text) else None
         return tuple(found)
 
     def encode_plain(self, text: str) -> list[int]:

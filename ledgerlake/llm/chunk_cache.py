@@ -7,6 +7,7 @@ text repeats most of these chunks, and a dictionary answers for the repeats.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -37,7 +38,8 @@ class ChunkCache(dict):
         return ids
 
     def _bytes(self, text: str) -> bytes:
-        return np.asarray(self.encode(text), dtype="<u4").tobytes()
+        ids = self.encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
