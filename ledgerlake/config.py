@@ -119,6 +119,16 @@ CATEGORICAL_COLUMNS = {
 # Personal data carried by the attributes source; it must stop at bronze.
 PERSONAL_COLUMNS = ["Name", "SSN"]
 
+# Sources whose new columns are carried on; attributes keep a closed list, as they hold personal data.
+OPEN_SOURCES = ["features_financials", "feature_clickstream"]
+
+
+def new_columns(table: str, delivered: list[str]) -> list[str]:
+    """Columns that a source has begun to deliver and that silver and gold carry as text."""
+    if table not in OPEN_SOURCES:
+        return []
+    return [c for c in delivered if c not in RAW_COLUMNS[table] and c not in PERSONAL_COLUMNS]
+
 
 def cluster_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings for running the jobs over ``input_bytes`` of raw data.

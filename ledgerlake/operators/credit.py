@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from ledgerlake.config import LABEL_DPD
 from ledgerlake.functions.cleaning import flag_at_least
@@ -73,3 +74,29 @@ def label_rates(labels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("labels"), F.count_if(F.col("label") == 1).alias("positives")
     ).select("snapshot_date", "labels", F.col("positives").cast("long"),
              (F.col("positives") / F.col("labels")).alias("positive_rate"))
+
+
+def dpd_bucket(dpd: Column) -> Column:
+    """Days past due as a reporting bucket."""
+    return (F.when(dpd.isNull(), "unknown").when(dpd <= 0, "0").when(dpd < 30, "1-29")
+            .when(dpd < 60, "30-59").when(dpd < 90, "60-89").otherwise("90+"))
+
+
+def roll_rates(loans: DataFrame, last_month: dt.date) -> DataFrame:
+    """Loans per month that move from one days-past-due bucket to another by the next month.
+
+    Of several rows of a loan for a month, the one received last counts, and of
+    these the one with the highest ``dpd``. A loan without a row in the next month
+    moves to ``absent``. ``last_month`` has no next month and starts no move.
+    """
+    # Both steps below need a loan's rows together, so they share one shuffle.
+    state = loans.repartition("loan_id").groupBy("loan_id", "snapshot_date").agg(
+        F.max(F.struct("received_at", "dpd")).alias("last"))
+    state = state.select("loan_id", "snapshot_date", dpd_bucket(F.col("last.dpd")).alias("from_bucket"))
+    later = W.partitionBy("loan_id").orderBy("snapshot_date")
+    follows = F.lead("snapshot_date").over(later) == F.add_months("snapshot_date", 1)
+    moves = state.withColumn("to_bucket", F.when(follows, F.lead("from_bucket").over(later)).otherwise("absent"))
+    counts = moves.where(F.col("snapshot_date") < F.lit(last_month)).groupBy(
+        "snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    return counts.withColumn(
+        "share", F.col("loans") / F.sum("loans").over(W.partitionBy("snapshot_date", "from_bucket")))

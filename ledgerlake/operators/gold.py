@@ -65,9 +65,15 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
 
 def gold_feature_store(clickstream: DataFrame, financials: DataFrame, attributes: DataFrame,
                        **skew) -> DataFrame:
-    """The wide feature row per clickstream row: features, financials, age, occupation."""
+    """The wide feature row per clickstream row: features, financials, age, occupation.
+
+    Further clickstream and financial columns follow at the end. A name that both
+    have starts with ``financials_`` for the latter.
+    """
     attrs = attributes.select(*KEYS, "Age", "Occupation")
-    return join_features(clickstream, [financials, attrs], KEYS, **skew).select(*GOLD_COLUMNS)
+    both = {c: f"financials_{c}" for c in financials.columns if c in clickstream.columns and c not in KEYS}
+    joined = join_features(clickstream, [financials.withColumnsRenamed(both), attrs], KEYS, **skew)
+    return joined.select(*GOLD_COLUMNS, *[c for c in joined.columns if c not in GOLD_COLUMNS])
 
 
 GOLD_COLUMNS = (
@@ -79,14 +85,16 @@ _TYPES = {f.name: f.dataType for s in (CLICKSTREAM_SCHEMA, FINANCIALS_SCHEMA, AT
 GOLD_SCHEMA = T.StructType([T.StructField(c, _TYPES[c], True) for c in GOLD_COLUMNS])
 
 
-def label_store(loans: DataFrame, mob: int = LABEL_MOB, dpd: int = LABEL_DPD) -> DataFrame:
+def label_store(loans: DataFrame, mob: int = LABEL_MOB, dpd: int = LABEL_DPD,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """One label per loan-month row at ``mob`` months on book.
 
     ``label`` is 1 when days past due reach ``dpd``, else 0 (NULL gives 0).
-    Repeated and restated rows keep their own label rows.
+    Repeated and restated rows keep their own label rows. ``keep`` names further
+    panel columns to return.
     """
     return loans.where(F.col("mob") == mob).select(
-        "loan_id", "Customer_ID", flag_at_least("dpd", dpd).alias("label"), "snapshot_date")
+        "loan_id", "Customer_ID", flag_at_least("dpd", dpd).alias("label"), "snapshot_date", *keep)
 
 
 LABEL_SCHEMA = T.StructType([

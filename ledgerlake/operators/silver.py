@@ -3,14 +3,15 @@
 Each silver table is described as data: an ordered list of (output column,
 cleaning expression) pairs, plus, for financials, a list of validity rules.
 The description compiles into one projection and at most one filter, so a
-silver job is a single narrow stage with no shuffle and no Python.
+silver job is a single narrow stage with no shuffle and no Python. Every silver
+function can ``keep`` further bronze columns, as delivered, after its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +47,14 @@ def attributes_spec() -> list[tuple[str, Column]]:
 AGE_MIN, AGE_MAX = 18, 99
 
 
-def clean_attributes(bronze: DataFrame) -> DataFrame:
+def clean_attributes(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed attribute rows before the age filter; Name and SSN are dropped."""
-    return bronze.select(*[e.alias(n) for n, e in attributes_spec()])
+    return bronze.select(*[e.alias(n) for n, e in attributes_spec()], *keep)
 
 
-def silver_attributes(bronze: DataFrame) -> DataFrame:
+def silver_attributes(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver attributes: typed rows with an age of 18 to 99, no personal data."""
-    return clean_attributes(bronze).where(F.col("Age").between(AGE_MIN, AGE_MAX))
+    return clean_attributes(bronze, keep).where(F.col("Age").between(AGE_MIN, AGE_MAX))
 
 
 # ---------------------------------------------------------------- financials
@@ -132,9 +133,9 @@ def all_rules_pass() -> Column:
     return ~reduce(or_, map(breaks_rule, RULE_NAMES))
 
 
-def clean_financials(bronze: DataFrame) -> DataFrame:
+def clean_financials(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every bronze financial row cleaned, typed and flagged, none dropped."""
-    return bronze.select(*[e.alias(n) for n, e in financials_spec()])
+    return bronze.select(*[e.alias(n) for n, e in financials_spec()], *keep)
 
 
 def financials_with_rule_check(bronze: DataFrame) -> DataFrame:
@@ -142,20 +143,20 @@ def financials_with_rule_check(bronze: DataFrame) -> DataFrame:
     return bronze.select(*[e.alias(n) for n, e in financials_spec()], all_rules_pass().alias("passes_rules"))
 
 
-def silver_financials(bronze: DataFrame) -> DataFrame:
+def silver_financials(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver financials: cleaned rows that meet all eleven validity rules."""
-    return clean_financials(bronze.where(all_rules_pass()))
+    return clean_financials(bronze.where(all_rules_pass()), keep)
 
 
 # ---------------------------------------------------------------- clickstream
 
-def silver_clickstream(bronze: DataFrame) -> DataFrame:
+def silver_clickstream(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver clickstream: integer features, normalised key, no row dropped.
 
     Feature columns that a delivery lacks are skipped, not invented.
     """
     feats = [parse_int(c).alias(c) for c in FEATURE_COLUMNS if c in bronze.columns]
-    return bronze.select(*feats, ensure_prefix("Customer_ID").alias("Customer_ID"), F.col("snapshot_date"))
+    return bronze.select(*feats, ensure_prefix("Customer_ID").alias("Customer_ID"), F.col("snapshot_date"), *keep)
 
 
 # ---------------------------------------------------------------- loan panel
@@ -179,9 +180,9 @@ def loans_spec() -> list[tuple[str, Column]]:
     ]
 
 
-def silver_loan_daily(bronze: DataFrame) -> DataFrame:
+def silver_loan_daily(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver loan panel: typed dates, counts and amounts; no row dropped."""
-    return bronze.select(*[e.alias(n) for n, e in loans_spec()])
+    return bronze.select(*[e.alias(n) for n, e in loans_spec()], *keep)
 
 
 # ---------------------------------------------------------------- schemas

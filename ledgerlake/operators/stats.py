@@ -48,12 +48,14 @@ def ranged_counts(df: DataFrame, groups: list[str], value: str, partitions: int
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
-                    partitions: int | None = None, ranged: DataFrame | None = None) -> DataFrame:
+                    partitions: int | None = None, ranged: DataFrame | None = None,
+                    discrete: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For ``n`` non-null values the ``q`` quantile sits at 0-based position
     ``h = (n - 1) * q``; it is ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] -
     x[floor(h)])`` over the sorted values (1, 2, 3, 10 give 1.75, 2.5, 4.75).
+    With ``discrete`` it is the smallest value with at least a share of ``q`` at or below it.
     Returns one row per group with columns ``q0``, ``q1``, ... in the order of
     ``quantiles``; groups without values are absent. ``ranged`` reuses the
     output of :func:`ranged_counts` for the same groups and value.
@@ -71,7 +73,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, quantiles: lis
     # Positions each quantile needs (0-based): floor(h) and ceil(h).
     targets = []
     for i, q in enumerate(quantiles):
-        h = (F.col("__count") - 1) * F.lit(float(q))
+        # Rounded, since a product such as 100 * 0.07 may end just above a whole number.
+        h = (F.ceil(F.round(F.col("__count") * F.lit(float(q)), 6)) - 1 if discrete
+             else (F.col("__count") - 1) * F.lit(float(q))).cast("double")
         targets.append(F.struct(F.lit(i).alias("qi"), h.alias("h"), F.floor(h).cast("long").alias("pos")))
         targets.append(F.struct(F.lit(i).alias("qi"), h.alias("h"), F.ceil(h).cast("long").alias("pos")))
     wanted = sizes.select(*groups, F.explode(F.array(*targets)).alias("t")).select(

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.config import DEFAULT_WINDOW, FEATURE_SOURCES, LABEL_DPD, LABEL_MOB, LOAN_SOURCE, Window
+from ledgerlake.config import DEFAULT_WINDOW, FEATURE_SOURCES, LABEL_DPD, LABEL_MOB, LOAN_SOURCE, Window, new_columns
 from ledgerlake.operators import quality as q
 from ledgerlake.operators.bronze import bronze_schema, select_snapshots
 from ledgerlake.operators.gold import GOLD_SCHEMA, LABEL_SCHEMA, gold_feature_store, label_store
@@ -127,26 +128,34 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
     bronze = read_bronze(spark, store, table, raw_schema, months)
     # Bronze is read month folder by month folder, so tasks are already grouped
     # by month and no second shuffle is needed before the write.
-    counts = write_snapshots(transform(bronze), store.path("silver", table), months, rebalance=False)
+    silver = transform(bronze, new_columns(RAW_OF[table], raw_schema.names))
+    counts = write_snapshots(silver, store.path("silver", table), months, rebalance=False)
     report.counts[(table, "silver")] = counts
     if store.quarantine and table in QUARANTINE:
         rejected = QUARANTINE[table](bronze)
         report.counts[(table, "quarantine")] = write_snapshots(rejected, store.path("quarantine", table), months)
 
 
-def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None) -> DataFrame:
-    df = read_store(spark, store.path("silver", table), SILVER[table][1])
+def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None,
+                new: Sequence[str] = ()) -> DataFrame:
+    """Silver rows of a table; ``new`` names text columns that its source has begun to deliver."""
+    schema = T.StructType([*SILVER[table][1], *[T.StructField(c, T.StringType()) for c in new]])
+    df = read_store(spark, store.path("silver", table), schema)
     return df if months is None else df.where(F.col("snapshot_date").isin(months))
 
 
 def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date], report: RunReport,
-                        **skew) -> None:
-    """Join the requested silver months into the gold feature store."""
+                        new: dict[str, list[str]] | None = None, **skew) -> None:
+    """Join the requested silver months into the gold feature store.
+
+    ``new`` names, per silver table, the columns to carry besides the declared ones.
+    """
     if not months:
         return
+    new = new or {}
     gold = gold_feature_store(
-        read_silver(spark, store, "clickstream", months),
-        read_silver(spark, store, "financials", months),
+        read_silver(spark, store, "clickstream", months, new.get("clickstream", ())),
+        read_silver(spark, store, "financials", months, new.get("financials", ())),
         read_silver(spark, store, "attributes", months),
         **skew,
     )
@@ -206,7 +215,9 @@ def run_layers(spark: SparkSession, raw: dict[str, DataFrame], store: Store, win
     _run_layer(spark, store, report, "silver", silver)
     gold = []
     if "feature_store" in gold_months:
-        gold.append(lambda: write_gold_features(spark, store, sorted(gold_months["feature_store"]), report, **skew))
+        new = {t: new_columns(RAW_OF[t], raw[RAW_OF[t]].columns) for t in FEATURE_TABLES}
+        gold.append(lambda: write_gold_features(
+            spark, store, sorted(gold_months["feature_store"]), report, new, **skew))
     if "label_store" in gold_months:
         gold.append(lambda: write_gold_labels(spark, store, sorted(gold_months["label_store"]), report, mob, dpd))
     _run_layer(spark, store, report, "gold", gold)
@@ -328,9 +339,17 @@ def refresh_late(spark: SparkSession, raw: dict[str, DataFrame], store: Store, w
 
 # ------------------------------------------------------------------ reads
 
-def read_gold(spark: SparkSession, store: Store, name: str = "feature_store") -> DataFrame:
-    """Every month of a gold table as one DataFrame, columns in gold order."""
-    return read_store(spark, store.path("gold", name), GOLD[name])
+def read_gold(spark: SparkSession, store: Store, name: str = "feature_store", new: bool = False) -> DataFrame:
+    """Every month of a gold table as one DataFrame, columns in gold order.
+
+    With ``new``, columns that only some months have follow at the end, null in the
+    others. Finding them reads the footer of every file.
+    """
+    path, schema = store.path("gold", name), GOLD[name]
+    if new:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        schema = T.StructType([*schema, *[f for f in stored if f.name not in schema.names]])
+    return read_store(spark, path, schema)
 
 
 def read_gold_month(spark: SparkSession, store: Store, month: dt.date | str,
