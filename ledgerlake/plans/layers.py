@@ -97,6 +97,14 @@ def feature_store_backfill(spark: SparkSession, raw_dir: str, window: Window = D
     return sj.read_gold(spark, store, "feature_store")
 
 
+def feature_store_from_csv(spark: SparkSession, raw_dir: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
+    """Backfill the feature store from headered CSV landings, with bronze kept as monthly CSV."""
+    raw = read_raw_tables(spark, raw_dir, FEATURE_RAW, fmt="csv", parallel=False)
+    store = new_store(spark, "feature_store", bronze_format="csv")
+    sj.backfill_features(spark, raw, store, window)
+    return sj.read_gold(spark, store, "feature_store")
+
+
 def gold_feature_store(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The wide gold feature store: clickstream rows with financials and attributes."""
     return feature_store_backfill(spark, raw_dir)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.config import DEFAULT_WINDOW, FEATURE_COLUMNS
 from ledgerlake.functions.cleaning import parse_int
@@ -13,10 +16,13 @@ from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.drift import stability_index
 from ledgerlake.operators.gold import GOLD_COLUMNS, label_store
 from ledgerlake.operators.history import features_at, trailing_means
+from ledgerlake.operators.scoring import risk_scores
 from ledgerlake.plans import store_jobs as sj
 from ledgerlake.sources.raw import read_raw
+from ledgerlake.sources.store import new_run_folder
 
-SCORED_SINCE = dt.date(2024, 1, 1)  #: months before this one form the baseline for drift
+SCORED_SINCE = dt.date(2024, 1, 1)  #: models and baselines know only what lies before
+log = logging.getLogger(__name__)
 
 
 def _bronze(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
@@ -48,6 +54,26 @@ def labels_with_features_at_start(spark: SparkSession, raw_dir: str) -> DataFram
         *labels.columns, *[f"{t}_date" for t in tables], *features)
 
 
+def default_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Default risk of loans started since 2024, learned from those started before.
+
+    Logs the area under the ROC curve on the scored loans.
+    """
+    folder = new_run_folder(spark, "default_risk")
+    labels_with_features_at_start(spark, raw_dir).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    features = [c for c in GOLD_COLUMNS if c not in ("Customer_ID", "snapshot_date")]
+    start = F.col("loan_start_date")
+    scores = risk_scores(rows.where(start < F.lit(SCORED_SINCE)), rows.where(start >= F.lit(SCORED_SINCE)), features)
+    scores.select("loan_id", "Customer_ID", "snapshot_date", "loan_start_date", "label", "score").write.parquet(
+        f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    if scores.select("label").distinct().count() == 2:
+        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scores)
+        log.info("area under the ROC curve on the scored loans: %.3f", area)
+    return scores
+
+
 def feature_stability_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Population stability index of every numeric feature, each month since 2024 against the time before."""
     tables = {}

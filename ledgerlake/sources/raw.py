@@ -25,13 +25,14 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV with every column as text.
 
     Doubled quotes inside quoted fields are read back as one quote, and
-    leading or trailing spaces are kept, so values arrive as delivered.
+    leading or trailing spaces are kept, so values arrive as delivered. A quoted
+    value may hold line breaks, so each file is read by one task: land many files.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
