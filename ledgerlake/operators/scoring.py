@@ -11,15 +11,17 @@ from pyspark.sql import types as T
 BUCKETS = 64  #: places for the categories of a column, whatever values turn up
 
 
+def one_hot(place: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda at: (at == place).cast("double"))
+
+
 def feature_values(rows: DataFrame, features: list[str]) -> Column:
     """Numbers on a signed logarithmic scale, which of them are missing, and hashed categories."""
     numbers, categories = [], []
     for name in features:
         value = F.col(name)
         if isinstance(rows.schema[name].dataType, T.StringType):
-            place = F.pmod(F.xxhash64(F.coalesce(F.lower(F.trim(value)), F.lit(""))), F.lit(BUCKETS))
-            categories.append(F.transform(
-                F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda at, place=place: (at == place).cast("double")))
+            categories.append(one_hot(F.pmod(F.xxhash64(F.coalesce(F.lower(F.trim(value)), F.lit(""))), F.lit(BUCKETS))))
         else:
             size = F.signum(value) * F.log1p(F.abs(value))
             numbers += [F.coalesce(size, F.lit(0.0)), value.isNull().cast("double")]
@@ -34,7 +36,7 @@ def risk_scores(known: DataFrame, rows: DataFrame, features: list[str]) -> DataF
     """
     if known.isEmpty():
         return rows.withColumn("score", F.lit(0.5))
-    learner = LogisticRegression(regParam=0.01, maxIter=50)
+    learner = LogisticRegression(regParam=0.1, maxIter=50)
     vector = array_to_vector(feature_values(known, features)).alias("features")
     model = learner.fit(known.select("label", vector))
     # The model is a short list of weights, so scoring is a plain expression.

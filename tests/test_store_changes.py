@@ -76,5 +76,7 @@ def test_risk_scores(spark):
     scores = [r["score"] for r in risk_scores(known, asked, ["n", "word"]).collect()]
     assert scores[0] == scores[1] > 0.5 > scores[2]
     assert all(0 <= s <= 1 for s in scores)
+    by_word = [r["score"] for r in risk_scores(known, asked.where("word in ('a', 'b')"), ["word"]).collect()]
+    assert by_word[0] == by_word[1] > 0.5 > by_word[2]
     nothing = risk_scores(known.where("false"), asked, ["n", "word"]).select("score").distinct().collect()
     assert [tuple(r) for r in nothing] == [(0.5,)]
