@@ -195,4 +195,5 @@ def decode(ids: Column | str, ranks: str | None = None) -> Column:
         flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
         return pa.array([coder.decode(flat[i:j].tolist()) for i, j in zip(ends, ends[1:])], pa.binary())
 
-    return text(ids)
+    # Given the encoder's output as it is, Spark would encode once more within this function's own pass.
+    return text(F.coalesce(ids, F.array().cast("array<int>")))
