@@ -2,10 +2,14 @@
 
 Raw rows land as Parquet files in a landing folder, in arrival order. Each
 stream reads new files as they appear (oldest first), applies the same
-bronze cut and silver or gold transform as the batch jobs, and appends to a
-month-partitioned table through Spark's file sink. The sink's commit log
-and the query checkpoint make every file count exactly once across stops
-and restarts, and a late row simply lands in its own month's folder.
+bronze cut and silver or gold transform as the batch jobs, and adds the rows
+to a month-partitioned table. A micro-batch writes to a folder of its own in
+each month it has rows for, so a batch that is repeated after a stop replaces
+what it wrote, and a late row simply lands in its own month.
+
+The tables are those of the batch jobs, which may replace whole months of them
+once a stream has stopped or waits for new files. A table's streams keep their
+checkpoint for as long as the table lives: its path names their folders.
 
 The streams keep no per-row state: the checkpoint holds offsets (file
 names) only, so personal columns never reach it; they are dropped before
@@ -15,7 +19,11 @@ counter per source and window month.
 
 from __future__ import annotations
 
-from typing import Callable
+import datetime as dt
+import hashlib
+import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +35,8 @@ from ledgerlake.operators import quality as q
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.gold import label_store
+from ledgerlake.plans.store_jobs import FEATURE_TABLES, RunReport, Store, write_gold_features
+from ledgerlake.sources.store import PARTITION, month_dir, read_store
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType,
@@ -42,18 +52,51 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType,
     return reader.parquet(landing)
 
 
-def _append(df: DataFrame, out: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    w = (df.writeStream.format("parquet").outputMode("append").partitionBy("snapshot_date")
-         .option("checkpointLocation", checkpoint).queryName(name))
+def _add_rows(rows: DataFrame, table: str, part: str) -> None:
+    """Add rows to their months of a table, as the folder ``part`` of each; an earlier one is replaced."""
+    months = [r[PARTITION] for r in rows.select(PARTITION).distinct().collect()]  # at most the window's months
+
+    def add(month: dt.date) -> None:
+        (rows.where(F.col(PARTITION) == F.lit(month)).drop(PARTITION).hint("rebalance")
+         .write.mode("overwrite").parquet(os.path.join(month_dir(table, month), part)))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(add, months))
+
+
+def _start(rows: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+           available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch of ``rows`` to ``add``, which may use it several times."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            add(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start(out)
+    return w.start()
+
+
+def _append(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str, name: str,
+            available_now: bool) -> StreamingQuery:
+    """Add streamed rows to each of ``tables`` (path to transform), all from one read."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        for table, transform in tables.items():
+            _add_rows(transform(batch), table, f"stream-{stream}-{batch_id}")
+
+    return _start(rows, add, checkpoint, name, available_now)
 
 
 def _layer_stream(transform: Callable[[DataFrame], DataFrame], spark: SparkSession, landing: str,
-                   schema: T.StructType, out: str, checkpoint: str, name: str, window: Window,
-                   files_per_batch: int | None, available_now: bool) -> StreamingQuery:
+                  schema: T.StructType, out: str, checkpoint: str, name: str, window: Window,
+                  files_per_batch: int | None, available_now: bool) -> StreamingQuery:
     raw = read_landing(spark, landing, schema, files_per_batch)
-    return _append(transform(select_snapshots(raw, window)), out, checkpoint, name, available_now)
+    return _append(transform(select_snapshots(raw, window)), {out: lambda rows: rows}, checkpoint, name, available_now)
 
 
 def bronze_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
@@ -82,18 +125,15 @@ def attributes_silver_stream(spark: SparkSession, landing: str, schema: T.Struct
 
 def financials_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                              window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Raw financials to monthly silver financials (rows passing every rule)."""
-    return _layer_stream(sv.silver_financials, spark, landing, schema, out, checkpoint,
-                          "financials_silver", window, files_per_batch, available_now)
-
+                             available_now: bool = True, quarantine: str | None = None) -> StreamingQuery:
+    """Raw financials to monthly silver financials (rows passing every rule).
 
-def financials_quarantine_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str,
-                                 checkpoint: str, window: Window = DEFAULT_WINDOW,
-                                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Raw financials that break a rule, as delivered, to a monthly quarantine."""
-    return _layer_stream(q.financials_quarantine, spark, landing, schema, out, checkpoint,
-                          "financials_quarantine", window, files_per_batch, available_now)
+    With ``quarantine``, the same read also keeps the other rows, as delivered, in
+    a monthly table there.
+    """
+    tables = {out: sv.silver_financials} | ({quarantine: q.financials_quarantine} if quarantine else {})
+    raw = read_landing(spark, landing, schema, files_per_batch)
+    return _append(select_snapshots(raw, window), tables, checkpoint, "financials_silver", available_now)
 
 
 def loan_label_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
@@ -108,6 +148,45 @@ def loan_label_stream(spark: SparkSession, landing: str, schema: T.StructType, o
                           out, checkpoint, "loan_labels", window, files_per_batch, available_now)
 
 
+def gold_features_stream(spark: SparkSession, store: Store, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Join the gold feature store anew for each month whose silver tables have new files.
+
+    A financials or attributes row that arrives late thereby joins the clickstream
+    rows that are already in gold. Months are replaced whole, so repeats change nothing.
+    """
+    # One pattern for all tables, as those without any row have no folder yet. Batch jobs may
+    # replace files after they were listed; their new files follow.
+    files = (spark.readStream.schema("Customer_ID string").option("recursiveFileLookup", True)
+             .option("ignoreMissingFiles", True)
+             .parquet(store.path("silver", f"{{{','.join(FEATURE_TABLES)}}}")))
+    month = F.regexp_extract("_metadata.file_path", f"{PARTITION}=([^/]+)", 1).cast("date")
+    months = files.select(month.alias(PARTITION))
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        changed = sorted(r[PARTITION] for r in batch.distinct().collect())
+        write_gold_features(spark, store, changed, RunReport(f"gold-stream-{batch_id}"))
+
+    return _start(months, join, checkpoint, "gold_features", available_now)
+
+
+def update_feature_store(spark: SparkSession, landings: dict[str, tuple[str, T.StructType]], store: Store,
+                         checkpoint: str, window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None) -> None:
+    """Bring silver and gold features up to date with all files that have landed, then return.
+
+    ``landings`` holds the landing folder and schema of ``attributes``,
+    ``financials`` and ``clickstream``. Progress is kept under ``checkpoint``; a
+    call after a stop goes on from there.
+    """
+    streams = {"attributes": attributes_silver_stream, "financials": financials_silver_stream,
+               "clickstream": clickstream_silver_stream}
+    running = [streams[t](spark, landing, schema, store.path("silver", t), os.path.join(checkpoint, t), window,
+                          files_per_batch) for t, (landing, schema) in landings.items()]
+    for stream in running:
+        stream.awaitTermination()
+    gold_features_stream(spark, store, os.path.join(checkpoint, "gold")).awaitTermination()
+
+
 def bronze_audit_stream(spark: SparkSession, landings: dict[str, tuple[str, T.StructType]], out: str,
                         checkpoint: str, window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -138,7 +217,5 @@ def bronze_audit_stream(spark: SparkSession, landings: dict[str, tuple[str, T.St
 
 
 def read_stream_table(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """Read a stream's output table (through the sink's commit log), in schema order."""
-    from ledgerlake.sources.store import read_store
-
+    """Read a stream's output table, in schema order."""
     return read_store(spark, out, schema)

@@ -11,7 +11,8 @@ from ledgerlake.config import DEFAULT_WINDOW
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
-from ledgerlake.operators.gold import LABEL_SCHEMA, label_store
+from ledgerlake.operators.gold import LABEL_SCHEMA, gold_feature_store, label_store
+from ledgerlake.plans.store_jobs import FEATURE_TABLES, RAW_OF, SILVER, Store, read_gold, rerun_month
 from ledgerlake.sources.raw import read_raw
 from ledgerlake.sources.store import new_run_folder
 from ledgerlake.streaming import layer_streams as ls
@@ -53,10 +54,12 @@ def test_label_and_quarantine_streams_equal_batch(spark, sf001):
         ls.loan_label_stream(spark, os.path.join(lp, "*"), loans.schema, os.path.join(run, "labels"),
                              os.path.join(run, "_cp_labels")).awaitTermination()
     for _ in _land_in_order(fin, fp, 2):
-        ls.financials_quarantine_stream(spark, os.path.join(fp, "*"), fin.schema, os.path.join(run, "q"),
-                                        os.path.join(run, "_cp_q")).awaitTermination()
+        ls.financials_silver_stream(spark, os.path.join(fp, "*"), fin.schema, os.path.join(run, "fin_silver"),
+                                    os.path.join(run, "_cp_q"), quarantine=os.path.join(run, "q")).awaitTermination()
     labels = ls.read_stream_table(spark, os.path.join(run, "labels"), LABEL_SCHEMA)
     assert _rows(labels) == _rows(label_store(sv.silver_loan_daily(select_snapshots(loans, DEFAULT_WINDOW))))
+    silver = ls.read_stream_table(spark, os.path.join(run, "fin_silver"), sv.FINANCIALS_SCHEMA)
+    assert _rows(silver) == _rows(sv.silver_financials(select_snapshots(fin, DEFAULT_WINDOW)))
     expected_q = q.financials_quarantine(select_snapshots(fin, DEFAULT_WINDOW))
     got_q = spark.read.parquet(os.path.join(run, "q")).select(*expected_q.columns)
     assert _rows(got_q) == _rows(expected_q)
@@ -96,3 +99,39 @@ def test_attributes_stream_keeps_personal_data_out_of_output_and_checkpoint(spar
                     blob = fh.read()
                 assert not ssn.search(blob), os.path.join(root, f)
                 assert not any(n.encode() in blob for n in names if len(n) > 6), os.path.join(root, f)
+
+
+def test_batch_job_replaces_a_month_of_streamed_labels(spark, sf001):
+    loans = read_raw(spark, sf001, "lms_loan_daily", parallel=False)
+    run = new_run_folder(spark, "stream-test")
+    landing, store = os.path.join(run, "landing"), Store(os.path.join(run, "store"))
+    out, cp = store.path("gold", "label_store"), os.path.join(run, "_cp")
+    expected = _rows(label_store(sv.silver_loan_daily(select_snapshots(loans, DEFAULT_WINDOW))))
+    month = max((r[-1] for r in expected), key=[r[-1] for r in expected].count)
+    for i in _land_in_order(loans, landing, 2):
+        ls.loan_label_stream(spark, os.path.join(landing, "*"), loans.schema, out, cp).awaitTermination()
+    rerun_month(spark, {"lms_loan_daily": loans}, store, month, gold="label_store")
+    assert _rows(read_gold(spark, store, "label_store")) == expected
+
+
+def test_repeated_batch_replaces_what_it_wrote(spark, tmp_path):
+    rows = spark.sql("select 1 as a, date'2024-01-01' as snapshot_date union all select 2, date'2024-02-01'")
+    for part in ("stream-x-0", "stream-x-0", "stream-x-1"):
+        ls._add_rows(rows, str(tmp_path / "table"), part)
+    assert sorted(r["a"] for r in ls.read_stream_table(spark, str(tmp_path / "table"), rows.schema).collect()) == [1, 1, 2, 2]
+
+
+def test_late_rows_reach_gold_rows_already_written(spark, sf001):
+    raws = {t: read_raw(spark, sf001, RAW_OF[t], parallel=False) for t in FEATURE_TABLES}
+    run = new_run_folder(spark, "stream-test")
+    store = Store(os.path.join(run, "store"))
+    landings = {t: (os.path.join(run, t, "*"), raws[t].schema) for t in FEATURE_TABLES}
+    for late in (False, True):
+        for t in FEATURE_TABLES:  # every clickstream row lands first, half of the others late
+            half = F.pmod(F.xxhash64("Customer_ID"), F.lit(2)) == 0
+            part = raws[t].where(F.lit(not late) if t == "clickstream" else half if late else ~half)
+            part.write.parquet(os.path.join(run, t, f"late-{late}"))
+        ls.update_feature_store(spark, landings, store, os.path.join(run, "_cp"))
+    silver = {t: SILVER[t][0](select_snapshots(raws[t], DEFAULT_WINDOW)) for t in FEATURE_TABLES}
+    expected = gold_feature_store(silver["clickstream"], silver["financials"], silver["attributes"])
+    assert _rows(read_gold(spark, store)) == _rows(expected)
