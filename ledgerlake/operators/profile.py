@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.cleaning import is_number, is_ssn, number_before_underscore, parse_number, strip_underscores
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.operators.stats import exact_quantiles, ranged_counts, unpivot_values, weighted_moments
+from ledgerlake.sources.store import shared_root
 
 # Text tokens that spreadsheet and dataframe tools read as a missing value.
 MISSING_TOKENS = [
@@ -69,6 +70,14 @@ def numeric_long(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     ])
 
 
+def _exact_statistics(ranged: DataFrame) -> DataFrame:
+    """Moments, extremes and quartiles per table and column from counted, range-partitioned values."""
+    by = ["table", "column"]
+    quart = exact_quantiles(ranged, by, "value", QUARTILES, ranged=ranged).select(
+        *by, F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+    return weighted_moments(ranged, by, "value").join(quart, by, "left")
+
+
 def describe_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: bool = False,
                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of numeric text columns.
@@ -93,11 +102,7 @@ def describe_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: boo
         stats = stats.select("table", "column", "count", "mean", "std", "min", "max",
                              F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"))
     else:
-        ranged = ranged_counts(long, ["table", "column"], "value")
-        moments = weighted_moments(ranged, ["table", "column"], "value")
-        quart = exact_quantiles(long, ["table", "column"], "value", QUARTILES, ranged=ranged).select(
-            "table", "column", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
-        stats = moments.join(quart, ["table", "column"], "left")
+        stats = _exact_statistics(ranged_counts(long, ["table", "column"], "value"))
     out = listed.join(stats, ["table", "column"], "left")
     return out.select(*[F.coalesce("count", F.lit(0)).cast("long").alias("count") if c == "count" else c
                         for c in cols])
@@ -127,6 +132,45 @@ def describe_categorical(tables: dict[str, tuple[DataFrame, list[str]]]) -> Data
         F.coalesce("unique", F.lit(0)).cast("long").alias("unique"), "top", F.col("freq").cast("long").alias("freq"))
 
 
+def describe_text_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Inferred type, missing cells and summary statistics of every text column.
+
+    Cells that are null, empty or a missing-value token are missing; all others
+    count. A column is a ``number`` if each of these reads as one (so is a column
+    without any), else ``text``. Texts get their distinct values, the most frequent
+    one (ties go to the smallest) and its count; numbers get mean, sample
+    deviation, extremes and exact quartiles. What belongs to the other type is null.
+    Cells are read and counted once; both kinds of statistics start from the counts.
+    """
+    by = ["table", "column"]
+    columns = {t: [f.name for f in df.schema if isinstance(f.dataType, T.StringType)] for t, df in tables.items()}
+    listed = next(iter(tables.values())).sparkSession.createDataFrame(
+        [(t, c, tables[t].columns.index(c) + 1) for t, names in columns.items() for c in names],
+        "table string, column string, position int")
+    cells = _union([unpivot_values(df, columns[t]).select(F.lit(t).alias("table"), "column", "value")
+                    for t, df in tables.items()])
+    shared_root(cells.sparkSession)
+    counted = cells.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    absent = F.col("value").isNull() | F.col("value").isin("", *MISSING_TOKENS)
+    present = F.when(~absent, F.col("value"))
+    found = counted.groupBy(*by).agg(
+        F.sum(F.when(absent, 0).otherwise(F.col("n"))).alias("count"),
+        F.sum(F.when(absent, F.col("n")).otherwise(0)).alias("missing"),
+        F.count(present).alias("unique"),
+        F.min_by(present, F.when(~absent, F.struct(-F.col("n"), "value"))).alias("top"),
+        F.max(F.when(~absent, F.col("n"))).alias("freq"),
+        F.coalesce(F.bool_and(is_number(present)), F.lit(True)).alias("numeric"))
+    numbers = counted.where(~absent).join(F.broadcast(found.where("numeric").select(*by)), by).select(
+        *by, parse_number("value").alias("value"), "n")
+    statistics = _exact_statistics(ranged_counts(numbers, by, "value", rows="n")).drop("count")
+    is_text = ~F.coalesce("numeric", F.lit(True))
+    return listed.join(found, by, "left").join(statistics, by, "left").select(
+        *by, "position", F.when(is_text, "text").otherwise("number").alias("type"),
+        F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("missing", F.lit(0)).alias("missing"),
+        *[F.when(is_text, F.col(c)).alias(c) for c in ("unique", "top", "freq")],
+        "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def date_range(tables: dict[str, DataFrame], column: str = "snapshot_date") -> DataFrame:
     """Earliest and latest parsed date per table; tables lacking the column are skipped."""
     return _union([

@@ -30,15 +30,18 @@ def unpivot_values(df: DataFrame, columns: list[str], value: Column | None = Non
         *keep, F.col(f"__kv.{name}").alias(name), F.col(f"__kv.{value_name}").alias(value_name))
 
 
-def ranged_counts(df: DataFrame, groups: list[str], value: str, partitions: int | None = None) -> DataFrame:
+def ranged_counts(df: DataFrame, groups: list[str], value: str, partitions: int | None = None,
+                  rows: str | None = None) -> DataFrame:
     """Distinct (group, value) pairs with their row counts ``__n``, range-partitioned.
 
     Partitions hold contiguous ranges of (group, value) and are numbered in
     range order (``__pid``). The table is checkpointed to the session's
     checkpoint folder so every reader sees the same partition numbers and the
-    raw input is read only once.
+    raw input is read only once. ``rows`` names a column with the number of rows
+    that each row stands for, if values were counted before.
     """
-    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    count = F.sum(rows) if rows else F.count(F.lit(1))
+    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(count.alias("__n"))
     # Adaptive execution may merge neighbouring ranges; a merged partition is
     # still a contiguous range.
     ranged = (vals.repartitionByRange(partitions, *groups, value) if partitions

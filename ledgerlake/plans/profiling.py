@@ -51,6 +51,12 @@ def describe_categorical(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pf.describe_categorical({t: (raw[t], cols) for t, cols in CATEGORICAL_COLUMNS.items()})
 
 
+def csv_landing_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type, missing cells and statistics of every column of raw tables that landed as CSV."""
+    raw = read_raw_tables(spark, raw_dir, RAW_TABLES, fmt="csv")
+    return pf.describe_text_tables({t: df.drop("received_at") for t, df in raw.items()})
+
+
 def snapshot_date_range(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Earliest and latest parsed snapshot date of each raw source."""
     return pf.date_range(_raw(spark, raw_dir, parallel=False))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlake.operators.profile import describe_categorical
+from ledgerlake.operators.profile import describe_categorical, describe_text_tables
 from ledgerlake.operators.stats import exact_quantiles
 
 
@@ -32,3 +32,20 @@ def test_top_value_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("a",), ("b",), (None,)], "s string")
     row = describe_categorical({"t": (df, ["s"])}).collect()[0]
     assert (row["count"], row["unique"], row["top"], row["freq"]) == (4, 2, "a", 2)
+
+
+def test_text_tables_get_types_and_statistics(spark):
+    rows = [("1", "b", "NA", " "), ("2", "b", "", " "), (" 3e0 ", "a", None, "1"), ("10", "a", "null", "34_"),
+            ("n/a", "c", None, None)]
+    table = spark.createDataFrame(rows, "num string, txt string, none string, mixed string")
+    empty = spark.createDataFrame([], "only string")
+    got = {r["column"]: r.asDict() for r in describe_text_tables({"t": table, "e": empty}).collect()}
+    text = {c: (r["position"], r["type"], r["count"], r["missing"], r["unique"], r["top"], r["freq"]) for c, r in got.items()}
+    assert text == {
+        "num": (1, "number", 4, 1, None, None, None), "txt": (2, "text", 5, 0, 3, "a", 2),
+        "none": (3, "number", 0, 5, None, None, None), "mixed": (4, "text", 4, 1, 3, " ", 2),
+        "only": (1, "number", 0, 0, None, None, None)}
+    names = ["mean", "min", "q25", "q50", "q75", "max"]
+    assert [got["num"][c] for c in names] == [4.0, 1.0, 1.75, 2.5, 4.75, 10.0]
+    assert abs(got["num"]["std"] - (50 / 3) ** 0.5) < 1e-12
+    assert all(got[c][n] is None for c in ("txt", "none", "mixed", "only") for n in [*names, "std"])
