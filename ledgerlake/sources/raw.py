@@ -65,11 +65,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet",
-             parallel: bool = True) -> DataFrame:
+             parallel: bool = False) -> DataFrame:
     """Read one raw source from a landing folder (Parquet or CSV).
 
-    With ``parallel`` (the default) a scan with fewer splits than cores is
-    spread across the cores, see :func:`spread`.
+    With ``parallel`` a scan with fewer splits than cores is spread across the
+    cores, see :func:`spread`; it pays off before heavy work on each row.
     """
     path = raw_path(raw_dir, table, fmt)
     df = read_csv_text(spark, path) if fmt == "csv" else spark.read.parquet(path)
@@ -77,6 +77,6 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None,
-                    fmt: str = "parquet", parallel: bool = True) -> dict[str, DataFrame]:
+                    fmt: str = "parquet", parallel: bool = False) -> dict[str, DataFrame]:
     """Read several raw sources, keyed by table name."""
     return {t: read_raw(spark, raw_dir, t, fmt, parallel) for t in (tables or RAW_TABLES)}
