@@ -1,8 +1,9 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
 Every word has a score: how much likelier it is in toxic texts, as log-odds under
-a Dirichlet prior that pulls rare words towards the average. Words without clear
-evidence cost a little. One linear scan finds all maximal segments of a text, and
+a Dirichlet prior that pulls rare words towards the average. Beginnings of words are
+scored too, as languages with many endings and compounds spread one stem over many
+rare words. Words without clear evidence cost a little. One linear scan finds all maximal segments of a text, and
 extreme-value statistics tell how many segments of such a score chance alone
 would give in a text of that length. A logistic curve, fitted on labelled texts
 that the word scores haven't seen, turns the evidence of a text into a probability.
@@ -11,6 +12,7 @@ that the word scores haven't seen, turns the evidence of a text into a probabili
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +26,9 @@ from ledgerlake.llm.frames import hash_share, labelled_texts
 
 MAX_LABELLED = 12_000  #: most labelled documents that the scores are learned from
 PRIOR = 200.0  #: weight of the Dirichlet prior, in documents
-CLEAR = 3.0  #: standard errors from which a word's log-odds count
+CLEAR = 4.5  #: standard deviations by which a word must be commoner in toxic texts than chance explains
+BEGINNINGS = range(4, 9)  #: lengths of the word beginnings that have scores of their own
+COUNTED = 1_000_000  #: most words and beginnings that one task counts before it passes them on
 COST = 0.15  #: what a word without clear evidence takes from a segment
 PASSAGES = "array<struct<first_word: bigint, words: bigint, score: double, expected: double>>"
 
@@ -38,6 +42,11 @@ def plain_word(word: str) -> str:
     return word[kept[0]:kept[-1] + 1] if kept else ""
 
 
+def beginnings(word: str) -> list[str]:
+    """The beginnings of a plain word, marked by an asterisk, which no plain word ends in."""
+    return [word[:n] + "*" for n in BEGINNINGS if n <= len(word)]
+
+
 def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, as first position, position after the last, and score.
 
@@ -98,7 +107,8 @@ class WordScores(dict):
         self.limit = limit
 
     def __missing__(self, word: str) -> float:
-        score = self.words.get(plain_word(word), 0.0)
+        plain = plain_word(word)
+        score = max(self.words.get(w, 0.0) for w in (plain, *beginnings(plain)))
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -107,9 +117,10 @@ class WordScores(dict):
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """Per word, the toxic and other texts that hold it, near copies counted once.
+    """Per word and beginning, the toxic and other texts that hold it, near copies counted once.
 
     Texts whose three smallest word hashes agree count as copies of one another.
+    The empty word counts all texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +128,36 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             least = [",".join(map(str, sorted(map(xxhash.xxh3_64_intdigest, w))[:3])) for w in words]
             yield pa.record_batch({"label": batch.column("label"), "copy": pa.array(least, pa.string()),
                                    "words": pa.array(words, pa.list_(pa.string()))})
+
+    def passed_on(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
+        for label, found in enumerate(counts):
+            number, none = pa.array(found.values(), pa.int64()), pa.array([0] * len(found), pa.int64())
+            yield pa.record_batch({"word": pa.array(found.keys(), pa.string()), "toxic": number if label else none,
+                                   "other": none if label else number})
+            found.clear()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: tuple[Counter, Counter] = (Counter(), Counter())
+        for batch in batches:
+            for label, words in zip(batch.column("label").to_pylist(), batch.column("words").to_pylist()):
+                counts[label].update({"", *words, *(b for w in words for b in beginnings(w))})
+                if sum(map(len, counts)) > COUNTED:
+                    yield from passed_on(counts)
+        yield from passed_on(counts)
+
     apart = texts.mapInArrow(run, "label int, copy string, words array<string>").dropDuplicates(["copy", "label"])
-    return (apart.select("label", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
-            .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")))
+    return (apart.select("label", "words").mapInArrow(count, "word string, toxic long, other long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+
+
+def _surprise(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
+    """Standard deviations by which words are commoner in toxic texts than their ``share`` of all texts explains.
+
+    This is the signed root of the likelihood ratio, which also holds for small counts.
+    """
+    both = toxic + other
+    ratio = toxic * np.log(toxic / (both * share)) + other * np.log(np.maximum(other, 1) / (both * (1 - share)))
+    return np.sign(toxic - both * share) * np.sqrt(np.maximum(2 * ratio, 0))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> ToxicityModel:
@@ -140,7 +178,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> T
     prior = PRIOR * (toxic + other) / (n_toxic + n_other)
     odds = (np.log((toxic + prior) / (n_toxic + PRIOR - toxic - prior))
             - np.log((other + prior) / (n_other + PRIOR - other - prior)))
-    clear = odds > CLEAR * np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
+    clear = (odds > 0) & (_surprise(toxic, other, n_toxic / (n_toxic + n_other)) > CLEAR)
     model.words = {w: float(o) for w, o in zip(counts.word[clear], odds[clear])}
 
     rest = _passages(texts.where(hash_share("doc_id", 3) == 0), model, ["label"]).select(

@@ -117,6 +117,25 @@ def test_scores_on_held_out_texts(labelled):
     assert all(9 <= p["first_word"] <= 40 for r in held if r["toxic"] for p in r["passages"])
 
 
+def test_toxic_stems_with_many_endings(spark):
+    """Made-up texts: every toxic word is rare, as a made-up stem takes a new ending each time."""
+    draw = random.Random(8)
+    def ending(size):
+        return "".join(draw.choice("abcdeilnorst") for _ in range(size))
+    common = [ending(draw.randint(2, 8)) for _ in range(400)]
+    rows = []
+    for i in range(600):
+        words = [draw.choice(common) for _ in range(80)]
+        if i % 10 == 0:
+            for at in range(10, 40, 6):
+                words[at] = draw.choice(["grumbo", "Snozza"]) + ending(5)
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 400").select("doc_id", "toxic"))
+    found = toxicity.toxic_passages(docs, model).where("doc_id >= 400").collect()
+    assert all((r["probability"] >= 0.7) == (r["doc_id"] % 10 == 0) for r in found)
+
+
 def test_models_without_labels(spark):
     docs, none = documents(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.learn_rules(docs, none).rules == []
