@@ -24,14 +24,14 @@ from ledgerlake.llm.frames import labelled_texts
 MAX_LABELLED = 2_000  #: most labelled documents that a model is fitted on
 BUCKETS = 2**14
 WIDTH = 8
-NGRAM = 3
+NGRAMS = (2, 3, 4)
 AGAIN = "<again>"  #: stands for a word that repeats the one before it
 
 
 def features(word: str) -> list[int]:
     """Vector numbers of a word and of its character n-grams."""
     marked = f"<{word}>"
-    grams = [marked, *(marked[i:i + NGRAM] for i in range(len(marked) - NGRAM + 1))]
+    grams = [marked, *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))]
     return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
 
 

@@ -117,6 +117,11 @@ def test_scores_on_held_out_texts(labelled):
     assert all(9 <= p["first_word"] <= 40 for r in held if r["toxic"] for p in r["passages"])
 
 
+def test_words_share_character_ngrams_of_three_sizes():
+    grams = ["<to>", "<t", "to", "o>", "<to", "to>", "<to>"]
+    assert quality_model.features("to") == [zlib.crc32(g.encode()) % quality_model.BUCKETS for g in grams]
+
+
 def test_toxic_stems_with_many_endings(spark):
     """Made-up texts: every toxic word is rare, as a made-up stem takes a new ending each time."""
     draw = random.Random(8)
