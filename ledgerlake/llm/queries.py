@@ -16,6 +16,7 @@ from ledgerlake.llm import (
     url_filter,
     vector_search,
     web_archives,
+    whitening,
 )
 
 URL_RULES = {
@@ -104,3 +105,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
     return packing.pack(table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding on the four leading components, with equal variance."""
+    items = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.whitened(items)
+    # A deviation beyond the range of a long comes out as null.
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
