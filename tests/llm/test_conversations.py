@@ -115,6 +115,21 @@ def test_trie_of_nothing_and_of_one_long_conversation(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert prefix_trie(empty).collect() == []
     assert [r["depth"] for r in prefix_trie(empty, spark.createDataFrame([(5,)], "conv_id long")).collect()] == [0]
-    long = [(1, t, "user", "x" * (t % 3), "", 0) for t in range(25)]
-    rows = prefix_trie(spark.createDataFrame(long, SCHEMA)).collect()
-    assert sorted(r["depth"] for r in rows) == list(range(26)) and {r["n_leaves"] for r in rows} == {1}
+
+
+def test_trie_of_long_conversations_that_branch_late(spark):
+    turns = [(c, t, "user", str(c if t >= c else t), "", 0) for c in range(1, 120, 2) for t in range(120)]
+    turns += [(1_000 + n, t, "user", str(t), "", 0) for n in range(120) for t in range(n)]  # each goes on from the one before
+    ids = [1_000]
+    trie = prefix_trie(spark.createDataFrame(turns, SCHEMA), spark.createDataFrame([(1_000,)], "conv_id long"))
+    rows = {tuple(r) for r in trie.collect()}
+    convs = {c: [x[3] for x in turns if x[0] == c] for c in {x[0] for x in turns} | set(ids)}
+    members = {}
+    for c, texts in convs.items():
+        for d in range(len(texts) + 1):
+            members.setdefault(tuple(texts[:d]), []).append(c)
+    assert {(r[0], r[1], r[3]) for r in rows} == {(min(m), len(n), len(m)) for n, m in members.items()}
+    root = next(r for r in rows if r[1] == 0)
+    assert root[6] == sum((len(m) - 1) * len(n[-1]) for n, m in members.items() if n)
+    inner = {n[:-1] for n in members if n}
+    assert root[5] == sum(n not in inner for n in members)
