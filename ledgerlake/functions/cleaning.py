@@ -49,11 +49,15 @@ def parse_int(c: ColumnOrName) -> Column:
 
     Surrounding spaces are trimmed; then an optional sign, digits and an
     optional fraction are accepted (``' 12'`` -> 12, ``'41.7'`` -> 41,
-    ``'-0.5'`` and ``'.5'`` -> 0). Anything else, or an int overflow, gives NULL.
+    ``'-0.5'`` -> 0). Anything else, ``'.5'`` included, or an int overflow gives NULL.
     """
+    return F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1).try_cast("int")
+
+
+def truncated_decimal(c: ColumnOrName) -> Column:
+    """Decimal text, as :func:`parse_decimal` reads it, to int, truncating toward zero (``'.5'`` -> 0)."""
     text = F.trim(_col(c))
-    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    return F.coalesce(digits.try_cast("int"), F.when(text.rlike(r"^[+-]?[.][0-9]+$"), F.lit(0)))
+    return F.coalesce(parse_int(text), F.when(text.rlike(DECIMAL_TEXT) & text.rlike(r"^[+-]?[.]"), F.lit(0)))
 
 
 def parse_decimal(c: ColumnOrName, to: str = "float") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.cleaning import is_number, is_ssn, number_before_underscore, parse_number, strip_underscores
 from ledgerlake.functions.dates import parse_date
-from ledgerlake.operators.stats import exact_quantiles, ranged_counts, unpivot_values, weighted_moments
+from ledgerlake.operators.stats import counted_ranges, exact_quantiles, moments, unpivot_values, weighted_moments
 from ledgerlake.sources.store import shared_root
 
 # Text tokens that spreadsheet and dataframe tools read as a missing value.
@@ -70,21 +70,20 @@ def numeric_long(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     ])
 
 
-def _exact_statistics(ranged: DataFrame) -> DataFrame:
-    """Moments, extremes and quartiles per table and column from counted, range-partitioned values."""
+def _quartiles(values: DataFrame, **counts) -> DataFrame:
+    """Exact quartiles of ``value`` per table and column."""
     by = ["table", "column"]
-    quart = exact_quantiles(ranged, by, "value", QUARTILES, ranged=ranged).select(
+    return exact_quantiles(values, by, "value", QUARTILES, **counts).select(
         *by, F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
-    return weighted_moments(ranged, by, "value").join(quart, by, "left")
 
 
 def describe_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: bool = False,
                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of numeric text columns.
 
-    Quartiles are exact with linear interpolation by default: the raw values
-    are reduced once to distinct (column, value, count) rows, which feed both
-    the moments and a distributed rank selection. ``approx=True`` instead
+    Quartiles are exact with linear interpolation by default: a first pass
+    takes the moments and counts values per narrow range, a second one ranks
+    the values of the ranges that hold a quartile. ``approx=True`` instead
     uses bounded-memory sketches whose quartiles are values of the column
     within ``1/accuracy`` of the rank. Every listed column gets a row; its
     statistics are NULL when it has no number.
@@ -102,7 +101,8 @@ def describe_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: boo
         stats = stats.select("table", "column", "count", "mean", "std", "min", "max",
                              F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"))
     else:
-        stats = _exact_statistics(ranged_counts(long, ["table", "column"], "value"))
+        ranges = counted_ranges(long, ["table", "column"], "value")
+        stats = moments(ranges, ["table", "column"]).join(_quartiles(long, ranges=ranges), ["table", "column"])
     out = listed.join(stats, ["table", "column"], "left")
     return out.select(*[F.coalesce("count", F.lit(0)).cast("long").alias("count") if c == "count" else c
                         for c in cols])
@@ -162,7 +162,7 @@ def describe_text_tables(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.bool_and(is_number(present)), F.lit(True)).alias("numeric"))
     numbers = counted.where(~absent).join(F.broadcast(found.where("numeric").select(*by)), by).select(
         *by, parse_number("value").alias("value"), "n")
-    statistics = _exact_statistics(ranged_counts(numbers, by, "value", rows="n")).drop("count")
+    statistics = weighted_moments(numbers, by, "value", "n").drop("count").join(_quartiles(numbers, rows="n"), by)
     is_text = ~F.coalesce("numeric", F.lit(True))
     return listed.join(found, by, "left").join(statistics, by, "left").select(
         *by, "position", F.when(is_text, "text").otherwise("number").alias("type"),

@@ -28,6 +28,8 @@ from ledgerlake.functions.cleaning import (
     parse_decimal,
     parse_int,
     replace_value,
+    strip_underscores,
+    truncated_decimal,
 )
 from ledgerlake.functions.dates import parse_date
 
@@ -66,13 +68,13 @@ def financials_spec() -> list[tuple[str, Column]]:
         ("Customer_ID", ensure_prefix("Customer_ID")),
         ("Annual_Income", clean_decimal("Annual_Income")),
         ("Monthly_Inhand_Salary", parse_decimal("Monthly_Inhand_Salary")),
-        ("Num_Bank_Accounts", parse_int("Num_Bank_Accounts")),
-        ("Num_Credit_Card", parse_int("Num_Credit_Card")),
+        ("Num_Bank_Accounts", truncated_decimal("Num_Bank_Accounts")),
+        ("Num_Credit_Card", truncated_decimal("Num_Credit_Card")),
         ("Interest_Rate", parse_decimal("Interest_Rate")),
         ("Num_of_Loan", clean_decimal("Num_of_Loan")),
         ("Type_of_Loan", F.col("Type_of_Loan")),
-        ("Delay_from_due_date", parse_int("Delay_from_due_date")),
-        ("Num_of_Delayed_Payment", clean_int("Num_of_Delayed_Payment")),
+        ("Delay_from_due_date", truncated_decimal("Delay_from_due_date")),
+        ("Num_of_Delayed_Payment", truncated_decimal(strip_underscores("Num_of_Delayed_Payment"))),
         ("Changed_Credit_Limit", clean_decimal("Changed_Credit_Limit")),
         ("Num_Credit_Inquiries", parse_decimal("Num_Credit_Inquiries")),
         ("Credit_Mix", F.col("Credit_Mix")),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.operators.profile import describe_categorical, describe_text_tables
-from ledgerlake.operators.stats import exact_quantiles
+from ledgerlake.operators.stats import counted_ranges, exact_quantiles, moments
 
 
 def test_interpolated_quartiles(spark):
@@ -49,3 +49,17 @@ def test_text_tables_get_types_and_statistics(spark):
     assert [got["num"][c] for c in names] == [4.0, 1.0, 1.75, 2.5, 4.75, 10.0]
     assert abs(got["num"]["std"] - (50 / 3) ** 0.5) < 1e-12
     assert all(got[c][n] is None for c in ("txt", "none", "mixed", "only") for n in [*names, "std"])
+
+
+def test_quantiles_of_one_crowded_range_and_far_outliers(spark):
+    rng = random.Random(3)
+    rows = [("a", 1e9 + rng.random()) for _ in range(900)] + [("a", v) for v in (-3e32, 1e300, -0.0, 0.0)]
+    rows += [("b", rng.choice([-1, 1]) * 10 ** rng.uniform(-6, 9)) for _ in range(999)] + [("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], partitions=4).collect()}
+    assert got == {g: pytest.approx(list(np.quantile([v for k, v in rows if k == g], [0.25, 0.5, 0.75])), rel=1e-15) for g in "abc"}
+    near = df.where("g = 'a' and v between 1e8 and 1e10")
+    found = moments(counted_ranges(near, ["g"], "v"), ["g"]).first()
+    values = np.array([v for _, v in rows[:900]])
+    assert (found["count"], found["min"], found["max"]) == (900, values.min(), values.max())
+    assert found["mean"] == pytest.approx(values.mean(), rel=1e-14) and found["std"] == pytest.approx(values.std(ddof=1), rel=1e-6)

@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import cleaning as c
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.profile import column_profile
@@ -65,9 +64,25 @@ def test_both_sides_of_each_rule(spark, rule):
     assert [r["failed_rules"] for r in q.financials_quarantine(bronze).collect()] == [[rule]] * len(bad)
 
 
-def test_fractions_without_a_leading_digit(spark):
-    df = spark.createDataFrame([(".5",), ("-.5",), (".",), ("7.",)], "v string")
-    assert [r[0] for r in df.select(c.parse_int("v")).collect()] == [0, 0, None, 7]
+def test_fractions_without_a_leading_digit_count_in_financials_alone(spark):
+    values = [".5", "-.5", ".", "7.", ".5\n", "-0.5", "41.7"]
+    months = [F.lit(MONTHS[0]).alias("snapshot_date")]
+
+    def read(transform, columns, shown):
+        rows = spark.createDataFrame([(v,) for v in values], "v string")
+        bronze = rows.select(*[F.col("v").alias(n) for n in columns], *months)
+        return [tuple(r) for r in transform(bronze).select(*shown).collect()]
+
+    whole = [None, None, None, 7, None, 0, 41]
+    clicks = read(sv.silver_clickstream, ["fe_1", "fe_20", "Customer_ID"], ["fe_1", "fe_20"])
+    assert clicks == [(n, n) for n in whole]
+    loans = read(sv.silver_loan_daily, [n for n in sv.LOANS_SCHEMA.names if n != "snapshot_date"], ["tenure", "installment_num", "mob", "dpd"])
+    assert loans == [(n,) * 4 for n in whole]
+    money = read(sv.clean_financials, [*GOOD],
+                 ["Num_Bank_Accounts", "Num_Credit_Card", "Delay_from_due_date", "Num_of_Delayed_Payment", "Monthly_Balance"])
+    decimals = [0.5, -0.5, None, 7.0, None, -0.5]
+    assert [r[:4] for r in money] == [(n,) * 4 for n in [0, 0, None, 7, None, 0, 41]]
+    assert [r[4] for r in money][:6] == decimals
 
 
 def test_planted_name_column_is_found(spark, tmp_path):
