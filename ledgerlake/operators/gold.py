@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,13 +14,12 @@ from ledgerlake.functions.cleaning import flag_at_least
 from ledgerlake.operators.silver import ATTRIBUTES_SCHEMA, CLICKSTREAM_SCHEMA, FINANCIALS_SCHEMA
 from ledgerlake.sources.store import shared_root
 
-# Keys with at least this many base rows are spread over several join tasks.
+# Keys with at least this many rows in one table are spread over several join tasks.
 HOT_KEY_ROWS = 1_000_000
-# Base rows each salt bucket of a hot key should receive.
+# Rows each bucket of a hot key should receive.
 ROWS_PER_BUCKET = 500_000
 
-_SALT = "__salt"
-_BUCKETS = "__buckets"
+_SALT, _BUCKETS, _OWN, _SPLIT, _MATCHED = "__salt", "__buckets", "__own", "__split", "__matched"
 
 
 def hot_keys(base: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
@@ -41,25 +43,39 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
     keys multiply rows. Columns come out as the keys, the base's other
     columns, then each side's other columns.
 
-    Skew: a key holding a large share of the base (an anonymous customer
-    bucket, say) would otherwise land in one join task, and adaptive skew
-    handling cannot split it inside a chain of joins. So its base rows are
-    spread over several salt buckets and the matching side rows are copied to
-    every bucket of their key; all other keys have one bucket. Hot keys are
-    counted once and broadcast, so each input is shuffled only for its own
-    join. There is at most one hot key per ``hot_rows`` rows of the base.
+    Skew: a key holding a large share of the base or of a side (an anonymous
+    customer bucket, say) would otherwise land in one join task, and adaptive skew
+    handling cannot split it inside a chain of joins. So each table deals its rows
+    of such a key into buckets, and every combination of buckets is a cell of its
+    own. A row is copied to the cells of its bucket, so each combination of rows meets
+    in exactly one cell. All other keys have one cell. Cells stay the same for all
+    joins, so each input is shuffled only once. Hot keys are counted once and
+    broadcast; there is at most one per ``hot_rows`` rows of each table.
     """
     shared_root(base.sparkSession)  # where the checkpoint goes
-    hot = F.broadcast(hot_keys(base, keys, hot_rows, rows_per_bucket).checkpoint())
-    buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
-    out_cols = [*keys, *(c for c in base.columns if c not in keys)]
-    out = base.join(hot, keys, "left").select(
-        *out_cols, F.pmod(F.monotonically_increasing_id(), buckets).cast("int").alias(_SALT))
-    for side in sides:
-        side_cols = [c for c in side.columns if c not in keys]
-        copies = F.explode(F.sequence(F.lit(0), buckets - 1)).alias(_SALT)
-        out = out.join(side.join(hot, keys, "left").select(*keys, *side_cols, copies), [*keys, _SALT], "left")
-        out_cols += side_cols
+    tables = [base, *sides]
+    hot = None
+    for i, table in enumerate(tables):
+        found = hot_keys(table, keys, hot_rows, rows_per_bucket).withColumnRenamed(_BUCKETS, f"{_BUCKETS}{i}")
+        hot = found if hot is None else hot.join(found, keys, "full")
+    hot = F.broadcast(hot.checkpoint())
+    buckets = [F.coalesce(F.col(f"{_BUCKETS}{i}"), F.lit(1)) for i in range(len(tables))]
+
+    def dealt(i: int, *more: Column) -> DataFrame:
+        """Rows of a table with the number of their cell; buckets are its digits."""
+        others = reduce(mul, buckets[i + 1:], F.lit(1))
+        cells = F.sequence(F.lit(0), reduce(mul, buckets) - 1)
+        rows = tables[i].join(hot, keys, "left").withColumn(_OWN, F.pmod(F.monotonically_increasing_id(), buckets[i]))
+        mine = F.filter(cells, lambda cell: F.pmod(F.floor(cell / others), buckets[i]) == F.col(_OWN))
+        return rows.select(*tables[i].columns, *more, F.explode(mine).alias(_SALT))
+
+    split = [(buckets[i] > 1).alias(f"{_SPLIT}{i}") for i in range(1, len(tables))]
+    out, out_cols = dealt(0, *split), [*keys, *(c for c in base.columns if c not in keys)]
+    for i, side in enumerate(sides, 1):
+        out = out.join(dealt(i, F.lit(True).alias(f"{_MATCHED}{i}")), [*keys, _SALT], "left")
+        # A side with several buckets has the key, so a cell without a match is only an empty bucket.
+        out = out.where(~F.col(f"{_SPLIT}{i}") | F.col(f"{_MATCHED}{i}").isNotNull())
+        out_cols += [c for c in side.columns if c not in keys]
     return out.select(*out_cols)
 
 

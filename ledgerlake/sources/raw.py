@@ -9,6 +9,8 @@ landings are read with a header and the same all-text rule.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +27,36 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV with every column as text.
 
     Doubled quotes inside quoted fields are read back as one quote, and
-    leading or trailing spaces are kept, so values arrive as delivered. A quoted
-    value may hold line breaks, so each file is read by one task: land many files.
+    leading or trailing spaces are kept, so values arrive as delivered. Quoted
+    values may hold line breaks. A file with such a value can't be cut anywhere, so
+    one task reads it; all other files are split by size. Which is which, a first
+    look at the quotes of every line tells.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    schema = spark.read.options(**options, multiLine=True).csv(path).schema
+    parts = [spark.read.schema(schema).options(**options, multiLine=broken).csv(files)
+             for broken, files in _files_by_line_breaks(spark, path).items() if files]
+    df = reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
     if "received_at" in df.columns:
         df = df.withColumn("received_at", F.col("received_at").try_cast("timestamp"))
     return df
 
 
+def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files of a landing by whether a quoted value goes on beyond the end of a line.
+
+    Quotes that belong to a value come in pairs, so a line that leaves one open has an odd
+    number. A stray quote has too; its file is then read whole, which is right as well.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), (quotes % 2 == 1).alias("open"))
+             .groupBy("file").agg(F.bool_or("open").alias("broken")).collect())  # one row per file
+    out: dict[bool, list[str]] = {False: [], True: []}
+    for row in found:
+        out[row["broken"]].append(unquote(row["file"]))
+    return out
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cores).
 

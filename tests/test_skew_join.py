@@ -26,6 +26,32 @@ def test_salted_join_matches_plain_join(spark):
     assert salted.count() == 60 * 2 + 2 + 1 + 1
 
 
+def test_keys_that_are_hot_in_any_table_match_plain_join(spark):
+    # Made-up rows: keys with very many rows in one table, in two or in all three.
+    counts = {"one": (1, 50, 0), "both": (20, 30, 2), "all": (12, 15, 11), "none": (2, 1, 3), "bare": (40, 0, 30),
+              "alone": (3, 0, 0), "unmatched": (0, 40, 40)}
+    tables = [spark.createDataFrame([(k, 1, i) for k, n in counts.items() for i in range(n[t])], f"k string, m int, {c} int")
+              for t, c in enumerate("xyz")]
+    plain = tables[0].join(tables[1], ["k", "m"], "left").join(tables[2], ["k", "m"], "left")
+    for per_bucket in (1, 3, 7):
+        salted = join_features(tables[0], tables[1:], ["k", "m"], hot_rows=10, rows_per_bucket=per_bucket)
+        assert _rows(salted) == _rows(plain)
+
+
+def test_rows_of_a_key_that_is_hot_in_a_side_go_to_several_tasks(spark):
+    base = spark.createDataFrame([("a", 1, 0)], "k string, m int, x int")
+    side = spark.range(4_000).select(F.lit("a").alias("k"), F.lit(1).alias("m"), F.col("id").alias("y"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_features(base, [side], ["k", "m"], hot_rows=1_000, rows_per_bucket=200)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["count"] for r in tasks) == 4_000 and max(r["count"] for r in tasks) < 2_000
+
+
 def test_every_hot_key_is_split(spark):
     base = spark.range(12_000).select((F.col("id") % 1_200).cast("string").alias("k"), F.lit(1).alias("m"))
     rows = hot_keys(base, ["k", "m"], hot_rows=10, rows_per_bucket=4).collect()

@@ -75,3 +75,21 @@ def test_rows_of_other_months_are_not_written(spark):
     counts = write_snapshots(spark.createDataFrame([("x", FEB), ("y", MAR)], SCHEMA), root, [FEB])
     assert counts == {FEB: 1}
     assert _rows(read_store(spark, root, SCHEMA)) == [("a", JAN), ("x", FEB)]
+
+
+def test_csv_files_are_split_unless_values_hold_line_breaks(spark, tmp_path):
+    folder = tmp_path / "a landing"
+    folder.mkdir()
+    (folder / "plain.csv").write_text("k,v\n" + "".join(f'{i},"a ""quoted"" one, {i}"\n' for i in range(5_000)))
+    (folder / "broken.csv").write_text('k,v\nx,"one\n""two""\n"\ny,5\n')
+    (folder / "stray.csv").write_text('k,v\nz,5" wide\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = read_csv_text(spark, str(folder))
+        parts = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = dict(df.collect())
+    assert len(got) == 5_003 and got["17"] == 'a "quoted" one, 17'
+    assert (got["x"], got["y"], got["z"]) == ('one\n"two"\n', "5", '5" wide')
+    assert parts > 5
