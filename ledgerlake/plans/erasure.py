@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ def customer_core(key: Column) -> Column:
 def erase_customers(spark: SparkSession, store: sj.Store, requests: DataFrame) -> DataFrame:
     """Delete all rows of the customers named in ``requests`` (column ``Customer_ID``, any form).
 
-    Covers the twelve bronze, silver, gold and quarantine tables of a store with
-    Parquet bronze. Only months that hold such a row are written anew. Returns one
-    row per table with the rows before, erased, and found on reading it again.
+    Covers all bronze, silver, gold and quarantine tables that a store with Parquet
+    bronze has. Only months that hold such a row are written anew. Returns one row
+    per table with the rows before, erased, and found on reading it again.
     """
     if store.bronze_format != "parquet":
         raise ValueError("erasure needs bronze tables stored as Parquet")
@@ -34,13 +35,21 @@ def erase_customers(spark: SparkSession, store: sj.Store, requests: DataFrame) -
     for layer, table in STORED:
         path = store.path(layer, table)
         # Files are read with the columns they carry, so nothing else about a row changes.
-        rows = spark.read.option("mergeSchema", True).parquet(path).withColumn("__core", core)
-        marked = rows.join(requests, "__core", "left").drop("__core")
+        try:
+            rows = spark.read.option("mergeSchema", True).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                continue  # this store never had the table
+            raise
+        marked = rows.withColumn("__core", core).join(requests, "__core", "left").drop("__core")
         months = marked.groupBy("snapshot_date").agg(F.count("*").alias("rows"), F.count("__asked").alias("asked")).collect()
         touched = [m["snapshot_date"] for m in months if m["asked"]]
         if touched:
             kept = marked.where(F.col("snapshot_date").isin(touched) & F.col("__asked").isNull()).drop("__asked")
-            append_manifest(spark, store.root, [(table, layer, write_snapshots(kept, path, touched))], run_id)
+            left = {m["snapshot_date"]: m["rows"] - m["asked"] for m in months if m["asked"]}
+            write_snapshots(kept, path, touched, counts=left)
+            columns = {(table, layer): kept.columns}
+            append_manifest(spark, store.root, [(table, layer, left)], run_id, columns)
         report.append((layer, table, sum(m["rows"] for m in months), sum(m["asked"] for m in months),
                        spark.read.parquet(path).count()))
     return spark.createDataFrame(

@@ -5,7 +5,8 @@ table, so code written as a loop over months keeps working. Every call is
 the same Spark job the set-based backfills run, narrowed to one month: the
 month is replaced in place, other months are never touched, and a month
 with no rows ends empty. Prefer the backfills in ``store_jobs`` for ranges
-of months: they read each raw source once for all months.
+of months: they read each raw source once for all months. Columns that a
+source has begun to deliver are carried along, as in the backfills.
 
 Layout: bronze and silver tables live in ``<dir>/<name>``, the gold tables
 directly in their own folder, all partitioned by ``snapshot_date``.
@@ -17,12 +18,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.config import LABEL_DPD, LABEL_MOB, Window
+from ledgerlake.config import FEATURE_SOURCES, LABEL_DPD, LABEL_MOB, Window, new_columns
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.gold import GOLD_SCHEMA, LABEL_SCHEMA, gold_feature_store, label_store
+from ledgerlake.plans.store_jobs import text_columns
 from ledgerlake.sources.raw import read_csv_text
-from ledgerlake.sources.store import read_snapshot, write_snapshots
+from ledgerlake.sources.store import read_snapshot, stored_columns, write_snapshots
 
 SILVER_OF = {
     "attributes": (sv.silver_attributes, sv.ATTRIBUTES_SCHEMA),
@@ -61,7 +63,8 @@ def _process_silver(name: str, snapshot_date_str: str, bronze_dir: str, silver_d
     month = Window.single(snapshot_date_str)
     transform, schema = SILVER_OF[name]
     bronze = _read_month(spark, os.path.join(bronze_dir, name), month)
-    return _write_month(transform(bronze), os.path.join(silver_dir, name), month, schema)
+    new = new_columns(FEATURE_SOURCES[name], bronze.columns)
+    return _write_month(transform(bronze, new), os.path.join(silver_dir, name), month, text_columns(schema, new))
 
 
 def process_silver_attributes(snapshot_date_str: str, bronze_features_dir: str, silver_features_dir: str,
@@ -86,10 +89,13 @@ def process_feature_store_gold_table(snapshot_date_str: str, silver_features_dir
                                      gold_feature_store_dir: str, spark: SparkSession) -> DataFrame:
     """One month of the gold feature store from the three silver tables of that month."""
     month = Window.single(snapshot_date_str)
-    tables = {n: read_snapshot(spark, os.path.join(silver_features_dir, n), month.start, schema)
-              for n, (_, schema) in SILVER_OF.items()}
+    tables = {}
+    for name, (_, schema) in SILVER_OF.items():
+        path = os.path.join(silver_features_dir, name)
+        new = new_columns(FEATURE_SOURCES[name], stored_columns(spark, path, month.months))
+        tables[name] = read_snapshot(spark, path, month.start, text_columns(schema, new))
     gold = gold_feature_store(tables["clickstream"], tables["financials"], tables["attributes"])
-    return _write_month(gold, gold_feature_store_dir, month, GOLD_SCHEMA)
+    return _write_month(gold, gold_feature_store_dir, month, text_columns(GOLD_SCHEMA, gold.columns))
 
 
 def process_bronze_table(date_str: str, bronze_lms_directory: str, spark: SparkSession,

@@ -23,13 +23,14 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.config import DEFAULT_WINDOW, FEATURE_SOURCES, LABEL_DPD, LABEL_MOB, LOAN_SOURCE, Window, new_columns
 from ledgerlake.operators import quality as q
 from ledgerlake.operators.bronze import bronze_schema, select_snapshots
+from ledgerlake.operators.changes import NO_ROWS, month_digests
 from ledgerlake.operators.gold import GOLD_SCHEMA, LABEL_SCHEMA, gold_feature_store, label_store
 from ledgerlake.operators.silver import (
     ATTRIBUTES_SCHEMA,
@@ -43,7 +44,6 @@ from ledgerlake.operators.silver import (
 )
 from ledgerlake.sources.store import (
     append_manifest,
-    observed_metrics,
     read_manifest,
     read_snapshot,
     read_store,
@@ -89,26 +89,31 @@ class Store:
 
 @dataclass
 class RunReport:
-    """Rows per (table, layer, month) written by one run, plus raw rows read."""
+    """Rows per (table, layer, month) written by one run, plus raw rows read.
+
+    ``columns`` are those written per table and layer; ``changed`` names the months per
+    raw source that a refresh found to differ.
+    """
 
     run_id: str
     counts: dict[tuple[str, str], dict[dt.date, int]] = field(default_factory=dict)
     raw_rows: dict[str, int] = field(default_factory=dict)
+    columns: dict[tuple[str, str], list[str]] = field(default_factory=dict)
+    changed: dict[str, list[dt.date]] = field(default_factory=dict)
 
 
 # ------------------------------------------------------------------ layers
 
 def write_bronze(spark: SparkSession, raw: DataFrame, store: Store, table: str, window: Window,
                  months: list[dt.date], report: RunReport) -> None:
-    """Cut one raw source into the requested bronze months in one scan."""
+    """Cut one raw source into the requested bronze months in one scan, and count its rows."""
     if not months:
         return
-    obs = Observation(f"raw_{table}_{uuid.uuid4().hex[:8]}")
-    counted = raw.observe(obs, F.count(F.lit(1)).alias("rows"))
     subset = None if set(months) == set(window.months) else months
-    bronze = select_snapshots(counted, window, subset)
+    bronze = select_snapshots(raw, window, subset)
     counts = _write(bronze, store.path("bronze", table), months, store.bronze_format)
-    report.raw_rows[RAW_OF[table]] = int(observed_metrics(obs).get("rows", 0) or 0)
+    # Not counted while writing, as a repeated scan would count twice. Parquet's footers answer this alone.
+    report.raw_rows[RAW_OF[table]] = raw.count()
     report.counts[(table, "bronze")] = counts
 
 
@@ -131,16 +136,21 @@ def write_silver(spark: SparkSession, store: Store, table: str, raw_schema: T.St
     silver = transform(bronze, new_columns(RAW_OF[table], raw_schema.names))
     counts = write_snapshots(silver, store.path("silver", table), months, rebalance=False)
     report.counts[(table, "silver")] = counts
+    report.columns[(table, "silver")] = silver.columns
     if store.quarantine and table in QUARANTINE:
         rejected = QUARANTINE[table](bronze)
         report.counts[(table, "quarantine")] = write_snapshots(rejected, store.path("quarantine", table), months)
 
 
+def text_columns(schema: T.StructType, names: Sequence[str]) -> T.StructType:
+    """``schema`` and a text column for each of ``names`` that it lacks."""
+    return T.StructType([*schema, *[T.StructField(c, T.StringType()) for c in names if c not in schema.names]])
+
+
 def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.date] | None = None,
                 new: Sequence[str] = ()) -> DataFrame:
     """Silver rows of a table; ``new`` names text columns that its source has begun to deliver."""
-    schema = T.StructType([*SILVER[table][1], *[T.StructField(c, T.StringType()) for c in new]])
-    df = read_store(spark, store.path("silver", table), schema)
+    df = read_store(spark, store.path("silver", table), text_columns(SILVER[table][1], new))
     return df if months is None else df.where(F.col("snapshot_date").isin(months))
 
 
@@ -161,6 +171,7 @@ def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date]
     )
     counts = write_snapshots(gold, store.path("gold", "feature_store"), months)
     report.counts[("feature_store", "gold")] = counts
+    report.columns[("feature_store", "gold")] = gold.columns
 
 
 def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date], report: RunReport,
@@ -250,7 +261,7 @@ def _run_layer(spark: SparkSession, store: Store, report: RunReport, layer: str,
     if layer == "bronze":
         # Raw rows read are kept with the bronze records (layer raw, no month).
         done += [(table, "raw", {None: n}) for table, n in report.raw_rows.items()]
-    append_manifest(spark, store.root, done, report.run_id)
+    append_manifest(spark, store.root, done, report.run_id, report.columns)
     if errors:
         raise errors[0]
 
@@ -337,18 +348,64 @@ def refresh_late(spark: SparkSession, raw: dict[str, DataFrame], store: Store, w
     return run_layers(spark, raw, store, window, per_table, per_table, {gold: gold_todo}, **kw)
 
 
+def changed_months(spark: SparkSession, raw: dict[str, DataFrame], store: Store, window: Window,
+                   tables: list[str]) -> tuple[dict[str, list[dt.date]], dict[tuple[str, dt.date], str]]:
+    """Months per table whose raw rows differ from those in the store, and each month's digest now.
+
+    The store's digests come from the manifest. Where a month was written since it was
+    last compared, they are taken from its bronze rows.
+    """
+    records = read_manifest(spark, store.root).where((F.col("layer") == "bronze") & F.col("snapshot_date").isNotNull())
+    latest = {(r["table"], r["snapshot_date"]): r["digest"] for r in records.groupBy("table", "snapshot_date").agg(
+        F.max_by(F.struct("digest"), "written_at").alias("last")).select("table", "snapshot_date", "last.digest").collect()}
+    changed, digests = {}, {}
+    for table in tables:
+        source = raw[RAW_OF[table]]
+        now = {r["snapshot_date"]: r["digest"] for r in month_digests(select_snapshots(source, window)).collect()}
+        digests |= {(table, m): now.get(m, NO_ROWS) for m in window.months}
+        open_months = [m for m in window.months if (table, m) in latest and latest[table, m] is None]
+        if open_months:
+            stored = read_bronze(spark, store, table, source.schema, open_months)
+            found = {r["snapshot_date"]: r["digest"] for r in month_digests(stored).collect()}
+            latest |= {(table, m): found.get(m, NO_ROWS) for m in open_months}
+        changed[table] = [m for m in window.months if latest.get((table, m)) != digests[table, m]]
+    return changed, digests
+
+
+def refresh_changed(spark: SparkSession, raw: dict[str, DataFrame], store: Store, window: Window,
+                    gold: str = "feature_store", **kw) -> RunReport:
+    """Re-run only the months whose raw rows were changed, added or withdrawn since they were stored.
+
+    For sources that are delivered whole, again and again: arrival times say nothing about
+    what differs, so rows are compared by digests. Bronze and silver are re-run per table,
+    gold for every month in which any of its tables changed. The report's ``changed``
+    names the months. A second call on the same delivery re-runs nothing.
+    """
+    tables = FEATURE_TABLES if gold == "feature_store" else LOAN_TABLES
+    changed, digests = changed_months(spark, raw, store, window, tables)
+    todo = {t: m for t, m in changed.items() if m}
+    report = run_layers(spark, raw, store, window, todo, todo, {gold: set().union(*todo.values())} if todo else {}, **kw)
+    report.changed = {RAW_OF[t]: m for t, m in changed.items()}
+    compared = [(t, "bronze", {m: int(digests[t, m].split("/")[0]) for m in window.months}) for t in tables]
+    append_manifest(spark, store.root, compared, report.run_id, digests=digests)
+    return report
+
+
 # ------------------------------------------------------------------ reads
 
 def read_gold(spark: SparkSession, store: Store, name: str = "feature_store", new: bool = False) -> DataFrame:
     """Every month of a gold table as one DataFrame, columns in gold order.
 
     With ``new``, columns that only some months have follow at the end, null in the
-    others. Finding them reads the footer of every file.
+    others. The manifest names them, so no file is opened to find them.
     """
     path, schema = store.path("gold", name), GOLD[name]
     if new:
-        stored = spark.read.option("mergeSchema", True).parquet(path).schema
-        schema = T.StructType([*schema, *[f for f in stored if f.name not in schema.names]])
+        written = read_manifest(spark, store.root).where((F.col("layer") == "gold") & (F.col("table") == name))
+        latest = written.groupBy("snapshot_date").agg(F.max_by("columns", "written_at").alias("columns"))
+        names = latest.select(F.posexplode("columns")).groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
+        stored = [r["col"] for r in names.collect()]
+        schema = text_columns(schema, stored)
     return read_store(spark, path, schema)
 
 

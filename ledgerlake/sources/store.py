@@ -39,6 +39,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("columns", T.ArrayType(T.StringType())),
+    T.StructField("digest", T.StringType()),
 ])
 
 
@@ -80,7 +82,7 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str = "parquet",
-                    rebalance: bool = True) -> dict[dt.date, int]:
+                    rebalance: bool = True, counts: dict[dt.date, int] | None = None) -> dict[dt.date, int]:
     """Replace the given months of a month-partitioned table with ``df``.
 
     ``df`` must carry a ``snapshot_date`` date column. Rows of other months
@@ -91,6 +93,9 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     ``rebalance`` asks adaptive execution to hash rows by month and then split
     oversized months and merge small ones, so each month lands in a few
     well-sized files even when one month holds a large share of the rows.
+
+    ``counts`` gives the rows per month if they are known. It is needed where ``df`` reads
+    the very months that it replaces, as it can't be counted again afterwards.
     """
     spark = df.sparkSession
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -100,12 +105,13 @@ def write_snapshots(df: DataFrame, root: str, months: list[dt.date], fmt: str =
     if rebalance:
         wanted = wanted.hint("rebalance", PARTITION)
     # Counted after the shuffle, in the tasks that write, so a map task that runs again adds nothing.
-    _writer(wanted.observe(obs, *metrics), fmt).partitionBy(PARTITION).save(root)
-    got = observed_metrics(obs)
-    if got.get("__total__") is None:
-        # Without metrics nothing is known about any month, and only a real count can tell which are empty.
-        got = {r[PARTITION].isoformat(): r["count"] for r in wanted.groupBy(PARTITION).count().collect()}
-    counts = {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
+    _writer(wanted if counts else wanted.observe(obs, *metrics), fmt).partitionBy(PARTITION).save(root)
+    if counts is None:
+        got = observed_metrics(obs)
+        if got.get("__total__") is None:
+            # Without metrics nothing is known about any month, and only a real count can tell which are empty.
+            got = {r[PARTITION].isoformat(): r["count"] for r in wanted.groupBy(PARTITION).count().collect()}
+        counts = {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
     empty = [m for m, n in counts.items() if n == 0]
     if empty:
         schema = T.StructType([f for f in df.schema.fields if f.name != PARTITION])
@@ -131,6 +137,17 @@ def observed_metrics(obs: Observation) -> dict:
         return {}
 
 
+def stored_columns(spark: SparkSession, root: str, months: list[dt.date]) -> list[str]:
+    """Columns that the Parquet files of some months hold; months never written have none."""
+    pattern = os.path.join(root, f"{PARTITION}={{{','.join(m.isoformat() for m in months)}}}")
+    try:
+        return spark.read.option("mergeSchema", True).option("recursiveFileLookup", True).parquet(pattern).columns
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+
+
 def read_store(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read every month of a table as one DataFrame, columns in ``schema`` order.
 
@@ -171,14 +188,18 @@ def read_snapshot(spark: SparkSession, root: str, month: dt.date | str, schema:
 
 
 def append_manifest(spark: SparkSession, store: str,
-                    done: list[tuple[str, str, dict[dt.date | None, int]]], run_id: str) -> None:
+                    done: list[tuple[str, str, dict[dt.date | None, int]]], run_id: str,
+                    columns: dict[tuple[str, str], list[str]] | None = None,
+                    digests: dict[tuple[str, dt.date], str] | None = None) -> None:
     """Record the (table, layer, month) triples a job completed, with row counts.
 
     A ``None`` month records a count without a month (rows read from a source).
+    ``columns`` names the written columns per table and layer, and ``digests`` holds
+    what :func:`~ledgerlake.operators.changes.month_digests` says per table and month.
     """
     now = dt.datetime.now(dt.timezone.utc)
     rows = [
-        (table, layer, m, int(n), run_id, now)
+        (table, layer, m, int(n), run_id, now, (columns or {}).get((table, layer)), (digests or {}).get((table, m)))
         for table, layer, counts in done
         for m, n in sorted(counts.items(), key=lambda kv: (kv[0] is not None, kv[0] or dt.date.min))
     ]

@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.config import DEFAULT_WINDOW, LABEL_DPD, LABEL_MOB, Window
+from ledgerlake.config import DEFAULT_WINDOW, LABEL_DPD, LABEL_MOB, Window, new_columns
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.gold import label_store
-from ledgerlake.plans.store_jobs import FEATURE_TABLES, RunReport, Store, write_gold_features
-from ledgerlake.sources.store import PARTITION, month_dir, read_store
+from ledgerlake.plans.store_jobs import FEATURE_TABLES, RAW_OF, SILVER, RunReport, Store, write_gold_features
+from ledgerlake.sources.store import PARTITION, append_manifest, month_dir, read_store, stored_columns
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType,
@@ -110,8 +110,9 @@ def bronze_stream(spark: SparkSession, landing: str, schema: T.StructType, out:
 def clickstream_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                               window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Raw clickstream rows to monthly silver clickstream."""
-    return _layer_stream(sv.silver_clickstream, spark, landing, schema, out, checkpoint,
+    """Raw clickstream rows to monthly silver clickstream, new columns included."""
+    new = new_columns("feature_clickstream", schema.names)
+    return _layer_stream(lambda b: sv.silver_clickstream(b, new), spark, landing, schema, out, checkpoint,
                           "clickstream_silver", window, files_per_batch, available_now)
 
 
@@ -126,12 +127,13 @@ def attributes_silver_stream(spark: SparkSession, landing: str, schema: T.Struct
 def financials_silver_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                              window: Window = DEFAULT_WINDOW, files_per_batch: int | None = None,
                              available_now: bool = True, quarantine: str | None = None) -> StreamingQuery:
-    """Raw financials to monthly silver financials (rows passing every rule).
+    """Raw financials to monthly silver financials (rows passing every rule), new columns included.
 
     With ``quarantine``, the same read also keeps the other rows, as delivered, in
     a monthly table there.
     """
-    tables = {out: sv.silver_financials} | ({quarantine: q.financials_quarantine} if quarantine else {})
+    new = new_columns("features_financials", schema.names)
+    tables = {out: lambda rows: sv.silver_financials(rows, new)} | ({quarantine: q.financials_quarantine} if quarantine else {})
     raw = read_landing(spark, landing, schema, files_per_batch)
     return _append(select_snapshots(raw, window), tables, checkpoint, "financials_silver", available_now)
 
@@ -153,7 +155,8 @@ def gold_features_stream(spark: SparkSession, store: Store, checkpoint: str,
     """Join the gold feature store anew for each month whose silver tables have new files.
 
     A financials or attributes row that arrives late thereby joins the clickstream
-    rows that are already in gold. Months are replaced whole, so repeats change nothing.
+    rows that are already in gold. Months are replaced whole, so repeats change nothing,
+    and with all columns that their silver files have, whether a stream or a batch job wrote them.
     """
     # One pattern for all tables, as those without any row have no folder yet. Batch jobs may
     # replace files after they were listed; their new files follow.
@@ -165,7 +168,12 @@ def gold_features_stream(spark: SparkSession, store: Store, checkpoint: str,
 
     def join(batch: DataFrame, batch_id: int) -> None:
         changed = sorted(r[PARTITION] for r in batch.distinct().collect())
-        write_gold_features(spark, store, changed, RunReport(f"gold-stream-{batch_id}"))
+        new = {t: new_columns(RAW_OF[t], stored_columns(spark, store.path("silver", t), changed)) for t in FEATURE_TABLES}
+        new = {t: [c for c in names if c not in SILVER[t][1].names] for t, names in new.items()}
+        report = RunReport(f"gold-stream-{batch_id}")
+        write_gold_features(spark, store, changed, report, new)
+        append_manifest(spark, store.root, [(t, layer, n) for (t, layer), n in report.counts.items()], report.run_id,
+                        report.columns)
 
     return _start(months, join, checkpoint, "gold_features", available_now)
 
