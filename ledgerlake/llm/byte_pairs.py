@@ -26,11 +26,12 @@ from ledgerlake.llm.chunk_cache import ChunkCache
 
 #: How texts are cut into words before byte pairs are merged; the rank files expect it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 1_000_000
+#: Limits of what an encoder remembers: up to 50 MB of neighbouring pairs and 40 MB of words.
+REMEMBERED_PAIRS, REMEMBERED_WORDS = 500_000, 200_000
 
 
 class BytePairs:
-    """Encoder and decoder over a dictionary of byte strings to ranks."""
+    """Encoder over a dictionary of byte strings to ranks."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
@@ -47,8 +48,9 @@ class BytePairs:
         self.automaton.make_automaton()
         self.shorter: dict[int, int | None] = {}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.word = lru_cache(maxsize=200_000)(self._word)
+        self.pairs = max(ranks.values()) + 1
+        self.neighbours: dict[int, bool] = {}  # left * pairs + right
+        self.word = lru_cache(maxsize=REMEMBERED_WORDS)(self._word)
         self.chunks = ChunkCache(self.encode_plain)
 
     def halves(self, token: int) -> tuple[bytes, ...]:
@@ -97,7 +99,7 @@ class BytePairs:
                 j += 1
         if len(self.neighbours) >= REMEMBERED_PAIRS:
             self.neighbours.clear()
-        self.neighbours[left, right] = apart
+        self.neighbours[left * self.pairs + right] = apart
         return apart
 
     def next_shorter(self, token: int) -> int | None:
@@ -114,7 +116,7 @@ class BytePairs:
         if whole is not None:
             return (whole,)
         latin, reach, matches = text.decode("latin-1"), self.reach, self.automaton.iter_long
-        sizes, known, shorter = self.sizes, self.neighbours, self.shorter
+        sizes, known, shorter, pairs = self.sizes, self.neighbours, self.shorter, self.pairs
         usable = bytearray(b"\1") * (len(text) + 1)
         found: list[int] = []
         at, token = 0, next(matches(latin[:reach]))[1]
@@ -122,7 +124,7 @@ class BytePairs:
             while token is not None:
                 end = at + sizes[token]
                 if usable[end]:
-                    fits = not found or known.get((found[-1], token))
+                    fits = not found or known.get(found[-1] * pairs + token)
                     if fits or fits is None and self.compatible(found[-1], token):
                         break
                 token = shorter[token] if token in shorter else self.next_shorter(token)
@@ -143,9 +145,6 @@ class BytePairs:
     def encode(self, text: str) -> np.ndarray:
         return self.chunks.ids(text)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with one base64 token and its rank per line."""
@@ -159,6 +158,12 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token of a rank file, which is all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -191,9 +196,8 @@ def decode(ids: Column | str, ranks: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
-        coder = byte_pairs(path)
-        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([coder.decode(flat[i:j].tolist()) for i, j in zip(ends, ends[1:])], pa.binary())
+        token, flat, ends = token_bytes(path).__getitem__, rows.values.to_numpy(), rows.offsets.to_numpy()
+        return pa.array([b"".join(map(token, flat[i:j].tolist())) for i, j in zip(ends, ends[1:])], pa.binary())
 
     # Given the encoder's output as it is, Spark would encode once more within this function's own pass.
     return text(F.coalesce(ids, F.array().cast("array<int>")))
