@@ -9,8 +9,9 @@ still be similar enough are compared on their full sets.
 
 Large groups of copies don't multiply. Equal sets are one node. In each bucket of
 a band, every node is first compared with one hub only. After that, only nodes of
-different components can add a link that matters, and these are compared in
-blocks of bounded size, which return only the links that join components.
+different components can add a link that matters. So nodes outside a bucket's largest
+component are compared with all others, in blocks of bounded size, which return only
+the links that join components.
 """
 
 from __future__ import annotations
@@ -131,7 +132,10 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The full shingle sets of the documents named in ``nodes``, worked out from their texts."""
+    """The full shingle sets of the documents named in ``nodes``, worked out from their texts.
+
+    This is the only step that has to bring ids and texts together, so it is done once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(size)
         for batch in batches:
@@ -159,7 +163,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return _both_sides(pairs, nodes, ["n_shingles", "registers"]).mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` whose full sets share at least ``percent`` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,9 +173,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 shared = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared))
             yield pa.record_batch({c: batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")})
-    pairs = saved(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    return saved(_both_sides(pairs, _full_sets(docs, ends, size), ["shingles"]).mapInArrow(run, "a long, b long"), "links")
+    return saved(_both_sides(pairs, sets, ["shingles"]).mapInArrow(run, "a long, b long"), "links")
 
 
 def _rivals(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -204,7 +206,7 @@ def _likeliest(members: DataFrame, percent: int) -> DataFrame:
     return members.groupBy("bucket", "low", "high").applyInArrow(run, "a long, b long").distinct()
 
 
-def _remaining(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _remaining(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every link between different components that a block still holds, as ``a, b``.
 
     Documents with an open pair get their full sets, and each block compares these in
@@ -239,7 +241,7 @@ def _remaining(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
     block = ["bucket", "low", "high"]
     schema = members.schema
     still = saved(members.groupBy(*block).applyInArrow(involved, schema), "open")
-    return saved(still.join(_full_sets(docs, still, size), "node").groupBy(*block)
+    return saved(still.join(sets, "node").groupBy(*block)
                  .applyInArrow(compare, "a long, b long"), "links")
 
 
@@ -272,21 +274,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     buckets = saved(banded.join(hubs, "bucket").select("band", "bucket", "node", "hub", "size"), "buckets")
     pairs = buckets.where("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = _confirmed(_likely(pairs, nodes, percent), docs, words, percent)
+    sets = _full_sets(docs, buckets, words)
+    links = _confirmed(_likely(pairs, nodes, percent), sets, percent)
     names = components(links)
 
     for thorough in (False, True):
         named = buckets.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-        members = (named.join(mixed.where("least < most").select("bucket"), "bucket")
-                   .withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        parts = named.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where("main.n < all")
+        # Blocks of the largest component are numbered after those of the rest and never meet each other.
+        rest, main = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("main.n"), F.col("main.n")))
+        in_main = F.col("component") == F.col("main.component")
+        part = F.pmod(F.xxhash64("node"), F.when(in_main, main).otherwise(rest)) + F.when(in_main, rest).otherwise(0)
+        members = (named.join(parts, "bucket").withColumn("part", part.cast("int"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), rest - 1 + F.when(in_main, 0).otherwise(main))))
                    .select("band", "bucket", "node", "component", "part",
                            F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
         members = members.join(nodes.select("node", "n_shingles", "registers"), "node")
-        more = (_remaining(members, docs, words, percent) if thorough
-                else _confirmed(_likeliest(members, percent), docs, words, percent))
+        more = (_remaining(members, sets, percent) if thorough
+                else _confirmed(_likeliest(members, percent), sets, percent))
         if not more.isEmpty():
             links = links.unionAll(more)
             names = components(links)

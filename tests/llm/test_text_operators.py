@@ -32,13 +32,14 @@ def vocabulary(name):
 
 def test_byte_pairs_equal_the_library():
     coder = byte_pairs.byte_pairs(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_pairs.token_bytes(vocabulary("byte_bpe_multi_50k.tiktoken"))
     known = tiktoken.Encoding("t", pat_str=byte_pairs.SPLIT, mergeable_ranks=coder.ranks, special_tokens={})
     draw = random.Random(3)
     mixed = ["".join(draw.choice("aab  the\n\tingß中🙂'sl.,!=-0") for _ in range(40)) for _ in range(2000)]
     for text in [t or "" for t in TEXTS] + mixed:
         ids = coder.encode(text).tolist()
         assert ids == known.encode_ordinary(text)
-        assert coder.decode(ids) == text.encode()
+        assert b"".join(map(tokens.get, ids)) == text.encode()
 
 
 def test_encode_and_decode_columns(spark):
