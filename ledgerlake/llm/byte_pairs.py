@@ -178,11 +178,11 @@ def encode(text: Column | str, ranks: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        coder = byte_pairs(path)
-        coded = [coder.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-        flat = np.concatenate([np.empty(0, "<u4"), *coded]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        coder, flat, ends = byte_pairs(path), bytearray(), [0]
+        for text in texts:  # one by one into one buffer, as a batch of long texts takes much memory in any other form
+            flat += coder.encode(text.as_py() or "").tobytes()
+            ends.append(len(flat) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
 
     return ids(text)
 

@@ -141,7 +141,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             found = [shingles.of(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array(found, pa.binary())})
-    texts = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
+    texts = docs.join(wanted.hint("merge"), "doc_id")  # never broadcast, as the ids grow with the documents
     return saved(texts.mapInArrow(run, "node long, shingles binary"), "sets")
 
 
