@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from ledgerlake.config import LABEL_DPD
+from ledgerlake.config import LABEL_DPD, Window
 from ledgerlake.functions.cleaning import flag_at_least
 from ledgerlake.functions.dates import month_floor
 
@@ -100,3 +100,74 @@ def roll_rates(loans: DataFrame, last_month: dt.date) -> DataFrame:
         "snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     return counts.withColumn(
         "share", F.col("loans") / F.sum("loans").over(W.partitionBy("snapshot_date", "from_bucket")))
+
+
+AMOUNTS = ["balance", "overdue_amt", "due_amt", "paid_amt"]
+
+
+def loan_states(loans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per loan and month with ``dpd``, the amounts and ``keep``: the one received last.
+
+    Ties go to the highest ``dpd``, then the highest amounts, null lowest. Rows are
+    combined before they are shuffled, so repeated and restated rows cost little.
+    """
+    values = ["dpd", *AMOUNTS, *keep]
+    last = loans.groupBy("loan_id", "snapshot_date").agg(F.max(F.struct("received_at", *values)).alias("last"))
+    return last.select("loan_id", "snapshot_date", *[F.col(f"last.{c}").alias(c) for c in values])
+
+
+def portfolio_at_risk(states: DataFrame, dpd: int = 30) -> DataFrame:
+    """The loan book per month in money: balance, how much of it is at risk, and what was paid of what fell due.
+
+    A balance is at risk if the loan is at least ``dpd`` days past due. Null amounts count as 0.
+    """
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount.cast("double")), F.lit(0.0))
+
+    sums = states.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("loans"), total(F.col("balance")).alias("balance"), total(F.col("overdue_amt")).alias("overdue"),
+        total(F.col("due_amt")).alias("due"), total(F.col("paid_amt")).alias("paid"),
+        total(F.when(F.col("dpd") >= dpd, F.col("balance"))).alias("balance_at_risk"))
+    return sums.withColumns({"risk_share": F.try_divide("balance_at_risk", "balance"), "paid_share": F.try_divide("paid", "due")})
+
+
+def loans_without_label(panel: DataFrame, window: Window, mob: int) -> DataFrame:
+    """Loans that should have a label by now but have none, with the first reason that holds.
+
+    ``panel`` has ``loan_id``, ``start`` and ``mob`` of all rows as delivered, and their
+    ``month``, which is null outside the monthly snapshots. ``month lost``: a row at ``mob``
+    months on book belongs to no month. ``mob lost``: the loan has a row in the month of
+    its label, with another ``mob`` or none. ``no row``: it has none.
+    """
+    at_label = F.coalesce(F.col("mob") == mob, F.lit(False))
+    loans = panel.groupBy("loan_id").agg(
+        F.min("start").alias("loan_start_date"), F.collect_set("month").alias("months"),  # at most those of the window
+        F.bool_or(at_label & F.col("month").isNotNull()).alias("labelled"),
+        F.bool_or(at_label & F.col("month").isNull()).alias("lost"))
+    due = F.add_months(F.trunc("loan_start_date", "month"), mob)
+    reason = F.when(F.col("lost"), "month lost").when(F.array_contains("months", F.col("label_month")), "mob lost").otherwise("no row")
+    return loans.withColumn("label_month", due).where(
+        ~F.col("labelled") & F.col("label_month").between(F.lit(window.start), F.lit(window.last_month))
+    ).select("loan_id", "loan_start_date", "label_month", reason.alias("reason"))
+
+
+def arrears_signals(states: DataFrame) -> DataFrame:
+    """``states`` with ``outcome`` (30 days past due in the next month) and what a loan's past says about it.
+
+    A signal uses only the loan's rows up to its month. ``outcome`` is null without a
+    row in the next month.
+    """
+    order = W.partitionBy("loan_id").orderBy("snapshot_date")
+    past = order.rowsBetween(W.unboundedPreceding, 0)
+    follows = F.lead("snapshot_date").over(order) == F.add_months("snapshot_date", 1)
+    late = F.coalesce(F.col("dpd") > 0, F.lit(False))
+    return states.withColumns({
+        "outcome": F.when(follows, F.coalesce(F.lead("dpd").over(order) >= 30, F.lit(False)).cast("int")),
+        "dpd_before": F.lag("dpd").over(order),
+        "late_months": F.count_if(late).over(past),
+        "worst_dpd": F.max("dpd").over(past),
+        "unpaid": F.col("due_amt") - F.col("paid_amt"),
+        # A category of its own for each mix of days past due and a missed payment.
+        "standing": F.concat_ws(" ", dpd_bucket(F.col("dpd")), (F.col("overdue_amt") > 0).cast("string"),
+                                (F.col("due_amt") > F.col("paid_amt")).cast("string")),
+    })

@@ -39,6 +39,30 @@ def row_in_force(features: DataFrame) -> DataFrame:
     return rows.select(*KEYS, following.alias("until"), *[F.col(f"row.{c}").alias(c) for c in values])
 
 
+def profile_periods(tables: list[DataFrame]) -> DataFrame:
+    """A customer's values from several tables as periods in which none of them changed.
+
+    In a month, each table counts with the row in force there (see :func:`row_in_force`),
+    or with nulls before its first. Returns ``Customer_ID, valid_from, valid_to`` and the
+    values. Periods have no gaps and don't overlap, and the last one is open: its
+    ``valid_to`` is null. Values that return after a change start a new period.
+    """
+    months, values = None, []
+    for i, features in enumerate(tables):
+        rows = row_in_force(features).drop("until")
+        names = [c for c in rows.columns if c not in KEYS]
+        values += [F.col(f"row{i}.{c}").alias(c) for c in names]
+        rows = rows.select(*KEYS, F.struct(*names).alias(f"row{i}"))
+        months = rows if months is None else months.join(rows, KEYS, "full")
+    order = W.partitionBy("Customer_ID").orderBy("snapshot_date")
+    months = months.select(*KEYS, *[F.last(f"row{i}", ignorenulls=True).over(order).alias(f"row{i}") for i in range(len(tables))])
+    profile = F.col("profile")
+    starts = months.select(*KEYS, F.struct(*values).alias("profile")).withColumn("before", F.lag(profile).over(order)).where(
+        F.col("before").isNull() | ~profile.eqNullSafe(F.col("before")))
+    until = F.add_months(F.lead("snapshot_date").over(order), -1)
+    return starts.select("Customer_ID", F.col("snapshot_date").alias("valid_from"), until.alias("valid_to"), "profile.*")
+
+
 def features_at(labels: DataFrame, tables: dict[str, DataFrame], date: str) -> DataFrame:
     """Add to each label the customer's row of every table that was in force on ``date``.
 

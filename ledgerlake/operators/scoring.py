@@ -28,15 +28,16 @@ def feature_values(rows: DataFrame, features: list[str]) -> Column:
     return F.concat(F.array(*numbers), *categories)
 
 
-def risk_scores(known: DataFrame, rows: DataFrame, features: list[str]) -> DataFrame:
+def risk_scores(known: DataFrame, rows: DataFrame, features: list[str], strength: float = 0.1) -> DataFrame:
     """``rows`` with ``score``, the probability that ``label`` is 1 as learned from ``known``.
 
     Only ``features`` count; labels of ``rows`` are never read. Missing values and
     unseen categories are scored too. If ``known`` is empty, every score is 0.5.
+    ``strength`` is that of the regularisation: less fits ``known`` more closely.
     """
     if known.isEmpty():
         return rows.withColumn("score", F.lit(0.5))
-    learner = LogisticRegression(regParam=0.1, maxIter=50)
+    learner = LogisticRegression(regParam=strength, maxIter=50)
     vector = array_to_vector(feature_values(known, features)).alias("features")
     model = learner.fit(known.select("label", vector))
     # The model is a short list of weights, so scoring is a plain expression.
