@@ -79,6 +79,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_symbols`` those of ``#*$%&|<>``, ``n_marks`` exclamation and question marks,
     ``n_dup_lines`` lines with a word that equal an earlier line, and
     ``n_repeat_words`` words in three-word windows that the text has twice or more.
+    They replace columns of these names.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     solid = _without(whole, SPACE)
@@ -184,6 +185,7 @@ def judged(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words and those with over half of their
     words in repeated windows. ``rejected_by`` is the first learned rule that holds.
+    These and the measures replace columns of the same names.
     """
     return (text_measures(docs)
             .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))

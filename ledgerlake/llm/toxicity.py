@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.llm.frames import hash_share, labelled_texts
 
@@ -29,6 +30,7 @@ PRIOR = 200.0  #: weight of the Dirichlet prior, in documents
 CLEAR = 4.5  #: standard deviations by which a word must be commoner in toxic texts than chance explains
 BEGINNINGS = range(4, 9)  #: lengths of the word beginnings that have scores of their own
 COUNTED = 1_000_000  #: most words and beginnings that one task counts before it passes them on
+COPIES = 0.8  #: share of all their words that two near copies have in common
 COST = 0.15  #: what a word without clear evidence takes from a segment
 PASSAGES = "array<struct<first_word: bigint, words: bigint, score: double, expected: double>>"
 
@@ -119,15 +121,24 @@ class WordScores(dict):
 def _word_counts(texts: DataFrame) -> DataFrame:
     """Per word and beginning, the toxic and other texts that hold it, near copies counted once.
 
-    Texts whose three smallest word hashes agree count as copies of one another.
-    The empty word counts all texts.
+    Texts with the same label are near copies if they share ``COPIES`` of their words; the one
+    with the smallest id counts. They are looked for among texts whose three smallest word
+    hashes agree. The empty word counts all texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [sorted({plain_word(w) for w in t.split()} - {""}) for t in batch.column("text").to_pylist()]
             least = [",".join(map(str, sorted(map(xxhash.xxh3_64_intdigest, w))[:3])) for w in words]
-            yield pa.record_batch({"label": batch.column("label"), "copy": pa.array(least, pa.string()),
-                                   "words": pa.array(words, pa.list_(pa.string()))})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"),
+                                   "copy": pa.array(least, pa.string()), "words": pa.array(words, pa.list_(pa.string()))})
+
+    def one_of_each(table: pa.Table) -> pa.Table:
+        table, kept, seen = table.sort_by("doc_id"), [], []
+        for i, words in enumerate(map(set, table.column("words").to_pylist())):
+            if not any(len(words & other) >= COPIES * len(words | other) for other in seen):
+                kept.append(i)
+                seen.append(words)
+        return table.take(pa.array(kept, pa.int64()))
 
     def passed_on(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
         for label, found in enumerate(counts):
@@ -145,7 +156,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                     yield from passed_on(counts)
         yield from passed_on(counts)
 
-    apart = texts.mapInArrow(run, "label int, copy string, words array<string>").dropDuplicates(["copy", "label"])
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, label int, copy string, words array<string>"
+    apart = texts.mapInArrow(run, schema).groupBy("copy", "label").applyInArrow(one_of_each, schema)
     return (apart.select("label", "words").mapInArrow(count, "word string, toxic long, other long")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
@@ -231,15 +243,15 @@ def _passages(docs: DataFrame, model: ToxicityModel, extra: list[str]) -> DataFr
                                    "probability": pa.array([model.probability(model.evidence(p)) for p in found]),
                                    "passages": pa.array(rows, kind)})
     kept = docs.select("doc_id", *extra, "text")
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    return kept.mapInArrow(run, f"{columns}, n_words bigint, probability double, passages {PASSAGES}")
+    found = T.StructType.fromDDL(f"n_words bigint, probability double, passages {PASSAGES}")
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields[:-1], *found]))
 
 
-def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, ``doc_id, n_words, probability`` and the text's ``passages``.
+def toxic_passages(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ()) -> DataFrame:
+    """Per row, ``doc_id``, the columns in ``keep``, ``n_words, probability`` and the text's ``passages``.
 
     A passage has its first word (from 0), its length in words, its score, and how
     many as high chance alone would give in this text. Null, empty and blank texts
     have none and get the lowest probability. Repeated rows are scored alike.
     """
-    return _passages(docs, model, [])
+    return _passages(docs, model, [*keep])
