@@ -16,21 +16,31 @@ TOXIC = 0.7  #: probability from which a document is dropped
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that neither the base rules nor the learned ones reject."""
-    return judged(docs, learn_rules(docs, seen_labels(spark, sf_dir))).where("kept").select(docs.columns)
+    """Documents that neither the base rules nor the learned ones reject. A null text is empty, and rejected."""
+    rules = learn_rules(docs, seen_labels(spark, sf_dir))
+    # Packed away, so that measures can't replace columns of the same name.
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return judged(whole, rules).where("kept").select("document.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose passages don't make them toxic."""
+    """Documents whose passages don't make them toxic, each row judged by its own text."""
     model = fit_toxicity(docs, seen_labels(spark, sf_dir))
-    toxic = toxic_passages(docs, model).where(F.col("probability") >= TOXIC).select("doc_id")
-    return docs.join(toxic.distinct(), "doc_id", "left_anti").select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return toxic_passages(whole, model, ["document"]).where(F.col("probability") < TOXIC).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; rows that repeat an id count as one group."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and one row of each id.
+
+    Rows without an id stay, as nothing tells what they are copies of.
+    """
+    groups = saved(near_duplicates(docs), "groups")
+    copies = groups.where("not kept").select("doc_id").distinct()
+    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti")
+    once, again = left.join(repeated, "doc_id", "left_anti"), left.join(repeated, "doc_id", "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to ``documents``; each result is written and read by the next."""
+    """Apply every stage to ``documents``; each result is written and read by the next.
+
+    Rows may lack any value, repeat, or carry further columns of any name; every stage
+    says what becomes of them. An empty table gives no pieces.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
