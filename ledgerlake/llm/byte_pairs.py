@@ -26,8 +26,8 @@ from ledgerlake.llm.chunk_cache import ChunkCache
 
 #: How texts are cut into words before byte pairs are merged; the rank files expect it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Limits of what an encoder remembers: up to 50 MB of neighbouring pairs and 40 MB of words.
-REMEMBERED_PAIRS, REMEMBERED_WORDS = 500_000, 200_000
+#: Limits of what an encoder remembers: up to 25 MB of neighbouring pairs, 25 MB of words and 20 MB of chunks.
+REMEMBERED_PAIRS, REMEMBERED_WORDS, REMEMBERED_CHUNKS = 250_000, 120_000, 100_000
 
 
 class BytePairs:
@@ -51,7 +51,7 @@ class BytePairs:
         self.pairs = max(ranks.values()) + 1
         self.neighbours: dict[int, bool] = {}  # left * pairs + right
         self.word = lru_cache(maxsize=REMEMBERED_WORDS)(self._word)
-        self.chunks = ChunkCache(self.encode_plain)
+        self.chunks = ChunkCache(self.encode_plain, REMEMBERED_CHUNKS)
 
     def halves(self, token: int) -> tuple[bytes, ...]:
         """The two parts whose merge gives a token; a single byte, or a token no merge gives, is whole."""
@@ -197,7 +197,11 @@ def decode(ids: Column | str, ranks: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
         token, flat, ends = token_bytes(path).__getitem__, rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([b"".join(map(token, flat[i:j].tolist())) for i, j in zip(ends, ends[1:])], pa.binary())
+        found, starts = bytearray(), [0]
+        for i, j in zip(ends, ends[1:]):
+            found += b"".join(map(token, flat[i:j].tolist()))
+            starts.append(len(found))
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.array(starts, np.int32)), pa.py_buffer(found)])
 
     # Given the encoder's output as it is, Spark would encode once more within this function's own pass.
     return text(F.coalesce(ids, F.array().cast("array<int>")))
