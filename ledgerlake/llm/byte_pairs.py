@@ -145,6 +145,9 @@ class BytePairs:
     def encode(self, text: str) -> np.ndarray:
         return self.chunks.ids(text)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with one base64 token and its rank per line."""
@@ -205,3 +208,27 @@ def decode(ids: Column | str, ranks: str | None = None) -> Column:
 
     # Given the encoder's output as it is, Spark would encode once more within this function's own pass.
     return text(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column | str, ranks: str | None = None) -> Column:
+    """A struct of a text's token ``ids`` and their bytes, ``decoded``, as :func:`encode` and :func:`decode` give them.
+
+    One Python process per task does both, where the two functions take one each.
+    """
+    path = ranks or default_ranks()
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        coder, flat, found, ends, stops = byte_pairs(path), bytearray(), bytearray(), [0], [0]
+        for text in texts:
+            ids = coder.encode(text.as_py() or "")
+            flat += ids.tobytes()
+            found += coder.decode(ids)
+            ends.append(len(flat) // 4)
+            stops.append(len(found))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+        decoded = pa.Array.from_buffers(
+            pa.binary(), len(texts), [None, pa.py_buffer(np.array(stops, np.int32)), pa.py_buffer(found)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)

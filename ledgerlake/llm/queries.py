@@ -72,11 +72,11 @@ def archive_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and their decoded bytes, as digests."""
-    ids = table(spark, folder, "documents").select("doc_id", byte_pairs.encode("text").alias("ids"))
-    return ids.select(
+    coded = table(spark, folder, "documents").select("doc_id", byte_pairs.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

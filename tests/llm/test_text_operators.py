@@ -1,5 +1,6 @@
 """Token, quality, toxicity and packing operators on small rows, against plain Python."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import byte_pairs, packing, quality_model, quality_rules, toxicity, unigram_counts
+from ledgerlake.llm import byte_pairs, packing, quality_model, quality_rules, queries, toxicity, unigram_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up texts for these tests, odd ones included.
@@ -49,6 +50,19 @@ def test_encode_and_decode_columns(spark):
     assert documents(spark, []).select(byte_pairs.encode("text")).collect() == []
 
 
+def test_token_digests_equal_the_library(spark, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = byte_pairs.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    known = tiktoken.Encoding("t", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    found = queries.token_digests(spark, str(tmp_path)).collect()
+    assert len(found) == len(TEXTS)
+    for row in found:
+        text = TEXTS[row["doc_id"]] or ""
+        ids = known.encode_ordinary(text)
+        assert tuple(row)[1:] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                  hashlib.sha256(text.encode()).hexdigest())
+
+
 def test_unigram_counts_equal_brute_force(spark):
     scores = unigram_counts.rank_scores(byte_pairs.read_ranks(unigram_counts.default_ranks()))
     trie = unigram_counts.WordTrie(scores, limit=60)  # so small that it starts anew often
