@@ -26,8 +26,8 @@ from ledgerlake.llm.chunk_cache import ChunkCache
 
 #: How texts are cut into words before byte pairs are merged; the rank files expect it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Limits of what an encoder remembers: up to 25 MB of neighbouring pairs, 25 MB of words and 20 MB of chunks.
-REMEMBERED_PAIRS, REMEMBERED_WORDS, REMEMBERED_CHUNKS = 250_000, 120_000, 100_000
+#: Limits of what an encoder remembers: up to 25 MB of neighbouring pairs, 85 MB of words and 80 MB of chunks.
+REMEMBERED_PAIRS, REMEMBERED_WORDS, REMEMBERED_CHUNKS = 250_000, 400_000, 400_000
 
 
 class BytePairs:
