@@ -16,6 +16,7 @@ from ledgerlake.operators.bronze import select_snapshots
 from ledgerlake.operators.drift import stability_index
 from ledgerlake.operators.gold import GOLD_COLUMNS, label_store
 from ledgerlake.operators.history import features_at, trailing_means
+from ledgerlake.operators.scorecard import risk_bins
 from ledgerlake.operators.scoring import risk_scores
 from ledgerlake.plans import store_jobs as sj
 from ledgerlake.sources.raw import read_raw
@@ -74,6 +75,15 @@ def default_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scores
 
 
+def feature_risk_bins(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well each feature at the start of a loan tells good from bad ones, for loans started before 2024.
+
+    Lists of loan types are left out, as hardly two customers have the same.
+    """
+    rows = labels_with_features_at_start(spark, raw_dir).where(F.col("loan_start_date") < F.lit(SCORED_SINCE))
+    return risk_bins(rows, [c for c in GOLD_COLUMNS if c not in ("Customer_ID", "snapshot_date", "Type_of_Loan")])
+
+
 def feature_stability_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Population stability index of every numeric feature, each month since 2024 against the time before."""
     tables = {}

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlake.operators.drift import stability_index
 from ledgerlake.operators.history import features_at
+from ledgerlake.operators.scorecard import risk_bins
 from ledgerlake.plans import expected_sql, modelling
 from tests.oracle import assert_same
 
@@ -76,3 +77,50 @@ def test_stability_index(spark):
         month, count, index = by_name["t", name]
         assert (month, count) == (dt.date(2024, 2, 1), 6)
         assert index == pytest.approx(brute_force_index(base[name], now[name]))
+
+
+def brute_force_bins(rows, features):
+    """Rows of ``risk_bins`` by feature and bin, from dictionaries with a 0/1 ``label``."""
+    goods, bads = (sum(r["label"] == label for r in rows) for label in (0, 1))
+    out = {}
+    for name in features:
+        known = sorted(r[name] for r in rows if r[name] is not None)
+        texts = bool(known) and isinstance(known[0], str)
+        ends = sorted(set(known)) if texts else sorted({known[math.ceil(len(known) * k / 10) - 1] for k in range(1, 10)} if known else ())
+        bins = {}
+        for r in rows:
+            at = 0 if r[name] is None else 1 + sum(end < r[name] for end in ends)
+            bins.setdefault(at, [0, 0])[r["label"]] += 1
+        shares = {at: [max(n / total, 0.0001) for n, total in zip(both, (goods, bads))] for at, both in bins.items()} if goods and bads else {}
+        woe = {at: math.log(g / b) for at, (g, b) in shares.items()}
+        iv = sum((g - b) * woe[at] for at, (g, b) in shares.items()) if shares else None
+        for at, both in bins.items():
+            end = ends[at - 1] if 0 < at <= len(ends) else None
+            out[name, at] = (None if texts else end, end if texts else None, *both, woe.get(at), iv)
+    return out
+
+
+def assert_bins(found, expected):
+    assert found.columns == ["feature", "bin", "upper", "value", "goods", "bads", "woe", "iv"]
+    rows = found.collect()
+    assert len(rows) == len(expected) and {(r["feature"], r["bin"]) for r in rows} == set(expected)
+    for r in rows:
+        exact, close = expected[r["feature"], r["bin"]][:4], expected[r["feature"], r["bin"]][4:]
+        assert tuple(r)[2:6] == exact
+        assert tuple(r)[6:] == (close if None in close else pytest.approx(close, abs=1e-9))
+
+
+def test_risk_bins(spark):
+    schema = "label int, n int, same float, none int, word string, no_word string"
+    words = ["b", "B", "", "ß", "\U0001f642", "\uffee", None]
+    rows = [(int(i % 4 == 0), i % 23 if i % 9 else None, 7.0, None, words[i % 7], None) for i in range(90)]
+    for some in (rows, [r for r in rows if r[0]], []):
+        df = spark.createDataFrame(some, schema)
+        assert_bins(risk_bins(df, df.columns[1:]), brute_force_bins([dict(zip(df.columns, r)) for r in some], df.columns[1:]))
+
+
+def test_risk_bins_of_loans(spark, sf001):
+    rows = modelling.labels_with_features_at_start(spark, sf001).where("loan_start_date < '2024-01-01'")
+    features = [c for c in rows.columns[8:] if c != "Type_of_Loan"]
+    assert (features[0], features[-1]) == ("fe_1", "Occupation")
+    assert_bins(modelling.feature_risk_bins(spark, sf001), brute_force_bins([r.asDict() for r in rows.collect()], features))
