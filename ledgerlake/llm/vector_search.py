@@ -10,7 +10,8 @@ needs. Candidates of all tables are ranked by exact distance and merged.
 The first visits are planned for the usual distance of a neighbour. What they find
 bounds the distance of each query's true neighbours. Queries whose bound is larger,
 or that found too few, search again: in buckets planned for their own bound, or in
-all rows where that is cheaper or no bucket is likely enough.
+all rows where no bucket is likely enough. Only distances decide which, so a query's
+neighbours don't depend on how many other queries there are.
 """
 
 from __future__ import annotations
@@ -212,9 +213,6 @@ def nearest_neighbours(items: DataFrame, queries: DataFrame, k: int = 10, recall
     parts = math.ceil(missed.count() / BLOCK)
     if not parts:
         return first
-    if parts <= tables:  # then comparing all sends the items no more often than hashing does
-        again = in_all(missed, parts)
-    else:
-        likely = F.coalesce(F.col("distance") <= REACH * hashing.near, F.lit(False))
-        again = in_buckets(missed.where(likely)).union(in_all(missed.where(~likely), parts))
+    likely = F.coalesce(F.col("distance") <= REACH * hashing.near, F.lit(False))
+    again = in_buckets(missed.where(likely)).union(in_all(missed.where(~likely), parts))
     return ranked(first.select("query_id", "vec_id", "score").union(again))

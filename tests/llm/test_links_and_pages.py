@@ -78,6 +78,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert vector_search.nearest_neighbours(items.limit(0), items).collect() == []
 
 
+def test_neighbours_do_not_depend_on_the_number_of_queries(spark, monkeypatch):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(2000, 16)))]
+    items = spark.createDataFrame(rows, "id long, vector array<double>")
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
+    many = vector_search.nearest_neighbours(items, items.where("id % 5 = 0")).where("query_id % 100 = 0").collect()
+    few = vector_search.nearest_neighbours(items, items.where("id % 100 = 0")).collect()
+    assert sorted(many) == sorted(few) and len(few) == 200
+
+
 @pytest.mark.parametrize("block", [vector_search.BLOCK, 40])
 def test_neighbours_at_mixed_density(spark, monkeypatch, block):
     """Sparse regions keep their neighbours, whether all rows or likelier buckets are searched again."""
