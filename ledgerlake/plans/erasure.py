@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import store_jobs as sj
-from ledgerlake.sources.store import append_manifest, write_snapshots
+from ledgerlake.sources.store import append_manifest, shared_root, write_snapshots
+
+BROADCAST = 1_000_000  #: most customers asked for at once that every executor gets a list of
 
 STORED = [*[(layer, t) for layer in ("bronze", "silver") for t in sj.RAW_OF],
           *[("gold", t) for t in sj.GOLD], *[("quarantine", t) for t in sj.QUARANTINE]]
@@ -24,13 +26,19 @@ def erase_customers(spark: SparkSession, store: sj.Store, requests: DataFrame) -
     """Delete all rows of the customers named in ``requests`` (column ``Customer_ID``, any form).
 
     Covers all bronze, silver, gold and quarantine tables that a store with Parquet
-    bronze has. Only months that hold such a row are written anew. Returns one row
+    bronze has. Only months that hold such a row are written anew. Up to ``BROADCAST``
+    customers are sent to the tables' rows, so that no table is shuffled. Returns one row
     per table with the rows before, erased, and found on reading it again.
     """
     if store.bronze_format != "parquet":
         raise ValueError("erasure needs bronze tables stored as Parquet")
     core = customer_core(F.col("Customer_ID"))
-    requests = requests.select(core.alias("__core")).where("__core is not null").distinct().withColumn("__asked", F.lit(1))
+    shared_root(spark)  # where the checkpoint goes
+    requests = requests.select(core.alias("__core")).where("__core is not null").distinct().checkpoint()
+    few = requests.count() <= BROADCAST
+    requests = requests.withColumn("__asked", F.lit(1))
+    if few:
+        requests = F.broadcast(requests)
     report, run_id = [], f"erasure-{uuid.uuid4().hex[:12]}"
     for layer, table in STORED:
         path = store.path(layer, table)
@@ -47,7 +55,7 @@ def erase_customers(spark: SparkSession, store: sj.Store, requests: DataFrame) -
         if touched:
             kept = marked.where(F.col("snapshot_date").isin(touched) & F.col("__asked").isNull()).drop("__asked")
             left = {m["snapshot_date"]: m["rows"] - m["asked"] for m in months if m["asked"]}
-            write_snapshots(kept, path, touched, counts=left)
+            write_snapshots(kept, path, touched, rebalance=not few, counts=left)
             columns = {(table, layer): kept.columns}
             append_manifest(spark, store.root, [(table, layer, left)], run_id, columns)
         report.append((layer, table, sum(m["rows"] for m in months), sum(m["asked"] for m in months),

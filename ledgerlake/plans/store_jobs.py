@@ -42,6 +42,7 @@ from ledgerlake.operators.silver import (
     silver_financials,
     silver_loan_daily,
 )
+from ledgerlake.sources.raw import few_splits
 from ledgerlake.sources.store import (
     append_manifest,
     read_manifest,
@@ -111,7 +112,9 @@ def write_bronze(spark: SparkSession, raw: DataFrame, store: Store, table: str,
         return
     subset = None if set(months) == set(window.months) else months
     bronze = select_snapshots(raw, window, subset)
-    counts = _write(bronze, store.path("bronze", table), months, store.bronze_format)
+    # A scan that keeps all cores busy writes the months of its rows itself, so a large source isn't shuffled.
+    few = few_splits(raw, spark.sparkContext.defaultParallelism)
+    counts = _write(bronze, store.path("bronze", table), months, store.bronze_format, rebalance=few)
     # Not counted while writing, as a repeated scan would count twice. Parquet's footers answer this alone.
     report.raw_rows[RAW_OF[table]] = raw.count()
     report.counts[(table, "bronze")] = counts
@@ -184,11 +187,11 @@ def write_gold_labels(spark: SparkSession, store: Store, months: list[dt.date],
     report.counts[("label_store", "gold")] = counts
 
 
-def _write(df: DataFrame, path: str, months: list[dt.date], fmt: str) -> dict[dt.date, int]:
+def _write(df: DataFrame, path: str, months: list[dt.date], fmt: str, rebalance: bool) -> dict[dt.date, int]:
     if fmt == "csv":
         df = df.withColumn("received_at", F.date_format("received_at", CSV_TIMESTAMP)) \
             if "received_at" in df.columns else df
-    return write_snapshots(df, path, months, fmt)
+    return write_snapshots(df, path, months, fmt, rebalance)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:

@@ -57,6 +57,11 @@ def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str
     return out
 
 
+def few_splits(df: DataFrame, want: int) -> bool:
+    """Whether a scan has fewer splits than ``want``."""
+    return df.rdd.getNumPartitions() < want
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cores).
 
@@ -69,13 +74,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     try:
         want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
+        if not few_splits(df, want):
+            return df
     except Exception:
         # Sessions without direct access to the scan's splits (Spark Connect)
         # keep the scan as it is.
         return df
-    if have >= want:
-        return df
     return df.withColumn("__pos", F.monotonically_increasing_id()).repartition(want, "__pos").drop("__pos")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import Window
 from ledgerlake.operators.scoring import risk_scores
-from ledgerlake.plans import layers
+from ledgerlake.plans import erasure, layers
 from ledgerlake.plans import store_jobs as sj
 from ledgerlake.plans.erasure import erase_customers
-from ledgerlake.sources.store import new_run_folder
+from ledgerlake.sources.store import new_run_folder, write_snapshots
 
 SPRING = Window("2024-03-01", "2024-04-01")
 
@@ -80,3 +80,26 @@ def test_risk_scores(spark):
     assert by_word[0] == by_word[1] > 0.5 > by_word[2]
     nothing = risk_scores(known.where("false"), asked, ["n", "word"]).select("score").distinct().collect()
     assert [tuple(r) for r in nothing] == [(0.5,)]
+
+
+def test_bronze_writes_and_erasure_shuffle_no_large_table(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, root, months, *args, **options):
+        plans.append((df._jdf.queryExecution().toString(), options.get("rebalance", args[1] if len(args) > 1 else True)))
+        return write_snapshots(df, root, months, *args, **options)
+
+    monkeypatch.setattr(erasure, "write_snapshots", write)
+    monkeypatch.setattr(sj, "write_snapshots", write)
+    store, window = sj.Store(str(tmp_path / "store")), Window.single("2024-01-01")
+    rows = spark.range(0, 100, 1, 64).selectExpr("concat('CUS_', id) as Customer_ID", "'2024-01-01' as snapshot_date")
+    sj.write_bronze(spark, rows, store, "clickstream", window, window.months, sj.RunReport("run"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        asked = rows.where("Customer_ID like '%7'")
+        assert [tuple(r) for r in erase_customers(spark, store, asked).collect()] == [("bronze", "clickstream", 100, 10, 90)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [rebalance for _, rebalance in plans] == [False, False]
+    assert "SortMergeJoin" not in plans[1][0] and "BroadcastHashJoin" in plans[1][0]
