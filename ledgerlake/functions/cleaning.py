@@ -51,7 +51,11 @@ def parse_int(c: ColumnOrName) -> Column:
     optional fraction are accepted (``' 12'`` -> 12, ``'41.7'`` -> 41,
     ``'-0.5'`` -> 0). Anything else, ``'.5'`` included, or an int overflow gives NULL.
     """
-    return F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1).try_cast("int")
+    text = _col(c)
+    plain = text.try_cast("int")
+    # Most numbers are written plainly; only the others are matched with the pattern, which takes far longer.
+    return F.when(plain.cast("string") == text, plain).otherwise(
+        F.regexp_extract(F.trim(text), INTEGER_TEXT, 1).try_cast("int"))
 
 
 def truncated_decimal(c: ColumnOrName) -> Column:
