@@ -66,28 +66,28 @@ def _add_rows(rows: DataFrame, table: str, part: str) -> None:
 
 def _start(rows: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, name: str,
            available_now: bool) -> StreamingQuery:
-    """Hand every micro-batch of ``rows`` to ``add``, which may use it several times."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            add(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    w = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
+    """Hand every micro-batch of ``rows`` to ``add``."""
+    w = rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
 def _append(rows: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str, name: str,
             available_now: bool) -> StreamingQuery:
-    """Add streamed rows to each of ``tables`` (path to transform), all from one read."""
+    """Add streamed rows to each of ``tables`` (path to transform), all from one read.
+
+    A micro-batch is kept in the order of its months, so that each month's write
+    finds its rows without going through all the others.
+    """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        for table, transform in tables.items():
-            _add_rows(transform(batch), table, f"stream-{stream}-{batch_id}")
+        kept = batch.sortWithinPartitions(PARTITION).persist()
+        try:
+            for table, transform in tables.items():
+                _add_rows(transform(kept), table, f"stream-{stream}-{batch_id}")
+        finally:
+            kept.unpersist()
 
     return _start(rows, add, checkpoint, name, available_now)
 

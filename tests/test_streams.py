@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlake.config import DEFAULT_WINDOW
+from ledgerlake.config import DEFAULT_WINDOW, FEATURE_COLUMNS
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import silver as sv
 from ledgerlake.operators.bronze import select_snapshots
@@ -45,6 +45,19 @@ def test_clickstream_stream_survives_restarts(spark, sf001):
     assert _rows(got) == _rows(sv.silver_clickstream(select_snapshots(raw, DEFAULT_WINDOW)))
 
 
+def test_micro_batches_are_kept_in_the_order_of_their_months(spark, monkeypatch):
+    run = new_run_folder(spark, "stream-test")
+    landing = os.path.join(run, "landing")
+    rows = [(*map(str, range(20)), f"{i}", f"2024-{i * 5 % 12 + 1:02d}-01") for i in range(200)]
+    raw = spark.createDataFrame(rows, [*FEATURE_COLUMNS, "Customer_ID", "snapshot_date"])
+    raw.coalesce(1).write.parquet(landing)
+    found = []
+    monkeypatch.setattr(ls, "_add_rows", lambda rows, table, part: found.extend(
+        rows.select(F.spark_partition_id(), "snapshot_date").collect()))
+    ls.clickstream_silver_stream(spark, landing, raw.schema, os.path.join(run, "out"), os.path.join(run, "_cp")).awaitTermination()
+    assert len(found) == 200 and found == sorted(found)
+
+
 def test_label_and_quarantine_streams_equal_batch(spark, sf001):
     loans = read_raw(spark, sf001, "lms_loan_daily", parallel=False)
     fin = read_raw(spark, sf001, "features_financials", parallel=False)
