@@ -77,7 +77,9 @@ def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
         w = (w.option("header", True).option("escape", '"')
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             # Values may hold line breaks, so these files are never split anyway.
+             .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED"))
     return w.format(fmt)
 
 

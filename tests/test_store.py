@@ -22,6 +22,14 @@ def _rows(df):
     return sorted((r["k"], r["snapshot_date"]) for r in df.collect())
 
 
+def test_csv_months_are_compressed(spark):
+    root = _root()
+    write_snapshots(spark.createDataFrame([(f'a "{i % 7}",\n', JAN) for i in range(5_000)], SCHEMA), root, [JAN], "csv")
+    files = [os.path.join(d, f) for d, _, found in os.walk(root) for f in found if f.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 5_000
+    assert _rows(read_store(spark, root, SCHEMA, "csv")) == sorted((f'a "{i % 7}",\n', JAN) for i in range(5_000))
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_rewrite_replaces_only_requested_months(spark, fmt):
     root = _root()
