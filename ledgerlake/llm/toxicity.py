@@ -12,7 +12,6 @@ that the word scores haven't seen, turns the evidence of a text into a probabili
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -29,7 +28,6 @@ MAX_LABELLED = 12_000  #: most labelled documents that the scores are learned fr
 PRIOR = 200.0  #: weight of the Dirichlet prior, in documents
 CLEAR = 4.5  #: standard deviations by which a word must be commoner in toxic texts than chance explains
 BEGINNINGS = range(4, 9)  #: lengths of the word beginnings that have scores of their own
-COUNTED = 1_000_000  #: most words and beginnings that one task counts before it passes them on
 COPIES = 0.8  #: share of all their words that two near copies have in common
 COST = 0.15  #: what a word without clear evidence takes from a segment
 PASSAGES = "array<struct<first_word: bigint, words: bigint, score: double, expected: double>>"
@@ -138,28 +136,16 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             if not any(len(words & other) >= COPIES * len(words | other) for other in seen):
                 kept.append(i)
                 seen.append(words)
-        return table.take(pa.array(kept, pa.int64()))
-
-    def passed_on(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
-        for label, found in enumerate(counts):
-            number, none = pa.array(found.values(), pa.int64()), pa.array([0] * len(found), pa.int64())
-            yield pa.record_batch({"word": pa.array(found.keys(), pa.string()), "toxic": number if label else none,
-                                   "other": none if label else number})
-            found.clear()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
-            for label, words in zip(batch.column("label").to_pylist(), batch.column("words").to_pylist()):
-                counts[label].update({"", *words, *(b for w in words for b in beginnings(w))})
-                if sum(map(len, counts)) > COUNTED:
-                    yield from passed_on(counts)
-        yield from passed_on(counts)
+        found = [["", *words, *{b for w in words for b in beginnings(w)}] for words in seen]
+        return pa.table({"label": table.column("label").take(pa.array(kept, pa.int64())),
+                         "words": pa.array(found, pa.list_(pa.string()))})
 
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, label int, copy string, words array<string>"
-    apart = texts.mapInArrow(run, schema).groupBy("copy", "label").applyInArrow(one_of_each, schema)
-    return (apart.select("label", "words").mapInArrow(count, "word string, toxic long, other long")
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    apart = (texts.mapInArrow(run, schema).groupBy("copy", "label")
+             .applyInArrow(one_of_each, "label int, words array<string>"))
+    # Spark counts, as a table of all words and beginnings would take much memory in each Python process.
+    return (apart.select("label", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other")))
 
 
 def _surprise(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
@@ -233,13 +219,16 @@ def _passages(docs: DataFrame, model: ToxicityModel, extra: list[str]) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(model.words)
         for batch in batches:
-            texts = [(t or "").split() for t in batch.column("text").to_pylist()]
-            found = [model.passages(words, known) for words in texts]
+            found, lengths = [], []
+            for text in batch.column("text").to_pylist():
+                words = (text or "").split()  # of one text at a time, as those of a batch take hundreds of MB
+                found.append(model.passages(words, known))
+                lengths.append(len(words))
             kind = pa.list_(pa.struct({"first_word": pa.int64(), "words": pa.int64(),
                                        "score": pa.float64(), "expected": pa.float64()}))
             rows = [[dict(zip(("first_word", "words", "score", "expected"), p)) for p in ps] for ps in found]
             yield pa.record_batch({**{c: batch.column(c) for c in ["doc_id", *extra]},
-                                   "n_words": pa.array(map(len, texts), pa.int64()),
+                                   "n_words": pa.array(lengths, pa.int64()),
                                    "probability": pa.array([model.probability(model.evidence(p)) for p in found]),
                                    "passages": pa.array(rows, kind)})
     kept = docs.select("doc_id", *extra, "text")

@@ -137,6 +137,17 @@ def test_words_share_character_ngrams_of_three_sizes():
     assert quality_model.features("to") == [zlib.crc32(g.encode()) % quality_model.BUCKETS for g in grams]
 
 
+def test_words_and_beginnings_are_counted_by_spark(spark):
+    """Made-up words; the second text is a near copy of the first with the same label."""
+    rows = [(1, "Gribble, gribbles a b c d e f", 1), (2, "gribble gribbles a b c d e f", 1), (3, "grib x", 0)]
+    counts = toxicity._word_counts(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    got = {r["word"]: (r["toxic"], r["other"]) for r in counts.collect()}
+    assert got == {"": (1, 1), "gribble": (1, 0), "gribbles": (1, 0), "grib*": (1, 1), "gribb*": (1, 0), "gribbl*": (1, 0),
+                   "gribble*": (1, 0), "gribbles*": (1, 0), "grib": (0, 1), "x": (0, 1), **{w: (1, 0) for w in "abcdef"}}
+    # One Python function makes the words and one drops copies; no third one holds a table of counts.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_toxic_stems_with_many_endings(spark):
     """Made-up texts: every toxic word is rare, as a made-up stem takes a new ending each time."""
     draw = random.Random(8)
