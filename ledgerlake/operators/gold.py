@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import mul
 
@@ -20,6 +21,7 @@ HOT_KEY_ROWS = 1_000_000
 ROWS_PER_BUCKET = 500_000
 
 _SALT, _BUCKETS, _OWN, _SPLIT, _MATCHED = "__salt", "__buckets", "__own", "__split", "__matched"
+_PART = "__part"
 
 
 def hot_keys(base: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
@@ -35,7 +37,8 @@ def hot_keys(base: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
 
 
 def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEYS,
-                  hot_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  hot_rows: int = HOT_KEY_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
+                  month_parts: dict[dt.date, int] | None = None) -> DataFrame:
     """Chain of left outer equi-joins of ``base`` with each side on ``keys``.
 
     Every base row survives; it gets one output row per matching side row,
@@ -51,6 +54,10 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
     in exactly one cell. All other keys have one cell. Cells stay the same for all
     joins, so each input is shuffled only once. Hot keys are counted once and
     broadcast; there is at most one per ``hot_rows`` rows of each table.
+
+    ``month_parts`` says into how many parts the keys of a ``snapshot_date`` are dealt. Tasks
+    then join whole parts, in the order of their months, so the result can be written by
+    month without being shuffled again.
     """
     shared_root(base.sparkSession)  # where the checkpoint goes
     tables = [base, *sides]
@@ -67,12 +74,18 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
         cells = F.sequence(F.lit(0), reduce(mul, buckets) - 1)
         rows = tables[i].join(hot, keys, "left").withColumn(_OWN, F.pmod(F.monotonically_increasing_id(), buckets[i]))
         mine = F.filter(cells, lambda cell: F.pmod(F.floor(cell / others), buckets[i]) == F.col(_OWN))
-        return rows.select(*tables[i].columns, *more, F.explode(mine).alias(_SALT))
-
+        rows = rows.select(*tables[i].columns, *more, F.explode(mine).alias(_SALT))
+        if month_parts is None:
+            return rows
+        parts = F.coalesce(*(F.when(F.col("snapshot_date") == F.lit(m), n) for m, n in month_parts.items()), F.lit(1))
+        return rows.withColumn(_PART, F.pmod(F.xxhash64(*keys), parts)).repartition("snapshot_date", _PART, _SALT)
+
+    on = [*keys, _SALT] if month_parts is None else [
+        "snapshot_date", _PART, _SALT, *(k for k in keys if k != "snapshot_date")]
     split = [(buckets[i] > 1).alias(f"{_SPLIT}{i}") for i in range(1, len(tables))]
     out, out_cols = dealt(0, *split), [*keys, *(c for c in base.columns if c not in keys)]
     for i, side in enumerate(sides, 1):
-        out = out.join(dealt(i, F.lit(True).alias(f"{_MATCHED}{i}")), [*keys, _SALT], "left")
+        out = out.join(dealt(i, F.lit(True).alias(f"{_MATCHED}{i}")), on, "left")
         # A side with several buckets has the key, so a cell without a match is only an empty bucket.
         out = out.where(~F.col(f"{_SPLIT}{i}") | F.col(f"{_MATCHED}{i}").isNotNull())
         out_cols += [c for c in side.columns if c not in keys]

@@ -17,6 +17,7 @@ only; a stopped run is resumed by redoing whatever the manifest lacks.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import uuid
 from collections.abc import Sequence
@@ -66,6 +67,10 @@ GOLD = {"feature_store": GOLD_SCHEMA, "label_store": LABEL_SCHEMA}
 # Rows a silver job drops, kept for inspection when a store asks for it.
 QUARANTINE = {"financials": q.financials_quarantine, "attributes": q.attributes_quarantine}
 
+# Rows of a month that one task joins and writes: at most about so many, and no fewer just to use another core.
+ROWS_PER_PART = 500_000
+LEAST_ROWS_PER_PART = 50_000
+
 # Raw timestamps keep microseconds when bronze is stored as CSV.
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -157,6 +162,13 @@ def read_silver(spark: SparkSession, store: Store, table: str, months: list[dt.d
     return df if months is None else df.where(F.col("snapshot_date").isin(months))
 
 
+def month_parts(rows: DataFrame) -> dict[dt.date, int]:
+    """Parts of at most about ``ROWS_PER_PART`` rows for each month of a stored table, and enough to use all cores."""
+    counts = {r["snapshot_date"]: r["count"] for r in rows.groupBy("snapshot_date").count().collect()}  # footers tell
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / max(1, len(counts)))
+    return {m: max(math.ceil(n / ROWS_PER_PART), min(cores, math.ceil(n / LEAST_ROWS_PER_PART))) for m, n in counts.items()}
+
+
 def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date], report: RunReport,
                         new: dict[str, list[str]] | None = None, **skew) -> None:
     """Join the requested silver months into the gold feature store.
@@ -166,13 +178,16 @@ def write_gold_features(spark: SparkSession, store: Store, months: list[dt.date]
     if not months:
         return
     new = new or {}
+    clickstream = read_silver(spark, store, "clickstream", months, new.get("clickstream", ()))
     gold = gold_feature_store(
-        read_silver(spark, store, "clickstream", months, new.get("clickstream", ())),
+        clickstream,
         read_silver(spark, store, "financials", months, new.get("financials", ())),
         read_silver(spark, store, "attributes", months),
+        month_parts=month_parts(clickstream),
         **skew,
     )
-    counts = write_snapshots(gold, store.path("gold", "feature_store"), months)
+    # The join has already brought the rows of a month together.
+    counts = write_snapshots(gold, store.path("gold", "feature_store"), months, rebalance=False)
     report.counts[("feature_store", "gold")] = counts
     report.columns[("feature_store", "gold")] = gold.columns
 

@@ -1,5 +1,6 @@
 """The salted feature join equals the plain chain of left joins."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -82,3 +83,27 @@ def test_spread_keeps_every_row(spark):
     assert out.rdd.getNumPartitions() == 4
     assert _rows(out) == _rows(df)
     assert spread(out, 4) is out
+
+
+def test_months_dealt_into_parts_are_joined_where_they_are_written(spark):
+    # Made-up rows: two months, repeated and null keys, and keys without a match.
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    clicks = spark.createDataFrame([(f"c{i % 40}" if i % 50 else None, months[i % 2], i) for i in range(400)],
+                                   "Customer_ID string, snapshot_date date, x int")
+    money = spark.createDataFrame([(f"c{i % 30}", months[i % 2], i) for i in range(90)],
+                                  "Customer_ID string, snapshot_date date, y int")
+    keys = ["Customer_ID", "snapshot_date"]
+    plain = clicks.join(money, keys, "left")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_features(clicks, [money], keys, month_parts={months[0]: 1, months[1]: 3})
+        assert joined.columns == plain.columns
+        assert _rows(joined) == _rows(plain)
+        placed = joined.withColumn("task", F.spark_partition_id())
+        tasks = placed.groupBy("snapshot_date").agg(F.countDistinct("task").alias("n")).collect()
+        shuffles = joined._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(Customer_ID")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = {r["snapshot_date"]: r["n"] for r in tasks}
+    assert found[months[0]] == 1 and found[months[1]] <= 3
+    assert shuffles <= 2  # those that count the keys' rows
