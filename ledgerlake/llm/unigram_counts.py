@@ -41,6 +41,8 @@ class WordTrie:
     def __init__(self, scores: dict[bytes, float], limit: int = 600_000):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
+        # Every ending of a piece, with the piece's score if it is one itself.
+        self.endings = dict.fromkeys(piece[i:] for piece in scores for i in range(len(piece))) | scores
         self.limit = limit
         self.counts: dict[str, int] = {}
         self._clear()
@@ -52,11 +54,14 @@ class WordTrie:
 
     def _forward(self, prefix: bytes, states: list[tuple[float, int]]) -> tuple[float, int]:
         """Best (score, -tokens) of a prefix, given those of all shorter prefixes."""
-        size, pieces = len(prefix), self.scores.get
+        size, endings = len(prefix), self.endings
         score, tokens = states[-1]
         score, tokens = score + self.UNKNOWN, tokens - 1
-        for start in range(max(0, size - self.longest), size):
-            piece = pieces(prefix[start:])
+        for start in range(size - 1, -1, -1):
+            part = prefix[start:]
+            if part not in endings:
+                break  # no longer piece ends here either
+            piece = endings[part]
             if piece is not None:
                 before, count = states[start]
                 if before + piece > score or before + piece == score and count > tokens + 1:

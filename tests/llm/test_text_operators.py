@@ -76,6 +76,20 @@ def test_unigram_counts_equal_brute_force(spark):
     assert [r["n"] for r in rows[:3]] == [0, 0, rows[2]["n"]] and all(r["n"] > 0 for r in rows[2:])
 
 
+def test_unigram_search_stops_where_no_piece_ends():
+    class Counted(dict):
+        asked = 0
+
+        def __contains__(self, part):
+            self.asked += 1
+            return super().__contains__(part)
+
+    trie = unigram_counts.WordTrie({b"ab": -1.0, b"x" * 50: -2.0})
+    trie.endings = Counted(trie.endings)
+    assert trie.count("q" * 100) == 100 and trie.endings.asked == 100
+    assert trie.count("x" * 50) == 1
+
+
 def test_text_measures_equal_plain_python(spark):
     for row in quality_rules.text_measures(documents(spark)).collect():
         text = row["text"] or ""
