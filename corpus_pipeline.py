@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import saved
+from ledgerlake.llm.frames import may_be_among, saved
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.quality_rules import judged, learn_rules
@@ -36,11 +38,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows without an id stay, as nothing tells what they are copies of.
     """
     groups = saved(near_duplicates(docs), "groups")
-    copies = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti")
-    once, again = left.join(repeated, "doc_id", "left_anti"), left.join(repeated, "doc_id", "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"])).select(docs.columns)
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1")
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("document"))
+    marked = may_be_among(whole, ids)
+    # Most texts are surely neither copies nor repeated, and are not moved.
+    some = marked.where("likely").join(ids, "doc_id", "left")
+    again = some.where("kept and rows > 1").dropDuplicates(["doc_id"])
+    left = [marked.where("not likely"), some.where("rows is null"), again]
+    return reduce(DataFrame.unionAll, [rows.select("document.*") for rows in left])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

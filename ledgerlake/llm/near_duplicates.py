@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.frames import saved
+from ledgerlake.llm.frames import may_be_among, saved
 
 REGISTERS = 128
 BASE = 1.001  #: ratio of neighbouring steps of a register's scale
@@ -142,7 +142,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             found = [shingles.of(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array(found, pa.binary())})
     wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
-    texts = docs.join(wanted.hint("merge"), "doc_id")  # never broadcast, as the ids grow with the documents
+    likely = may_be_among(docs, wanted).where("likely").drop("likely")
+    texts = likely.join(wanted.hint("merge"), "doc_id")  # never broadcast, as the ids grow with the documents
     return saved(texts.mapInArrow(run, "node long, shingles binary"), "sets")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_pairs import SPLIT, byte_pairs, read_ranks
+from ledgerlake.llm.frames import saved
 
 SLICE_BYTES = 4_000_000  #: text of all sources together that one packing task gets
 SMALLEST_PIECE = 512  #: a source saves up for this many tokens before it is served
@@ -78,10 +79,12 @@ def round_robin(queues: dict[str, deque], shares: dict[str, float], debts: dict[
 
 
 def _sliced(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
-    """Each row with its slice and how far behind the slice's begin it lies in its queue.
+    """Each row with its slice and its place in its queue: ``ahead`` and then ``row``.
 
     Positions are running sums of text bytes. They are built in two steps, over
     about the square root of the rows each, so that no task orders a whole source.
+    Only where a slice begins in a bin goes back to the texts, which therefore stay where
+    they are. ``ahead`` is how far behind the slice's begin its first row of that bin lies.
     """
     row = F.xxhash64("doc_id", "text")
     docs = docs.withColumn("row", row)
@@ -91,7 +94,8 @@ def _sliced(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
         return docs.withColumns({"slice": F.lit(0).cast("long"), "ahead": F.lit(0.0)})
     bins = math.isqrt(total["rows"]) + 1
     slices = math.ceil(total["bytes"] / SLICE_BYTES)
-    sizes = sizes.withColumn("bin", F.pmod("row", F.lit(bins)))
+    in_bin = F.pmod("row", F.lit(bins)).alias("bin")
+    sizes = sizes.select("*", in_bin)
     by_bin = sizes.groupBy("source", "bin").agg(F.sum("bytes").alias("in_bin"))
     whole = by_bin.groupBy("source").agg(F.sum("in_bin").alias("in_source"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,8 +111,13 @@ def _sliced(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
               .join(begins, ["source", "bin"]).join(whole.select("source", step.alias("step")), "source")
               .withColumn("position", F.col("begin") + F.col("within"))
               .withColumn("slice", F.floor(F.col("position") / F.col("step")))
-              .select("source", "row", "slice", (F.col("position") - F.col("slice") * F.col("step")).alias("ahead")))
-    return docs.join(placed, ["source", "row"])
+              .withColumn("ahead", F.col("position") - F.col("slice") * F.col("step")))
+    begins = (placed.groupBy("source", "bin", "slice").agg(F.min("row").alias("first"), F.min("ahead").alias("ahead"))
+              .groupBy("source", "bin").agg(F.sort_array(F.collect_list(F.struct("first", "slice", "ahead"))).alias("begins")))
+    # Saved, so that its size is known: about a row for each bin and slice of a source, which Spark can broadcast.
+    found = docs.select("*", in_bin).join(saved(begins, "slices"), ["source", "bin"])
+    last = F.element_at(F.filter("begins", lambda b: b["first"] <= F.col("row")), -1)
+    return found.withColumn("begin", last).select(*docs.columns, "begin.slice", "begin.ahead")
 
 
 def pack(docs: DataFrame, ranks: str | None = None, length: int = 2048,
@@ -136,12 +145,12 @@ def pack(docs: DataFrame, ranks: str | None = None, length: int = 2048,
                 ids = np.append(encode(text), np.uint32(END))
                 wide.append(bool(ids.max() >= 2**16))
                 coded.append(ids.astype("<u4" if wide[-1] else "<u2").tobytes())
-            yield pa.record_batch({**{c: batch.column(c) for c in ("slice", "source", "doc_id", "ahead")},
+            yield pa.record_batch({**{c: batch.column(c) for c in ("slice", "source", "doc_id", "ahead", "row")},
                                    "bytes": pa.array(map(len, batch.column("text").to_pylist()), pa.int64()),
                                    "wide": pa.array(wide, pa.bool_()), "ids": pa.array(coded, pa.binary())})
 
     def place(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: (r["source"], r["ahead"], r["doc_id"] is None, r["doc_id"] or 0))
+        rows = sorted(table.to_pylist(), key=lambda r: (r["source"], r["ahead"], r["row"], r["doc_id"] is None, r["doc_id"] or 0))
         ids = [np.frombuffer(r["ids"], "<u4" if r["wide"] else "<u2").astype("<u4") for r in rows]
         queues: dict[str, deque] = {}
         debts: dict[str, float] = {}
@@ -165,5 +174,5 @@ def pack(docs: DataFrame, ranks: str | None = None, length: int = 2048,
         return pa.table({c: pa.array(v, kind) for (c, v), kind in zip(out.items(), kinds)})
 
     coded = _sliced(docs, shares).mapInArrow(
-        tokens, "slice long, source string, doc_id long, ahead double, bytes long, wide boolean, ids binary")
+        tokens, "slice long, source string, doc_id long, ahead double, row long, bytes long, wide boolean, ids binary")
     return coded.groupBy("slice").applyInArrow(place, PIECES)

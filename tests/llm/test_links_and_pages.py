@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlake.llm import near_duplicates, url_filter, vector_search, web_archives
 from ledgerlake.llm.components import components
+from ledgerlake.llm.frames import may_be_among
 
 
 def test_components_of_chains_and_rings(spark):
@@ -159,3 +160,13 @@ def test_zip_directory_with_64_bit_fields():
     assert [(m.name, m.stored) for m in found] == [("archive/data.warc.gz", True), ("packed.txt", False)]
     package.seek(found[0].offset)
     assert package.read(found[0].size) == b"abc"
+
+
+def test_ids_are_found_by_their_bits(spark):
+    rows = spark.range(40_000).selectExpr("if(id = 7, null, id) as doc_id", "'x' as text")
+    found = may_be_among(rows, spark.range(0, 40_000, 8).selectExpr("id as doc_id"))
+    assert found.columns == ["doc_id", "text", "likely"] and found.count() == 40_000
+    assert found.where("likely and doc_id % 8 = 0").count() == 5_000
+    assert found.where("likely and doc_id % 8 > 0").count() < 35_000 / 6
+    assert found.where("likely and doc_id is null").count() == 0
+    assert may_be_among(rows, rows.limit(0)).where("likely").count() == 0
