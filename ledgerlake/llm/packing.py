@@ -27,6 +27,7 @@ from ledgerlake.llm.frames import saved
 
 SLICE_BYTES = 4_000_000  #: text of all sources together that one packing task gets
 SMALLEST_PIECE = 512  #: a source saves up for this many tokens before it is served
+MOST_BEGINS = 500_000  #: rows about where slices begin that are brought to the texts; beyond, texts are shuffled
 END = 1  #: id that ends each document
 PIECES = ("doc_id long, source string, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, token_bytes binary")
@@ -114,8 +115,11 @@ def _sliced(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
               .withColumn("ahead", F.col("position") - F.col("slice") * F.col("step")))
     begins = (placed.groupBy("source", "bin", "slice").agg(F.min("row").alias("first"), F.min("ahead").alias("ahead"))
               .groupBy("source", "bin").agg(F.sort_array(F.collect_list(F.struct("first", "slice", "ahead"))).alias("begins")))
-    # Saved, so that its size is known: about a row for each bin and slice of a source, which Spark can broadcast.
-    found = docs.select("*", in_bin).join(saved(begins, "slices"), ["source", "bin"])
+    # A row for each bin of a source. Only with a great many sources are they too many to broadcast.
+    begins = saved(begins, "slices")
+    if begins.count() <= MOST_BEGINS:
+        begins = F.broadcast(begins)
+    found = docs.select("*", in_bin).join(begins, ["source", "bin"])
     last = F.element_at(F.filter("begins", lambda b: b["first"] <= F.col("row")), -1)
     return found.withColumn("begin", last).select(*docs.columns, "begin.slice", "begin.ahead")
 

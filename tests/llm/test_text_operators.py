@@ -220,6 +220,22 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack(documents(spark, [])).collect() == []
 
 
+def test_packing_leaves_texts_where_they_are(spark, monkeypatch):
+    docs = documents(spark, [f"word {i} " * 40 for i in range(60)]).fillna({"source": ""})
+    monkeypatch.setattr(packing, "SLICE_BYTES", 3_000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sliced = packing._sliced(docs, None)
+        assert "Exchange hashpartitioning" not in sliced._jdf.queryExecution().executedPlan().toString()
+        found = sorted(sliced.collect())
+        monkeypatch.setattr(packing, "MOST_BEGINS", 0)
+        assert sorted(packing._sliced(docs, None).collect()) == found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({r["slice"] for r in found}) > 3
+
+
 def test_round_robin_follows_the_shares():
     queues = {s: packing.deque((n, 700) for n in range(300)) for s in ("a", "b")}
     served = list(packing.round_robin(queues, {"a": 0.75, "b": 0.25}, {}, 2048))
