@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -30,8 +32,9 @@ def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
 class WordTrie:
     """Words with the token count of their likeliest segmentation into pieces.
 
-    A node is a dictionary of its children by byte, with its forward scores under
-    the key -1. Of equally likely segmentations the one with fewer tokens counts.
+    A node is kept under the prefix that it stands for, with the best score of that
+    prefix and its tokens, negated. So a word begins at its longest known prefix,
+    without a walk from the root. Of equally likely segmentations the one with fewer tokens counts.
     Bytes without a piece cost ``UNKNOWN`` and count as one token each. The trie
     starts anew at ``limit`` nodes, so its memory is bounded.
     """
@@ -44,56 +47,55 @@ class WordTrie:
         # Every ending of a piece, with the piece's score if it is one itself.
         self.endings = dict.fromkeys(piece[i:] for piece in scores for i in range(len(piece))) | scores
         self.limit = limit
-        self.counts: dict[str, int] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self.root: dict = {-1: (0.0, 0)}
-        self.nodes = 1
-        self.counts.clear()
-
-    def _forward(self, prefix: bytes, states: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best (score, -tokens) of a prefix, given those of all shorter prefixes."""
-        size, endings = len(prefix), self.endings
-        score, tokens = states[-1]
-        score, tokens = score + self.UNKNOWN, tokens - 1
-        for start in range(size - 1, -1, -1):
+        self.nodes: dict[bytes, tuple[float, int]] = {b"": (0.0, 0)}
+
+    def _forward(self, prefix: bytes, last: tuple[float, int],
+                 state: Callable[[int], tuple[float, int]]) -> tuple[float, int]:
+        """Best (score, -tokens) of a prefix.
+
+        ``last`` is that of all its bytes but one, and ``state`` gives those of its first bytes by their number.
+        """
+        endings, start = self.endings, len(prefix) - 1
+        score, tokens = last[0] + self.UNKNOWN, last[1] - 1
+        while start >= 0:
             part = prefix[start:]
             if part not in endings:
                 break  # no longer piece ends here either
             piece = endings[part]
             if piece is not None:
-                before, count = states[start]
-                if before + piece > score or before + piece == score and count > tokens + 1:
-                    score, tokens = before + piece, count - 1
+                before, count = last or state(start)
+                before += piece
+                if before > score or before == score and count > tokens + 1:
+                    score, tokens = before, count - 1
+            last = None
+            start -= 1
         return score, tokens
 
     def count(self, word: str) -> int:
-        known = self.counts.get(word)
-        if known is not None:
-            return known
-        text = word.encode()
-        if self.nodes + len(text) > self.limit:
-            self._clear()
-        if len(text) > 256:
-            return self._count_alone(text)
-        node, states = self.root, [self.root[-1]]
-        for at, byte in enumerate(text, 1):
-            child = node.get(byte)
-            if child is None:
-                child = node[byte] = {-1: self._forward(text[:at], states)}
-                self.nodes += 1
-            states.append(child[-1])
-            node = child
-        self.counts[word] = -states[-1][1]
-        return self.counts[word]
+        text, nodes = word.encode(), self.nodes
+        found = nodes.get(text)
+        if found is None:
+            size = len(text)
+            if size > 256:
+                return self._count_alone(text)
+            if len(nodes) + size > self.limit:
+                nodes.clear()
+                nodes[b""] = (0.0, 0)
+            at = size - 1
+            while text[:at] not in nodes:
+                at -= 1
+            found = nodes[text[:at]]
+            while at < size:
+                at += 1
+                found = nodes[text[:at]] = self._forward(text[:at], found, lambda start: nodes[text[:start]])
+        return -found[1]
 
     def _count_alone(self, text: bytes) -> int:
         """The same count for a very long word, which no other word will share."""
         states = [(0.0, 0)]
         for at in range(1, len(text) + 1):
             low = max(0, at - self.longest)
-            states.append(self._forward(text[low:at], states[low:]))
+            states.append(self._forward(text[low:at], states[-1], states[low:].__getitem__))
         return -states[-1][1]
 
 
@@ -101,7 +103,12 @@ class WordTrie:
 def chunk_counts(path: str) -> ChunkCache:
     """Token counts of space-separated chunks, by the trie of a rank file."""
     trie, split = WordTrie(rank_scores(read_ranks(path))), regex.compile(SPLIT)
-    return ChunkCache(lambda text: [sum(map(trie.count, split.findall(text)))])
+    one_word = re.compile(" ?[A-Za-z]+").fullmatch  # tells sooner than splitting
+
+    def count(text: str) -> list[int]:
+        return [trie.count(text) if one_word(text) else sum(map(trie.count, split.findall(text)))]
+
+    return ChunkCache(count)
 
 
 def token_count(text: Column | str, ranks: str | None = None) -> Column:

@@ -90,6 +90,25 @@ def test_unigram_search_stops_where_no_piece_ends():
     assert trie.count("x" * 50) == 1
 
 
+def test_unigram_search_begins_at_the_longest_known_prefix():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __contains__(self, prefix):
+            self.asked += 1
+            return super().__contains__(prefix)
+
+    trie = unigram_counts.WordTrie({b"ab": -1.0})
+    trie.nodes = Counted(trie.nodes)
+    assert trie.count("ab" * 50) == 50
+    trie.nodes.asked = 0
+    assert trie.count("ab" * 50 + "a") == 51 and trie.nodes.asked == 2
+
+
 def test_text_measures_equal_plain_python(spark):
     for row in quality_rules.text_measures(documents(spark)).collect():
         text = row["text"] or ""
