@@ -29,14 +29,17 @@ def snapshot_month(c: ColumnOrName, window: Window) -> Column:
     ``'2023-05-01 00:00:00'`` qualify; the 15th, ``'... 09:30:00'``, words,
     empty text and NULL do not.
     """
-    ts = _col(c).try_cast("timestamp_ntz")
+    text = _col(c)
+    ts = text.try_cast("timestamp_ntz")
     day = ts.cast("date")
     matched = (
         (F.dayofmonth(day) == 1)
         & (ts == day.cast("timestamp_ntz"))
         & day.between(F.lit(window.start), F.lit(window.last_month))
     )
-    return F.when(matched, day)
+    # Most rows have a month's plain text. The others are read as timestamps, which takes far longer.
+    plain = text.isin([m.isoformat() for m in window.months])
+    return F.when(plain, text.try_cast("date")).when(matched, day)
 
 
 def month_spine(spark: SparkSession, window: Window, name: str = "snapshot_date") -> DataFrame:

@@ -65,29 +65,36 @@ def join_features(base: DataFrame, sides: list[DataFrame], keys: list[str] = KEY
     for i, table in enumerate(tables):
         found = hot_keys(table, keys, hot_rows, rows_per_bucket).withColumnRenamed(_BUCKETS, f"{_BUCKETS}{i}")
         hot = found if hot is None else hot.join(found, keys, "full")
-    hot = F.broadcast(hot.checkpoint())
+    hot = hot.checkpoint()
+    spread = hot.count() > 0  # else each key has one cell, and rows need none of what follows to find theirs
+    hot = F.broadcast(hot)
+    salt = [_SALT] if spread else []
     buckets = [F.coalesce(F.col(f"{_BUCKETS}{i}"), F.lit(1)) for i in range(len(tables))]
 
     def dealt(i: int, *more: Column) -> DataFrame:
         """Rows of a table with the number of their cell; buckets are its digits."""
-        others = reduce(mul, buckets[i + 1:], F.lit(1))
-        cells = F.sequence(F.lit(0), reduce(mul, buckets) - 1)
-        rows = tables[i].join(hot, keys, "left").withColumn(_OWN, F.pmod(F.monotonically_increasing_id(), buckets[i]))
-        mine = F.filter(cells, lambda cell: F.pmod(F.floor(cell / others), buckets[i]) == F.col(_OWN))
-        rows = rows.select(*tables[i].columns, *more, F.explode(mine).alias(_SALT))
+        if spread:
+            others = reduce(mul, buckets[i + 1:], F.lit(1))
+            cells = F.sequence(F.lit(0), reduce(mul, buckets) - 1)
+            rows = tables[i].join(hot, keys, "left").withColumn(_OWN, F.pmod(F.monotonically_increasing_id(), buckets[i]))
+            mine = F.filter(cells, lambda cell: F.pmod(F.floor(cell / others), buckets[i]) == F.col(_OWN))
+            rows = rows.select(*tables[i].columns, *more, F.explode(mine).alias(_SALT))
+        else:
+            rows = tables[i]
         if month_parts is None:
             return rows
         parts = F.coalesce(*(F.when(F.col("snapshot_date") == F.lit(m), n) for m, n in month_parts.items()), F.lit(1))
-        return rows.withColumn(_PART, F.pmod(F.xxhash64(*keys), parts)).repartition("snapshot_date", _PART, _SALT)
+        return rows.withColumn(_PART, F.pmod(F.xxhash64(*keys), parts)).repartition("snapshot_date", _PART, *salt)
 
-    on = [*keys, _SALT] if month_parts is None else [
-        "snapshot_date", _PART, _SALT, *(k for k in keys if k != "snapshot_date")]
+    on = [*keys, *salt] if month_parts is None else [
+        "snapshot_date", _PART, *salt, *(k for k in keys if k != "snapshot_date")]
     split = [(buckets[i] > 1).alias(f"{_SPLIT}{i}") for i in range(1, len(tables))]
     out, out_cols = dealt(0, *split), [*keys, *(c for c in base.columns if c not in keys)]
     for i, side in enumerate(sides, 1):
         out = out.join(dealt(i, F.lit(True).alias(f"{_MATCHED}{i}")), on, "left")
-        # A side with several buckets has the key, so a cell without a match is only an empty bucket.
-        out = out.where(~F.col(f"{_SPLIT}{i}") | F.col(f"{_MATCHED}{i}").isNotNull())
+        if spread:
+            # A side with several buckets has the key, so a cell without a match is only an empty bucket.
+            out = out.where(~F.col(f"{_SPLIT}{i}") | F.col(f"{_MATCHED}{i}").isNotNull())
         out_cols += [c for c in side.columns if c not in keys]
     return out.select(*out_cols)
 

@@ -107,3 +107,13 @@ def test_months_dealt_into_parts_are_joined_where_they_are_written(spark):
     found = {r["snapshot_date"]: r["n"] for r in tasks}
     assert found[months[0]] == 1 and found[months[1]] <= 3
     assert shuffles <= 2  # those that count the keys' rows
+
+
+def test_rows_are_not_dealt_into_cells_without_a_hot_key(spark):
+    base = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, x int")
+    side = spark.createDataFrame([("a", 10), ("a", 11)], "k string, y int")
+    for hot_rows, cells in ((1_000, False), (2, True)):
+        joined = join_features(base, [side], ["k"], hot_rows=hot_rows)
+        assert ("Generate" in joined._jdf.queryExecution().executedPlan().toString()) == cells
+        assert sorted(map(str, map(tuple, joined.collect()))) == [
+            "('a', 1, 10)", "('a', 1, 11)", "('b', 2, None)", "(None, 3, None)"]
